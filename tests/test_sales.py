@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercash.plans import reference_sql, sales
-from ordercash.sources.schemas import SCHEMAS
 from ordercash.sources.tables import FrameTables
-from tests.compare import assert_same
+from tests.compare import assert_same, frame
 
 QUERIES = ["sell_out_report", "signed_revenue", "lot_expansion", "cancellation_matching",
            "io_return_exclusion", "replacement_redating", "reissue_resolution", "return_linking",
@@ -25,13 +24,6 @@ def test_matches_reference_sql(spark, sf001, duck001, name):
     assert_same(getattr(sales, name)(spark, sf001), duck001, reference_sql(name))
 
 
-def frame(spark, table, rows):
-    """A DataFrame of the declared schema from dicts; absent columns are NULL."""
-    schema = SCHEMAS[table]
-    data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-    return spark.createDataFrame(data, schema)
-
-
 def inv(branch, nbr, otype, day, status="C", invc=None, note="S1", orig="R1", sot="SO", cust="C1"):
     return dict(branch_id=branch, order_nbr=nbr, order_type=otype, status=status,
                 order_date=dt.datetime(2022, *day), invc_nbr=invc, invc_note=note,
