@@ -67,3 +67,59 @@ def pair_requests(visits: DataFrame, requests: DataFrame, grace_minutes: int = 6
                 .agg(F.min(F.struct("_rt", "_ro")).alias("_m"))
                 .select("visit_id", F.col("_m._ro").alias("order_nbr")))
     return visits.join(matched, "visit_id", "left")
+
+
+# ------------------------------------------------------------- route plans
+#
+# A plan row says a rep visits a customer on a weekday (1 Sunday .. 7
+# Saturday, as dayofweek) on a route, from valid_from (inclusive) to
+# valid_to (inclusive; NULL open). Sunday rows do not plan visits: they list
+# the customers a rep may see off-route.
+# Plan columns: branch_id, slsper_id, cust_id, route_id, weekday, valid_from, valid_to.
+
+SUNDAY = 1
+NOT_SALES_VISITS = (DELIVERY_CHECK, COLLECTION_CHECK)
+
+
+def _plan_match(visits: DataFrame, plans: DataFrame, sunday: bool) -> DataFrame:
+    p = plans.filter((F.col("weekday") == SUNDAY) if sunday else (F.col("weekday") != SUNDAY)).select(
+        F.col("branch_id").alias("_pb"), F.col("slsper_id").alias("_ps"), norm_key("cust_id").alias("_pc"),
+        F.col("weekday").alias("_pw"), F.col("route_id").alias("_pr"), F.col("valid_from").alias("_pf"),
+        F.col("valid_to").alias("_pt"))
+    cond = ((visits["branch_id"] == p["_pb"]) & (visits["slsper_id"] == p["_ps"]) & (visits["cust_id"] == p["_pc"])
+            & (F.col("visit_date") >= p["_pf"]) & (p["_pt"].isNull() | (F.col("visit_date") <= p["_pt"])))
+    if not sunday:
+        cond = cond & (F.dayofweek("visit_date") == p["_pw"])
+    return (visits.join(p, cond).groupBy("visit_id")
+                  .agg(F.min("_pr").alias("route_id")))
+
+
+def classify_routes(checkins: DataFrame, plans: DataFrame) -> DataFrame:
+    """Sales visits marked in_route, off_route (customer on the rep's off-route list) or unplanned.
+
+    Visits holding a delivery or collection check-in are not sales visits
+    and are left out. In-route wins over the off-route list.
+    """
+    not_sales = checkins.filter(F.col("check_type").isin(*NOT_SALES_VISITS)).select("visit_id").distinct()
+    visits = (visit_summary(checkins.join(not_sales, "visit_id", "left_anti")).filter(F.col("kind") == "visit")
+              .withColumn("visit_date", F.to_date(F.coalesce("check_in", "check_out"))))
+    planned = _plan_match(visits, plans, sunday=False).withColumnRenamed("route_id", "_in")
+    listed = _plan_match(visits, plans, sunday=True).withColumnRenamed("route_id", "_off")
+    out = visits.join(planned, "visit_id", "left").join(listed, "visit_id", "left")
+    cls = (F.when(F.col("_in").isNotNull(), "in_route").when(F.col("_off").isNotNull(), "off_route")
+            .otherwise("unplanned"))
+    return out.select("visit_id", "branch_id", "slsper_id", "cust_id", "visit_date", "check_in", "check_out",
+                      F.coalesce("_in", "_off").alias("route_id"), cls.alias("route_class"))
+
+
+def planned_days(plans: DataFrame, start, end) -> DataFrame:
+    """Each non-Sunday plan row expanded to the dates of its weekday within [start, end] and its validity."""
+    lo = F.greatest(F.lit(start).cast("date"), F.col("valid_from").cast("date"))
+    hi = F.least(F.lit(end).cast("date"), F.coalesce(F.col("valid_to").cast("date"), F.lit(end).cast("date")))
+    # First date on or after lo with the plan's weekday, then every 7 days up to hi.
+    first = F.date_add(lo, F.pmod(F.col("weekday") - F.dayofweek(lo), F.lit(7)).cast("int"))
+    days = F.when(first <= hi, F.sequence(first, hi, F.expr("INTERVAL 7 DAYS")))
+    return (plans.filter(F.col("weekday") != SUNDAY)
+                 .select("branch_id", "slsper_id", norm_key("cust_id").alias("cust_id"), "route_id",
+                         F.explode_outer(days).alias("day"))
+                 .filter(F.col("day").isNotNull()))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ordercash.functions.codes import ISSUED, REVERSING_TYPES, SALE_TYPES
-from ordercash.functions.dates import month_start
+from ordercash.functions.dates import in_days, month_start
+from ordercash.functions.text import norm_key
 from ordercash.operators import field as ops
 from ordercash.plans import job
 
@@ -78,3 +79,49 @@ def rep_monthly_performance(t) -> DataFrame:
                     F.sum("visits").cast("long").alias("visits")))
     return out.filter((F.col("requests") != 0) | (F.col("approved") != 0) | (F.col("sales") != 0)
                       | (F.col("returns") != 0) | (F.col("visits") != 0))
+
+
+def route_classification(checkins: DataFrame, plans: DataFrame) -> DataFrame:
+    """Sales visits marked in-route, off-route or unplanned against route plans."""
+    return ops.classify_routes(checkins, plans)
+
+
+def visit_performance(t, plans: DataFrame, start, end) -> DataFrame:
+    """Per branch, rep, route, customer and day: planned, off-route and visited flags, approved orders.
+
+    Plans are expanded to their dates in [start, end]; visits and approved
+    requests of the window are stacked with them and reduced with max and
+    sum per key, so no outer join chain is needed. Order value is split by
+    origin: taken on the handheld (PDA) or entered elsewhere.
+    """
+    key = ["branch_id", "slsper_id", "route_id", "cust_id", "day"]
+    zero = F.lit(0).cast("decimal(18,2)")
+    plan_rows = ops.planned_days(plans, start, end).select(
+        *key, F.lit(1).alias("planned"), F.lit(0).alias("off_route"), F.lit(0).alias("visited"),
+        F.lit(0).alias("ordered"), zero.alias("pda_value"), zero.alias("other_value"))
+    visits = (ops.classify_routes(t.checkins.filter(in_days("update_time", start, end)), plans)
+              .select("branch_id", "slsper_id", "route_id", "cust_id", F.col("visit_date").alias("day"),
+                      F.lit(0).alias("planned"), (F.col("route_class") != "in_route").cast("int").alias("off_route"),
+                      F.lit(1).alias("visited"), F.lit(0).alias("ordered"), zero.alias("pda_value"),
+                      zero.alias("other_value")))
+    routes = plans.select("branch_id", "slsper_id", norm_key("cust_id").alias("cust_id"),
+                          F.col("route_id").alias("_route")).distinct()
+    pda = F.coalesce(F.col("insert_from"), F.lit("")) == "PDA"
+    orders = (t.requests.filter(in_days("order_date", start, end) & F.col("status").isin("C", "E"))
+              .select("branch_id", "slsper_id", norm_key("cust_id").alias("cust_id"),
+                      F.col("sales_route_id").alias("route_id"), F.to_date("order_date").alias("day"),
+                      F.lit(0).alias("planned"), F.lit(0).alias("off_route"), F.lit(0).alias("visited"),
+                      F.lit(1).alias("ordered"),
+                      F.when(pda, F.col("line_amt")).otherwise(zero).cast("decimal(18,2)").alias("pda_value"),
+                      F.when(~pda, F.col("line_amt")).otherwise(zero).cast("decimal(18,2)").alias("other_value")))
+    # An order counts on its own route when given; otherwise on a route of the rep's plan for the
+    # customer (the least one), once, whatever the number of routes.
+    orders = (orders.join(routes.groupBy("branch_id", "slsper_id", "cust_id").agg(F.min("_route").alias("_route")),
+                          ["branch_id", "slsper_id", "cust_id"], "left")
+                    .withColumn("route_id", F.coalesce("route_id", "_route")).drop("_route"))
+    stacked = plan_rows.unionByName(visits).unionByName(orders)
+    return (stacked.groupBy(*key)
+                   .agg(F.max("planned").alias("planned"), F.max("off_route").alias("off_route"),
+                        F.max("visited").alias("visited"), F.max("ordered").alias("ordered"),
+                        F.sum("pda_value").cast("decimal(18,2)").alias("pda_value"),
+                        F.sum("other_value").cast("decimal(18,2)").alias("other_value")))
