@@ -294,3 +294,51 @@ def sales_hierarchy(t) -> DataFrame:
                  .agg(last.alias("_last"), F.count(F.lit(1)).alias("lines"),
                       F.count_distinct("sup_id").alias("supervisors"))
                  .select("slsper_id", "_last.sup_id", "_last.asm", "_last.rsm", "lines", "supervisors"))
+
+
+def sell_out_as_booked(t, start, end, branches=None) -> DataFrame:
+    """Sell-out of a report run's scope as it stood when each invoice was created.
+
+    Rows are the sell-out lines of the window (IO documents excluded) in the
+    run's branches (all when None). Added: the customer's name and channel
+    as at invoice creation, the billed customer and its tax code as at that
+    time, the line's promotion families (L line, G group, D document), the
+    planned courier (driver of the request's latest book) and the actual one
+    (who completed the delivery).
+    """
+    check_window(start, end)
+    rows = sell_out_lines(t.invoices, t.invoice_lines, t.lots, t.products, start, end).filter(
+        F.col("order_type") != "IO")
+    if branches:
+        rows = rows.filter(F.col("branch_id").isin(*branches))
+    heads = t.invoices.select(*ops.INVOICE_KEY, F.col("orig_order_nbr").alias("request_nbr"), "crtd_datetime",
+                              F.coalesce("invoice_cust_id", "cust_id").alias("billed_cust_id"))
+    keys = rows.select(*ops.INVOICE_KEY).distinct().join(heads, ops.INVOICE_KEY)
+    as_booked = ops.customer_as_of(keys.withColumn("cust_key", F.col("billed_cust_id")), t.customers,
+                                   ops.INVOICE_KEY, cust_col="cust_key")
+    tax = (t.customers.select(norm_key("cust_id").alias("_ck"), "valid_from", "tax_code"))
+    billed = (as_booked.join(tax, (norm_key("billed_cust_id") == F.col("_ck"))
+                             & (F.col("version_from") == F.col("valid_from")), "left")
+              .select(*ops.INVOICE_KEY, "request_nbr", "billed_cust_id", F.col("cust_name").alias("billed_name"),
+                      F.col("channel").alias("billed_channel"), "tax_code"))
+    cust = ops.customer_as_of(rows.select(*ops.INVOICE_KEY, "cust_id").distinct().join(
+        heads.select(*ops.INVOICE_KEY, "crtd_datetime"), ops.INVOICE_KEY), t.customers, ops.INVOICE_KEY)
+    books = t.books.select("branch_id", "bat_nbr", F.col("slsper_id").alias("_driver"), "crtd_datetime")
+    couriers = (t.deliveries.join(books.withColumnRenamed("crtd_datetime", "_bc"), ["branch_id", "bat_nbr"], "left")
+                .groupBy("branch_id", F.col("order_nbr").alias("request_nbr"))
+                .agg(top_row_agg([F.col("_bc"), F.col("sequence")], ["_driver"]).alias("_plan"),
+                     top_row_agg([F.col("status") == "C", F.col("lupd_datetime")], ["slsper_id", "status"]).alias("_act"))
+                .select("branch_id", "request_nbr", F.col("_plan._driver").alias("planned_courier"),
+                        F.when(F.col("_act.status") == "C", F.col("_act.slsper_id")).alias("actual_courier")))
+    lines = t.invoice_lines.select(*ops.LINE_KEY, "disc_amt", "group_disc_amt1", "doc_disc_amt")
+    fams = F.array_compact(F.array(F.when(F.col("disc_amt") > 0, F.lit("L")),
+                                   F.when(F.col("group_disc_amt1") > 0, F.lit("G")),
+                                   F.when(F.col("doc_disc_amt") > 0, F.lit("D"))))
+    return (rows.join(lines, ops.LINE_KEY, "left")
+                .join(cust.select(*ops.INVOICE_KEY, "cust_name", "channel"), ops.INVOICE_KEY, "left")
+                .join(billed, ops.INVOICE_KEY, "left")
+                .join(couriers, ["branch_id", "request_nbr"], "left")
+                .select("branch_id", "order_nbr", "line_ref", "lot_ser_nbr", "doc_date", "order_type", "invt_id",
+                        "class_id", "cust_id", "cust_name", "channel", "billed_cust_id", "billed_name", "tax_code",
+                        "qty", "gross_value", "net_value", F.nullif(F.array_join(fams, "+"), F.lit("")).alias("promotions"),
+                        "request_nbr", "planned_courier", "actual_courier"))
