@@ -45,15 +45,20 @@ def first_qualifying_order(t, p: Programmes) -> DataFrame:
         firsts, ["prog_id", "cust_id"])
 
 
-def loyalty_period_start(t, p: Programmes, as_of) -> DataFrame:
-    """Start of the next period per enrolment."""
-    firsts = ops.first_orders(orders(t, p, (ISSUED, VOID)), p.enrolments, p.programmes, p.closings)
+def loyalty_period_start(t, p: Programmes, as_of, all_orders: DataFrame | None = None) -> DataFrame:
+    """Start of the next period per enrolment.
+
+    ``all_orders`` (issued and void qualifying lines) may be passed when the
+    caller has derived them already, so they are derived once per report.
+    """
+    all_orders = all_orders if all_orders is not None else orders(t, p, (ISSUED, VOID))
+    firsts = ops.first_orders(all_orders, p.enrolments, p.programmes, p.closings)
     return ops.period_start(p.enrolments, p.closings, p.programmes, firsts, as_of)
 
 
-def loyalty_period_end(t, p: Programmes, as_of) -> DataFrame:
+def loyalty_period_end(t, p: Programmes, as_of, all_orders: DataFrame | None = None) -> DataFrame:
     """Start and end of the next period per enrolment."""
-    return ops.period_end(loyalty_period_start(t, p, as_of), p.overrides, as_of)
+    return ops.period_end(loyalty_period_start(t, p, as_of, all_orders), p.overrides, as_of)
 
 
 def reward_balance(p: Programmes) -> DataFrame:
@@ -102,13 +107,14 @@ def loyalty_order_detail(t, p: Programmes, as_of) -> DataFrame:
     or 'return'. A closed row is selected when its order counted in the
     closing; an open row when its date lies in the open window.
     """
-    o = orders(t, p)
+    all_orders = orders(t, p, (ISSUED, VOID))
+    o = all_orders.filter(F.col("status") == ISSUED)
     closed = (ops.within_periods(o, p.closings.select("prog_id", "cust_id", "period_from", "period_to", "closed_on"),
                                  "order_date")
                .select("prog_id", "cust_id", "branch_id", "order_nbr", "order_date", "invt_id", "line_ref",
                        "value", "disc_amt", F.lit("closed").alias("mode"), F.lit("sale").alias("kind"),
                        F.lit(True).alias("selected")))
-    windows = loyalty_period_end(t, p, as_of).select("prog_id", "cust_id", "period_from", "period_to")
+    windows = loyalty_period_end(t, p, as_of, all_orders).select("prog_id", "cust_id", "period_from", "period_to")
     open_sales = ops.within_periods(o, windows, "order_date")
     rets = ops.within_periods(ops.returns_of(t.invoices, t.invoice_lines, o).drop("period_from", "period_to"),
                               windows, "return_date")
