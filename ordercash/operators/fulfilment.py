@@ -43,17 +43,44 @@ def with_books(deliveries: DataFrame, books: DataFrame) -> DataFrame:
     return deliveries.join(b, ["branch_id", "bat_nbr"], "left")
 
 
-def last_delivery_per_request(deliveries: DataFrame, books: DataFrame) -> DataFrame:
+def delivery_summary(deliveries: DataFrame, books: DataFrame) -> DataFrame:
+    """Everything per request that status, completion, milestones and problems need, in one pass.
+
+    One aggregation over the attempts joined to their books, by request:
+
+    * ``last``: the current attempt (latest book by creation, then highest
+      sequence) with its status and book;
+    * ``delivered_at``: the first completed attempt's last update;
+    * ``handed_at``: the earliest closing of a closed outside-carrier book;
+    * ``finished``: the attempt a finished order ends with (a completed one,
+      else one in a closed outside-carrier book);
+    * ``problem``: the latest refused, declined or abandoned attempt.
+    """
+    rows = with_books(deliveries, books)
+    done = F.col("status") == DELIVERED
+    carrier = (F.col("book_status") == BOOK_CLOSED) & (F.col("book_unit") == OUTSIDE_CARRIER)
+    return rows.groupBy(*REQUEST_KEY).agg(
+        F.max(F.struct("book_created", "sequence", "bat_nbr", "status", "book_status", "book_unit",
+                       "book_issued", "book_closed_at", "lupd_datetime")).alias("last"),
+        F.min(F.when(done, F.col("lupd_datetime"))).alias("delivered_at"),
+        F.min(F.when(carrier, F.col("book_closed_at"))).alias("handed_at"),
+        F.max(F.when(done | carrier, F.struct(done.alias("done"), carrier.alias("carrier"), F.col("book_created"),
+                                             F.col("sequence"), F.col("bat_nbr"), F.col("lupd_datetime"),
+                                             F.col("book_issued"), F.col("book_closed_at"),
+                                             F.col("book_unit")))).alias("finished"),
+        F.max(F.when(F.col("status").isin("D", "R", "E"),
+                     F.struct(F.col("lupd_datetime"), F.col("sequence"), F.col("status")))).alias("problem"))
+
+
+def last_delivery_per_request(deliveries: DataFrame, books: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """The request's current attempt: latest book by creation, then highest sequence.
 
     Columns: branch_id, order_nbr, bat_nbr, delivery_status, book_status,
     book_unit.
     """
-    rows = with_books(deliveries, books)
-    pick = F.max(F.struct("book_created", "sequence", "bat_nbr", "status", "book_status", "book_unit"))
-    return (rows.groupBy(*REQUEST_KEY).agg(pick.alias("_l"))
-                .select(*REQUEST_KEY, "_l.bat_nbr", F.col("_l.status").alias("delivery_status"),
-                        "_l.book_status", "_l.book_unit"))
+    summary = summary if summary is not None else delivery_summary(deliveries, books)
+    return summary.select(*REQUEST_KEY, "last.bat_nbr", F.col("last.status").alias("delivery_status"),
+                          "last.book_status", "last.book_unit")
 
 
 def sale_invoice_flags(invoices: DataFrame) -> DataFrame:
@@ -75,7 +102,7 @@ def sale_invoice_flags(invoices: DataFrame) -> DataFrame:
 
 
 def order_status(requests: DataFrame, invoices: DataFrame, deliveries: DataFrame,
-                 books: DataFrame) -> DataFrame:
+                 books: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """One fulfilment status per request, by the first matching rule.
 
     closed (request E / X); cancelled (a void sale invoice, or an issued one
@@ -85,7 +112,7 @@ def order_status(requests: DataFrame, invoices: DataFrame, deliveries: DataFrame
     approved, new.
     """
     flags = sale_invoice_flags(invoices)
-    last = last_delivery_per_request(deliveries, books)
+    last = last_delivery_per_request(deliveries, books, summary)
     r = requests.select(*REQUEST_KEY, "status").join(flags, REQUEST_KEY, "left").join(last, REQUEST_KEY, "left")
     ds = F.col("delivery_status")
     issued = F.coalesce(F.col("any_issued"), F.lit(False))
@@ -105,17 +132,13 @@ def order_status(requests: DataFrame, invoices: DataFrame, deliveries: DataFrame
     return r.select(*REQUEST_KEY, status.alias("order_status"))
 
 
-def completion_times(deliveries: DataFrame, books: DataFrame) -> DataFrame:
+def completion_times(deliveries: DataFrame, books: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """When each request was done: first completed delivery, else closing of an outside-carrier book.
 
     Columns: branch_id, order_nbr, done.
     """
-    rows = with_books(deliveries, books)
-    carrier_closed = (F.col("book_status") == BOOK_CLOSED) & (F.col("book_unit") == OUTSIDE_CARRIER)
-    agg = rows.groupBy(*REQUEST_KEY).agg(
-        F.min(F.when(F.col("status") == DELIVERED, F.col("lupd_datetime"))).alias("_delivered"),
-        F.min(F.when(carrier_closed, F.col("book_closed_at"))).alias("_handed"))
-    return agg.select(*REQUEST_KEY, F.coalesce("_delivered", "_handed").alias("done"))
+    summary = summary if summary is not None else delivery_summary(deliveries, books)
+    return summary.select(*REQUEST_KEY, F.coalesce("delivered_at", "handed_at").alias("done"))
 
 
 def on_time(deadline: Column, done: Column, as_of: Column) -> Column:
@@ -126,7 +149,7 @@ def on_time(deadline: Column, done: Column, as_of: Column) -> Column:
 
 
 def request_milestones(requests: DataFrame, invoices: DataFrame, deliveries: DataFrame,
-                       books: DataFrame) -> DataFrame:
+                       books: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Milestone times of approved requests with a finished delivery or carrier handover.
 
     The invoice is the earliest issued sale invoice created no earlier than
@@ -135,23 +158,25 @@ def request_milestones(requests: DataFrame, invoices: DataFrame, deliveries: Dat
     """
     reqs = requests.filter(F.col("approve_datetime").isNotNull()).select(
         *REQUEST_KEY, F.col("crtd_datetime").alias("created"), F.col("approve_datetime").alias("approved"))
+    summary = summary if summary is not None else delivery_summary(deliveries, books)
+    finished = (summary.filter(F.col("finished").isNotNull())
+                       .select(*REQUEST_KEY, F.col("finished.book_issued").alias("booked"),
+                               F.col("finished.book_closed_at").alias("closed"),
+                               F.when(F.col("finished.done"), F.col("finished.lupd_datetime")).alias("delivered"),
+                               F.col("finished.book_unit").alias("delivery_unit")))
+    return reqs.join(first_invoice_after_approval(reqs, invoices), REQUEST_KEY).join(finished, REQUEST_KEY)
+
+
+def first_invoice_after_approval(reqs: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Earliest issued sale invoice of each approved request created no earlier than its approval.
+
+    ``reqs`` carries branch_id, order_nbr and ``approved``.
+    """
     inv = (invoices.filter((F.col("status") == ISSUED) & F.col("order_type").isin(*SALE_TYPES))
            .select("branch_id", F.col("orig_order_nbr").alias("order_nbr"), F.col("crtd_datetime").alias("_inv")))
-    invoiced = (reqs.select(*REQUEST_KEY, "approved").join(inv, REQUEST_KEY)
-                    .filter(F.col("_inv") >= F.col("approved"))
-                    .groupBy(*REQUEST_KEY).agg(F.min("_inv").alias("invoiced")))
-    rows = with_books(deliveries, books)
-    done = F.col("status") == DELIVERED
-    carrier = (F.col("book_status") == BOOK_CLOSED) & (F.col("book_unit") == OUTSIDE_CARRIER)
-    pick = F.max(F.struct(done.alias("done"), carrier.alias("carrier"), F.col("book_created"),
-                          F.col("sequence"), F.col("bat_nbr"), F.col("lupd_datetime"),
-                          F.col("book_issued"), F.col("book_closed_at"), F.col("book_unit")))
-    finished = (rows.filter(done | carrier).groupBy(*REQUEST_KEY).agg(pick.alias("_p"))
-                    .select(*REQUEST_KEY, F.col("_p.book_issued").alias("booked"),
-                            F.col("_p.book_closed_at").alias("closed"),
-                            F.when(F.col("_p.done"), F.col("_p.lupd_datetime")).alias("delivered"),
-                            F.col("_p.book_unit").alias("delivery_unit")))
-    return reqs.join(invoiced, REQUEST_KEY).join(finished, REQUEST_KEY)
+    return (reqs.select(*REQUEST_KEY, "approved").join(inv, REQUEST_KEY)
+                .filter(F.col("_inv") >= F.col("approved"))
+                .groupBy(*REQUEST_KEY).agg(F.min("_inv").alias("invoiced")))
 
 
 def stage_minutes(df: DataFrame) -> DataFrame:

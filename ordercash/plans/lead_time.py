@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordercash.functions.codes import ISSUED, SALE_TYPES
-from ordercash.functions.dates import in_days, sla_deadline
+from ordercash.functions.codes import BOOK_CLOSED, ISSUED, OUTSIDE_CARRIER, SALE_TYPES
+from ordercash.functions.dates import in_days, minute_boundaries, sla_deadline
 from ordercash.operators import field as field_ops
 from ordercash.operators import fulfilment as ops
-from ordercash.operators.relational import top_row_agg
 from ordercash.plans import job
 from ordercash.sources import sinks
 from ordercash.sources.tables import Tables
@@ -31,21 +30,24 @@ def _hours(minutes: str):
 
 
 def request_facts(t, reqs: DataFrame, as_of) -> DataFrame:
-    """Per request: status, milestone hours, SLA deadline and result, last problem, visit and note."""
-    status = ops.order_status(reqs, t.invoices, t.deliveries, t.books)
-    ms = ops.stage_minutes(ops.request_milestones(reqs, t.invoices, t.deliveries, t.books)).select(
-        *KEY, "invoiced", "booked", "closed", "delivered", "delivery_unit",
-        _hours("approve_min").alias("approve_hours"), _hours("invoice_min").alias("invoice_hours"),
-        _hours("book_min").alias("book_hours"), _hours("close_min").alias("close_hours"),
-        _hours("deliver_min").alias("deliver_hours"), _hours("total_min").alias("total_hours"))
-    done = ops.completion_times(t.deliveries, t.books)
-    problem_code = F.col("status")
-    problems = (t.deliveries.filter(problem_code.isin(*PROBLEMS))
-                .groupBy(*KEY).agg(top_row_agg([F.col("lupd_datetime"), F.col("sequence")], ["status"]).alias("_p")))
+    """Per request: status, milestones so far with stage hours, SLA deadline and result, last problem, visit.
+
+    The attempts and books are reduced once per request (``delivery_summary``)
+    and that one result feeds the status, the milestones, the completion time
+    and the last problem. Milestones are filled as far as the order has got:
+    booked and closed from its current book, delivered at the first completed
+    attempt; outside-carrier orders end at book closing.
+    """
+    summary = ops.delivery_summary(t.deliveries, t.books)
+    status = ops.order_status(reqs, t.invoices, t.deliveries, t.books, summary)
+    base = reqs.select(*KEY, "cust_id", "slsper_id", "order_type", F.col("crtd_datetime").alias("created"),
+                       F.col("approve_datetime").alias("approved"), F.to_date("order_date").alias("order_day"),
+                       sla_deadline("crtd_datetime").alias("deadline"))
+    invoiced = ops.first_invoice_after_approval(base.filter(F.col("approved").isNotNull()), t.invoices)
     label = None
     for code, text in PROBLEMS.items():
-        label = (F.when(F.col("_p.status") == code, text) if label is None
-                 else label.when(F.col("_p.status") == code, text))
+        label = (F.when(F.col("problem.status") == code, text) if label is None
+                 else label.when(F.col("problem.status") == code, text))
     visits = (field_ops.visit_summary(t.checkins).filter(F.col("kind") == "visit")
               .withColumn("visit_date", F.to_date(F.coalesce("check_in", "check_out"))))
     paired = field_ops.pair_requests(visits, t.requests).filter(F.col("order_nbr").isNotNull())
@@ -55,20 +57,25 @@ def request_facts(t, reqs: DataFrame, as_of) -> DataFrame:
     visit_of = (paired.join(notes, "visit_id", "left")
                       .groupBy("branch_id", "order_nbr")
                       .agg(F.min(F.struct("check_in", "visit_id", F.col("_n.note").alias("note"))).alias("_v")))
-    base = reqs.select(*KEY, "cust_id", "slsper_id", "order_type", F.col("crtd_datetime").alias("created"),
-                       F.col("approve_datetime").alias("approved"), F.to_date("order_date").alias("order_day"),
-                       sla_deadline("crtd_datetime").alias("deadline"))
-    out = (base.join(status, KEY, "left").join(ms, KEY, "left").join(done, KEY, "left")
-               .join(problems, KEY, "left").join(visit_of, KEY, "left"))
+    out = (base.join(status, KEY, "left").join(invoiced, KEY, "left").join(summary, KEY, "left")
+               .join(visit_of, KEY, "left")
+               .withColumn("booked", F.col("last.book_issued"))
+               .withColumn("closed", F.when(F.col("last.book_status") == BOOK_CLOSED, F.col("last.book_closed_at")))
+               .withColumn("delivered", F.col("delivered_at"))
+               .withColumn("delivery_unit", F.col("last.book_unit"))
+               .withColumn("done", F.coalesce("delivered_at", "handed_at")))
+    end = F.when(F.col("delivery_unit") == OUTSIDE_CARRIER, F.col("closed")).otherwise(F.col("delivered"))
+    out = ops.stage_minutes(out).withColumn("total_min", minute_boundaries(F.col("created"), end))
     if as_of is not None:
         clock = F.lit(as_of).cast("timestamp_ntz")
     else:
         out = out.crossJoin(F.broadcast(t.deliveries.agg(F.max("lupd_datetime").alias("_as_of"))))
         clock = F.col("_as_of")
-    return out.select(*[c for c in base.columns], "order_status", "invoiced", "booked", "closed", "delivered",
-                      "delivery_unit", "approve_hours", "invoice_hours", "book_hours", "close_hours",
-                      "deliver_hours", "total_hours", "done",
-                      ops.on_time(F.col("deadline"), F.col("done"), clock).alias("on_time"),
+    return out.select(*base.columns, "order_status", "invoiced", "booked", "closed", "delivered", "delivery_unit",
+                      _hours("approve_min").alias("approve_hours"), _hours("invoice_min").alias("invoice_hours"),
+                      _hours("book_min").alias("book_hours"), _hours("close_min").alias("close_hours"),
+                      _hours("deliver_min").alias("deliver_hours"), _hours("total_min").alias("total_hours"),
+                      "done", ops.on_time(F.col("deadline"), F.col("done"), clock).alias("on_time"),
                       label.alias("last_problem"), F.col("_v.visit_id").alias("visit_id"),
                       F.col("_v.note").alias("visit_note"))
 
