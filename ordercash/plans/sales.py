@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ordercash.functions.codes import ISSUED, REVERSING_TYPES, SALE_TYPES, sale_sign
+from ordercash.functions.codes import CANCEL_TYPES, ISSUED, REVERSING_TYPES, SALE_TYPES, sale_sign
 from ordercash.functions.dates import check_window, in_days, month_start, sunday_week
 from ordercash.functions.text import norm_key
 from ordercash.operators import sales as ops
@@ -12,6 +12,44 @@ from ordercash.operators.relational import dense_rank_global, not_in, top_row_ag
 from ordercash.plans import job
 
 
+def sell_out_heads(invoices: DataFrame, start=None, end=None) -> DataFrame:
+    """Headers of the sell-out: issued sales and reversals, redated, without same-day cancellations.
+
+    A replacement (RP) counts on the date of the invoice it replaces, so the
+    window applies after redating. To keep the window at the scan, the
+    headers are split: invoices that are not replacements are filtered by the
+    window where they are read; replacements (a small, filtered subset) are
+    redated through a lookup of their original. Same-day cancellation pairs
+    share one date, so pairs inside the window cover every header dated in
+    it; replacements redated into the window are checked against the
+    cancellations of their own date.
+    """
+    kinds = (F.col("status") == ISSUED) & F.col("order_type").isin(*SALE_TYPES, *REVERSING_TYPES)
+    if start is None and end is None:
+        heads = (ops.replacement_redating(invoices).filter(kinds)
+                 .join(ops.same_day_cancelled(invoices), ops.INVOICE_KEY, "left_anti"))
+        return heads.select(*ops.INVOICE_KEY, "order_type", "cust_id", F.col("effective_date").alias("doc_date"))
+    window = in_days("order_date", start, end)
+    is_rp = F.col("sales_order_type") == "RP"
+    in_window = invoices.filter(window)
+    direct = (in_window.filter(kinds & ~F.coalesce(is_rp, F.lit(False)))
+              .select(*ops.INVOICE_KEY, "order_type", "cust_id", F.to_date("order_date").alias("doc_date")))
+    rp = invoices.filter(is_rp & kinds)
+    originals = invoices.select(F.col("branch_id").alias("_ob"), F.col("order_nbr").alias("_on"),
+                                F.col("order_date").alias("_od"))
+    redated = (rp.join(originals, (F.col("branch_id") == F.col("_ob")) & (F.col("orig_order_nbr") == F.col("_on")), "left")
+                 .withColumn("doc_date", F.to_date(F.coalesce("_od", "order_date")))
+                 .filter(in_days("doc_date", start, end)))
+    cancels = (invoices.filter((F.col("status") == ISSUED) & F.col("order_type").isin(*CANCEL_TYPES))
+               .select("branch_id", "invc_nbr", "invc_note", F.to_date("order_date").alias("_cd")))
+    rp_cancelled = (redated.filter(F.col("order_type").isin(*SALE_TYPES))
+                    .join(cancels, ["branch_id", "invc_nbr", "invc_note"])
+                    .filter(F.to_date("order_date") == F.col("_cd")).select(*ops.INVOICE_KEY))
+    excluded = ops.same_day_cancelled(in_window).unionByName(rp_cancelled)
+    heads = direct.unionByName(redated.select(*ops.INVOICE_KEY, "order_type", "cust_id", "doc_date"))
+    return heads.join(excluded, ops.INVOICE_KEY, "left_anti")
+
+
 def sell_out_lines(invoices: DataFrame, lines: DataFrame, lots: DataFrame,
                    products: DataFrame, start=None, end=None) -> DataFrame:
     """Issued invoice lines by lot, signed, after cancellations and replacements.
@@ -20,13 +58,7 @@ def sell_out_lines(invoices: DataFrame, lines: DataFrame, lots: DataFrame,
     later cancellation stays as a return. A replacement counts on the date of
     the invoice it replaces, so the window applies after redating.
     """
-    heads = (ops.replacement_redating(invoices)
-             .filter((F.col("status") == ISSUED)
-                     & F.col("order_type").isin(*SALE_TYPES, *REVERSING_TYPES))
-             .join(ops.same_day_cancelled(invoices), ops.INVOICE_KEY, "left_anti")
-             .select(*ops.INVOICE_KEY, "order_type", "cust_id",
-                     F.col("effective_date").alias("doc_date")))
-    heads = heads.filter(in_days("doc_date", start, end))
+    heads = sell_out_heads(invoices, start, end)
     line_cols = lines.select(*ops.LINE_KEY, "invt_id", "line_qty", "free_item",
                              "sls_price", "before_vat_price")
     by_lot = ops.lot_expansion(line_cols.join(heads, ops.INVOICE_KEY), lots)

@@ -112,3 +112,48 @@ def test_odd_tables_run(spark):
     from tests.compare import data_dir
     for name in QUERIES:
         getattr(sales, name)(spark, data_dir("odd")).agg(F.count(F.lit(1))).collect()
+
+
+@pytest.mark.parametrize("window", [("2021-08-01", "2021-08-31"), ("2021-05-01", "2021-05-01"),
+                                    ("2022-01-15", None), (None, "2021-06-30")])
+def test_windowed_sell_out_equals_whole_history_filtered(spark, sf001, window):
+    from pyspark.sql import functions as F
+    start, end = window
+    whole = sales.sell_out_report(spark, sf001)
+    if start:
+        whole = whole.filter(F.col("doc_date") >= F.lit(start).cast("date"))
+    if end:
+        whole = whole.filter(F.col("doc_date") <= F.lit(end).cast("date"))
+    got = sales.sell_out_report(spark, sf001, start=start, end=end)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_window_keeps_replacements_redated_into_it(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from ordercash.sources.tables import FrameTables
+    from tests.compare import frame
+    d = dt.datetime
+    inv = frame(spark, "invoices", [
+        dict(branch_id="B1", order_nbr="O1", orig_order_nbr="R1", order_type="IN", sales_order_type="SO", status="V",
+             order_date=d(2021, 8, 5), invc_nbr="1", invc_note="S"),
+        # Replacement keyed in September for an August invoice: counts in August.
+        dict(branch_id="B1", order_nbr="P1", orig_order_nbr="O1", order_type="IN", sales_order_type="RP", status="C",
+             order_date=d(2021, 9, 2), invc_nbr="2", invc_note="S"),
+        # Replacement whose original is unknown keeps its own date.
+        dict(branch_id="B1", order_nbr="P2", orig_order_nbr="ZZ", order_type="IN", sales_order_type="RP", status="C",
+             order_date=d(2021, 8, 20), invc_nbr="3", invc_note="S"),
+        # Replacement cancelled on its own (September) day: dropped with its cancellation.
+        dict(branch_id="B1", order_nbr="P3", orig_order_nbr="O1", order_type="IN", sales_order_type="RP", status="C",
+             order_date=d(2021, 9, 3), invc_nbr="4", invc_note="S"),
+        dict(branch_id="B1", order_nbr="C3", orig_order_nbr="P3", order_type="CO", sales_order_type="SO", status="C",
+             order_date=d(2021, 9, 3), invc_nbr="4", invc_note="S")])
+    lines = frame(spark, "invoice_lines", [dict(branch_id="B1", order_nbr=n, line_ref="1", invt_id="A",
+                                                line_qty=Decimal(1), sls_price=Decimal(10), before_vat_price=Decimal(9),
+                                                free_item=False) for n in ("P1", "P2", "P3", "C3")])
+    t = FrameTables(spark, {"invoices": inv, "invoice_lines": lines, "lots": frame(spark, "lots", []),
+                            "products": frame(spark, "products", [dict(invt_id="A", class_id="THUOC")])})
+    got = {(r.order_nbr, r.doc_date) for r in sales.sell_out_report.build(t, start="2021-08-01", end="2021-08-31").collect()}
+    assert got == {("P1", dt.date(2021, 8, 5)), ("P2", dt.date(2021, 8, 20))}
+    sept = {r.order_nbr for r in sales.sell_out_report.build(t, start="2021-09-01", end="2021-09-30").collect()}
+    assert sept == set()
