@@ -168,21 +168,34 @@ def join_strings(df: DataFrame, keys: Sequence[str], column: str, alias: str,
 # ------------------------------------------------------------ global ranks
 
 
-def dense_rank_global(df: DataFrame, day_col: str, tie_col: str, alias: str = "seq") -> DataFrame:
+def dense_rank_global(df: DataFrame, day_col: str, tie_col: str, alias: str = "seq",
+                      partitions: int | None = None) -> DataFrame:
     """Dense rank over (day, tie) across the whole table, without one big task.
 
-    An unpartitioned window would pull every row into a single task. The
-    rank is split instead: distinct pairs counted per day (one row per
-    calendar day, a bounded set) give each day's offset through a small
-    window, and the rank within the day is a window partitioned by day.
+    Ranks are over distinct pairs, so the dense rank of a pair is its row
+    number in the sorted list of distinct pairs. The pairs are range
+    partitioned on (day, tie), which balances partitions by sampling even
+    when one day holds a large share of the rows, and checkpointed so the
+    partition of every pair stays fixed if a task is recomputed. Each pair's
+    rank is its row number inside its partition plus the number of pairs in
+    all earlier partitions (one count per partition, summed on the driver).
     """
-    pairs = df.select(F.col(day_col).alias("_d"), F.col(tie_col).alias("_t")).distinct()
-    per_day = pairs.groupBy("_d").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_day.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0))).select("_d", "_off")
-    ranked = (pairs.withColumn("_r", F.dense_rank().over(Window.partitionBy("_d").orderBy("_t")))
-                   .join(F.broadcast(offsets), "_d")
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (df.select(F.col(day_col).alias("_d"), F.col(tie_col).alias("_t")).distinct()
+               .repartitionByRange(n, "_d", "_t")
+               .withColumn("_p", F.spark_partition_id())
+               .checkpoint())
+    # One count per partition: a short list, accumulated on the driver and broadcast back.
+    counts = sorted((r["_p"], r["_n"]) for r in pairs.groupBy("_p").agg(F.count(F.lit(1)).alias("_n")).collect())
+    running, rows = 0, []
+    for pid, cnt in counts:
+        rows.append((pid, running))
+        running += cnt
+    offsets = spark.createDataFrame(rows or [(0, 0)], "_p int, _off long")
+    local = F.row_number().over(Window.partitionBy("_p").orderBy("_d", "_t"))
+    ranked = (pairs.withColumn("_r", local).join(F.broadcast(offsets), "_p")
                    .select("_d", "_t", (F.col("_off") + F.col("_r")).alias(alias)))
     return (df.join(ranked, (df[day_col].eqNullSafe(ranked["_d"])) & (df[tie_col].eqNullSafe(ranked["_t"])))
               .drop("_d", "_t"))
