@@ -26,6 +26,6 @@ def job(fn):
     return run
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """SQL that states what the query of the same name returns, for checks."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

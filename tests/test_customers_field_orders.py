@@ -1,11 +1,11 @@
-"""Customer, field and order-book queries against their reference SQL, plus hand-built cases."""
+"""Customer, field and order-book queries against their expected SQL, plus hand-built cases."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
-from ordercash.plans import customers, field, orders, reference_sql
+from ordercash.plans import customers, field, orders, expected_sql
 from ordercash.sources.tables import FrameTables
 from tests.compare import assert_same, frame
 
@@ -23,8 +23,8 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, duck001, name):
-    assert_same(QUERIES[name](spark, sf001), duck001, reference_sql(name))
+def test_matches_expected_sql(spark, sf001, duck001, name):
+    assert_same(QUERIES[name](spark, sf001), duck001, expected_sql(name))
 
 
 def test_search_ignores_accents_and_case(spark):

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from ordercash.plans import debt, reference_sql
+from ordercash.plans import debt, expected_sql
 from ordercash.sources.tables import FrameTables
 from tests.compare import assert_same, frame
 
@@ -11,7 +11,7 @@ D = dt.datetime
 
 
 def test_payment_application_matches_sql(spark, sf001, duck001):
-    assert_same(debt.payment_application(spark, sf001), duck001, reference_sql("payment_application"))
+    assert_same(debt.payment_application(spark, sf001), duck001, expected_sql("payment_application"))
 
 
 def ledger(spark):

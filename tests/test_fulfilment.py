@@ -1,10 +1,10 @@
-"""Fulfilment queries against their reference SQL, plus hand-built cases."""
+"""Fulfilment queries against their expected SQL, plus hand-built cases."""
 
 import datetime as dt
 
 import pytest
 
-from ordercash.plans import fulfilment, reference_sql
+from ordercash.plans import fulfilment, expected_sql
 from ordercash.sources.tables import FrameTables
 from tests.compare import assert_same, frame
 
@@ -22,8 +22,8 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, duck001, name):
-    assert_same(QUERIES[name](spark, sf001), duck001, reference_sql(name))
+def test_matches_expected_sql(spark, sf001, duck001, name):
+    assert_same(QUERIES[name](spark, sf001), duck001, expected_sql(name))
 
 
 def test_sla_examples(spark):

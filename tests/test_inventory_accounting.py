@@ -5,17 +5,17 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ordercash.plans import accounting, inventory, reference_sql
+from ordercash.plans import accounting, inventory, expected_sql
 from ordercash.sources.tables import FrameTables
 from tests.compare import assert_same, frame
 
 
 def test_stock_movements_match_sql(spark, sf001, duck001):
-    assert_same(inventory.stock_movements(spark, sf001), duck001, reference_sql("stock_movements"))
+    assert_same(inventory.stock_movements(spark, sf001), duck001, expected_sql("stock_movements"))
 
 
 def test_invoice_register_matches_sql(spark, sf001, duck001):
-    assert_same(inventory.invoice_register(spark, sf001), duck001, reference_sql("invoice_register"))
+    assert_same(inventory.invoice_register(spark, sf001), duck001, expected_sql("invoice_register"))
 
 
 def test_rewards_add_up_and_remainder_goes_to_lowest_rate(spark):

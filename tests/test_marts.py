@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordercash.plans import marts, reference_sql
+from ordercash.plans import marts, expected_sql
 from ordercash.sources import ingest
 from ordercash.sources.tables import SchemaMismatch
 from tests.compare import assert_same, data_dir, duck, frame
@@ -23,7 +23,7 @@ def test_ingest_counts_match_sql_and_rerun(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale) if scale == "odd" else data_dir(scale)
     out = scratch()
     first = marts.raw_order_ingest(spark, root, out)
-    assert_same(first, duck(root), reference_sql("raw_order_ingest"))
+    assert_same(first, duck(root), expected_sql("raw_order_ingest"))
     counts = sorted(first.collect())
     assert sorted(marts.raw_order_ingest(spark, root, out).collect()) == counts
     for r in counts:
@@ -52,7 +52,7 @@ def test_daily_mart_replaces_only_window_days(spark, sf001):
     assert min(days) >= dt.date(2021, 8, 1) and max(days) <= dt.date(2021, 8, 20)
     con = duck(sf001)
     want = {r[0]: (r[1], r[2]) for r in con.sql(
-        reference_sql("sell_out_daily_mart")).fetchall() if dt.date(2021, 8, 1) <= r[0] <= dt.date(2021, 8, 20)}
+        expected_sql("sell_out_daily_mart")).fetchall() if dt.date(2021, 8, 1) <= r[0] <= dt.date(2021, 8, 20)}
     got = {r.doc_date: (r.rows, r.gross_value) for r in whole.groupBy("doc_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("gross_value").cast("decimal(18,2)").alias("gross_value")).collect()}
     assert got == want

@@ -1,4 +1,4 @@
-"""Sales queries against their reference SQL, plus hand-built edge cases."""
+"""Sales queries against their expected SQL, plus hand-built edge cases."""
 
 import datetime as dt
 from decimal import Decimal
@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordercash.plans import reference_sql, sales
+from ordercash.plans import expected_sql, sales
 from ordercash.sources.tables import FrameTables
 from tests.compare import assert_same, frame
 
@@ -20,8 +20,8 @@ QUERIES = ["sell_out_report", "signed_revenue", "lot_expansion", "cancellation_m
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, sf001, duck001, name):
-    assert_same(getattr(sales, name)(spark, sf001), duck001, reference_sql(name))
+def test_matches_expected_sql(spark, sf001, duck001, name):
+    assert_same(getattr(sales, name)(spark, sf001), duck001, expected_sql(name))
 
 
 def inv(branch, nbr, otype, day, status="C", invc=None, note="S1", orig="R1", sot="SO", cust="C1"):
