@@ -46,15 +46,26 @@ def debt_events(t, start=None, end=None, cutover=None) -> DataFrame:
 
 
 def _with_customer(t, events: DataFrame) -> DataFrame:
-    """Events with the customer version at invoice creation: shop type and payment class."""
-    keys = events.select("branch_id", "invoice_nbr", "cust_id", "invoice_created").distinct()
-    snap = customer_as_of(keys, t.customers, ["branch_id", "invoice_nbr"], ts_col="invoice_created")
-    vers = t.customers.select(norm_key("cust_id").alias("_ck"), "valid_from", "shop_type", "payments_form")
+    """Events with the customer version at invoice creation: shop type and payment class.
+
+    The snapshot is taken once per distinct (branch, invoice, customer,
+    creation time) and joined back on all four, so a repeated invoice key
+    never multiplies events.
+    """
+    keys = ["branch_id", "invoice_nbr", "cust_id", "invoice_created"]
+    distinct = events.select(*keys).distinct()
+    snap = customer_as_of(distinct, t.customers, keys, ts_col="invoice_created")
+    vers = (t.customers.groupBy(norm_key("cust_id").alias("_ck"), "valid_from")
+            .agg(F.max(F.struct("shop_type", "payments_form")).alias("_a")))
     picked = (snap.join(vers, (F.col("cust_id") == F.col("_ck")) & (F.col("version_from") == F.col("valid_from")),
                         "left")
-                  .select("branch_id", "invoice_nbr", "channel", "shop_type",
-                          F.col("payments_form").alias("cust_payments_form")))
-    return events.join(picked, ["branch_id", "invoice_nbr"], "left")
+                  .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "channel", F.col("_a.shop_type").alias("shop_type"),
+                          F.col("_a.payments_form").alias("cust_payments_form")))
+    cond = None
+    for k in keys:
+        term = events[k].eqNullSafe(picked[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    return events.join(picked, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
 @job
