@@ -10,6 +10,7 @@ against their parent's **written** clean table, which also cuts lineage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -76,10 +77,12 @@ def split_rows(spark: SparkSession, name: str, rows: DataFrame, out: str) -> tup
 def ingest_table(spark: SparkSession, root: str, name: str, out: str) -> DataFrame:
     """Clean one table, write accepted and rejected rows; return its one-row count summary."""
     raw = read_table(spark, root, name)
-    rows = clean(raw).dropDuplicates()
+    # Cleaned and de-duplicated once, kept for both writes (recomputed from the files if a block is lost).
+    rows = clean(raw).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     good, bad = split_rows(spark, name, rows, out)
     good.write.mode("overwrite").parquet(f"{out}/clean/{name}")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+    rows.unpersist()
     read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
     written = spark.read.parquet(f"{out}/clean/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
     rejected = spark.read.parquet(f"{out}/quarantine/{name}").agg(F.count(F.lit(1)).alias("rows_rejected"))

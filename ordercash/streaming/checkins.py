@@ -10,21 +10,25 @@ stream:
 
 Rows may arrive days after the event and must still count, so no watermark
 is placed on the event time. Instead each micro-batch is reduced to
-**partial aggregates** that merge by min / max / sum, and written to
-``<target>/batch_id=<n>``. A replayed batch (after a restart from the
-checkpoint) overwrites its own folder, so output is exactly once; readers
-merge the partials of all batches. The only streaming state is the
-exact-copy filter, whose keys expire with a watermark on arrival time:
-copies are identical rows, so they share ``sync_time``.
+**partial aggregates** that merge by min / max / sum, and upserted into the
+target table: the table is bucketed by a hash of its key, and a batch
+rewrites only the buckets its keys fall into, merging stored rows with the
+batch's partials (dynamic partition overwrite). The batch id is committed in
+the same write (bucket -1), so a batch replayed after a restart from the
+checkpoint is skipped and sums are never counted twice. The only streaming
+state is the exact-copy filter, whose keys expire with a watermark on
+arrival time: copies are identical rows, so they share ``sync_time``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from ordercash.functions.dates import minute_boundaries, trunc_ntz
 from ordercash.functions.text import norm_key
+from ordercash.session import checkpoint_dir
 from ordercash.sources.schemas import SCHEMAS
 
 CHECK_IN = "IO"
@@ -69,17 +73,25 @@ def visit_partials(rows: DataFrame) -> DataFrame:
         F.min("check_type").alias("first_type"))
 
 
+VISIT_KEY = ["visit_id"]
+
+
+def merge_visit_partials(partials: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Partials of the same visit combined into one partial (same columns)."""
+    return partials.groupBy(*VISIT_KEY, *extra).agg(
+        F.min("branch_id").alias("branch_id"), F.min("slsper_id").alias("slsper_id"),
+        F.min("first_cust").alias("first_cust"), F.min("check_in").alias("check_in"),
+        F.max("check_out").alias("check_out"), F.max("is_visit").alias("is_visit"),
+        F.min("first_type").alias("first_type"))
+
+
 def merge_visits(partials: DataFrame) -> DataFrame:
     """Merge partials into one row per visit.
 
     kind is 'visit' when any IO or OO row exists, else the check type;
     minutes counts minute boundaries from check-in to check-out.
     """
-    m = partials.groupBy("visit_id").agg(
-        F.min("branch_id").alias("branch_id"), F.min("slsper_id").alias("slsper_id"),
-        F.min("first_cust").alias("first_cust"), F.min("check_in").alias("check_in"),
-        F.max("check_out").alias("check_out"), F.max("is_visit").alias("is_visit"),
-        F.min("first_type").alias("first_type"))
+    m = merge_visit_partials(partials)
     return m.select("visit_id", "branch_id", "slsper_id", F.col("first_cust.c").alias("cust_id"),
                     F.when(F.col("is_visit"), F.lit("visit")).otherwise(F.col("first_type")).alias("kind"),
                     "check_in", "check_out", minute_boundaries("check_in", "check_out").alias("minutes"))
@@ -105,10 +117,19 @@ def hourly_partials(rows: DataFrame) -> DataFrame:
                      F.count(F.when(gps_missing, 1)).alias("gps_missing")))
 
 
+HOURLY_KEY = ["branch_id", "check_type", "hour", "slsper_id"]
+
+
+def merge_hourly_partials(partials: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Partials of the same branch, check type, hour and rep summed into one partial."""
+    return (partials.groupBy(*HOURLY_KEY, *extra)
+                    .agg(F.sum("events").cast("long").alias("events"),
+                         F.sum("gps_missing").cast("long").alias("gps_missing")))
+
+
 def merge_hourly(partials: DataFrame) -> DataFrame:
     """Merge partials into one row per branch, check type and hour."""
-    per_rep = (partials.groupBy("branch_id", "check_type", "hour", "slsper_id")
-                       .agg(F.sum("events").alias("events"), F.sum("gps_missing").alias("gps_missing")))
+    per_rep = merge_hourly_partials(partials)
     return (per_rep.groupBy("branch_id", "check_type", "hour")
                    .agg(F.sum("events").cast("long").alias("events"),
                         F.count("slsper_id").cast("long").alias("reps"),
@@ -117,41 +138,86 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ runner
 
+APPLIED = -1  # bucket holding the id of the last batch merged into the table
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException:
+        return None
 
-def _batch_writer(target: str, partials):
+
+def upsert_partials(spark: SparkSession, target: str, partials: DataFrame, keys: list[str], merge,
+                    batch_id: int, buckets: int = 64) -> None:
+    """Merge one batch's partials into the table at ``target``; a batch already merged is skipped.
+
+    Only the buckets the batch's keys hash to are read and rewritten. The
+    merged rows and the batch id are written in one job, after a
+    checkpoint cuts their lineage from the files being replaced.
+    """
+    stored = _stored(spark, target)
+    if stored is not None:
+        last = stored.filter(F.col("bucket") == APPLIED).agg(F.max("_batch")).first()[0]
+        if last is not None and last >= batch_id:
+            return
+    incoming = partials.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    rows = incoming
+    if stored is not None:
+        touched = incoming.select("bucket").distinct()
+        old = (stored.filter(F.col("bucket") != APPLIED).join(touched, "bucket", "left_semi")
+                     .select(*incoming.columns))
+        rows = old.unionByName(incoming)
+    merged = merge(rows, ["bucket"]).withColumn("_batch", F.lit(None).cast("long"))
+    marker = spark.createDataFrame([(APPLIED, batch_id)], "bucket int, _batch long")
+    out = merged.unionByName(marker, allowMissingColumns=True)
+    checkpoint_dir(spark)
+    (out.checkpoint().repartition("bucket")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket").parquet(target))
+
+
+def _batch_writer(spark: SparkSession, target: str, partials, keys, merge):
     def write(batch: DataFrame, batch_id: int) -> None:
-        partials(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        upsert_partials(spark, target, partials(batch), keys, merge, batch_id)
     return write
 
 
-def start(spark: SparkSession, landing: str, target: str, checkpoint: str, partials,
+KINDS = {
+    "visits": (visit_partials, VISIT_KEY, merge_visit_partials),
+    "hourly": (hourly_partials, HOURLY_KEY, merge_hourly_partials),
+}
+
+
+def start(spark: SparkSession, landing: str, target: str, checkpoint: str, kind: str,
           files_per_trigger: int | None = None, available_now: bool = True,
           copy_delay: str = "1 hour") -> StreamingQuery:
-    """Start a stream from ``landing`` writing ``partials`` of each micro-batch under ``target``.
+    """Start a stream from ``landing`` upserting ``kind`` ('visits' or 'hourly') into ``target``.
 
     ``checkpoint`` keeps source offsets and the copy filter's state; a
     restart with the same checkpoint resumes where the last run stopped.
     With ``available_now`` the query processes what has landed and stops.
     """
+    partials, keys, merge = KINDS[kind]
     rows = drop_copies(read_landing(spark, landing, files_per_trigger), copy_delay)
-    writer = (rows.writeStream.foreachBatch(_batch_writer(target, partials))
+    writer = (rows.writeStream.foreachBatch(_batch_writer(spark, target, partials, keys, merge))
                   .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_partials(spark: SparkSession, target: str) -> DataFrame:
-    """All partials written under ``target`` (the batch id is a partition column)."""
-    return spark.read.parquet(target)
+    """The rows of an upserted table (one merged partial per key)."""
+    return spark.read.parquet(target).filter(F.col("bucket") != APPLIED).drop("bucket", "_batch")
 
 
 def run_visits(spark: SparkSession, landing: str, target: str, checkpoint: str, **options) -> DataFrame:
-    """Process all landed check-ins into visit partials and return the merged visits."""
-    start(spark, landing, target, checkpoint, visit_partials, **options).awaitTermination()
+    """Process all landed check-ins into the visit table and return one row per visit."""
+    start(spark, landing, target, checkpoint, "visits", **options).awaitTermination()
     return merge_visits(read_partials(spark, target))
 
 
 def run_hourly(spark: SparkSession, landing: str, target: str, checkpoint: str, **options) -> DataFrame:
-    """Process all landed check-ins into hourly partials and return the merged counts."""
-    start(spark, landing, target, checkpoint, hourly_partials, **options).awaitTermination()
+    """Process all landed check-ins into the hourly table and return the counts."""
+    start(spark, landing, target, checkpoint, "hourly", **options).awaitTermination()
     return merge_hourly(read_partials(spark, target))

@@ -25,19 +25,25 @@ def test_restart_late_rows_and_copies(spark):
              row("V1", "IO", D(2021, 9, 1, 9), D(2021, 9, 1, 9, 5)),           # exact copy
              row("V2", "DE", D(2021, 9, 1, 9, 30), D(2021, 9, 1, 9, 40), rep="S2", lat=0.0, lng=0.0)]
     land(spark, landing, first)
-    stream.start(spark, landing, target, ckpt, stream.hourly_partials).awaitTermination()
-    stream.start(spark, landing, f"{target}-v", f"{ckpt}-v", stream.visit_partials).awaitTermination()
+    stream.start(spark, landing, target, ckpt, "hourly").awaitTermination()
+    stream.start(spark, landing, f"{target}-v", f"{ckpt}-v", "visits").awaitTermination()
     # Second file: V1's check-out arrives three days late, plus a copy of a row of the first file
     # (same arrival time, so it is recognised as a copy), plus a row without GPS.
     second = [row("V1", "OO", D(2021, 9, 1, 9, 45), D(2021, 9, 4, 8)),
               row("V2", "DE", D(2021, 9, 1, 9, 30), D(2021, 9, 1, 9, 40), rep="S2", lat=0.0, lng=0.0),
               row("V3", "IO", D(2021, 9, 1, 9, 50), D(2021, 9, 4, 8), rep="S2", lat=None)]
     land(spark, landing, second)
-    stream.start(spark, landing, target, ckpt, stream.hourly_partials).awaitTermination()
-    stream.start(spark, landing, f"{target}-v", f"{ckpt}-v", stream.visit_partials).awaitTermination()
-    # A restart with nothing new changes nothing.
-    stream.start(spark, landing, target, ckpt, stream.hourly_partials).awaitTermination()
-
+    stream.start(spark, landing, target, ckpt, "hourly").awaitTermination()
+    stream.start(spark, landing, f"{target}-v", f"{ckpt}-v", "visits").awaitTermination()
+    # A restart with nothing new changes nothing, and a replayed batch is skipped.
+    stream.start(spark, landing, target, ckpt, "hourly").awaitTermination()
+    replay = frame(spark, "checkins", second)
+    stream.upsert_partials(spark, target, stream.hourly_partials(replay), stream.HOURLY_KEY,
+                           stream.merge_hourly_partials, batch_id=1)
+
+    # The tables hold one merged row per key, however many batches touched it.
+    assert stream.read_partials(spark, target).groupBy(*stream.HOURLY_KEY).count().filter("count > 1").count() == 0
+    assert stream.read_partials(spark, f"{target}-v").groupBy("visit_id").count().filter("count > 1").count() == 0
     hourly = {(r.check_type, r.hour): (r.events, r.reps, r.gps_missing)
               for r in stream.merge_hourly(stream.read_partials(spark, target)).collect()}
     assert hourly == {("IO", D(2021, 9, 1, 9)): (2, 2, 1), ("DE", D(2021, 9, 1, 9)): (1, 1, 1),
