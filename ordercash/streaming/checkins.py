@@ -11,11 +11,14 @@ stream:
 Rows may arrive days after the event and must still count, so no watermark
 is placed on the event time. Instead each micro-batch is reduced to
 **partial aggregates** that merge by min / max / sum, and upserted into the
-target table: the table is bucketed by a hash of its key, and a batch
-rewrites only the buckets its keys fall into, merging stored rows with the
-batch's partials (dynamic partition overwrite). The batch id is committed in
-the same write (bucket -1), so a batch replayed after a restart from the
-checkpoint is skipped and sums are never counted twice. The only streaming
+target table. The table is partitioned by event day; a batch, whose rows
+are recent save a few late ones, rewrites only the days it touches, merging
+the stored rows of those days with its partials (dynamic partition
+overwrite), so the work per batch does not grow with the table. A visit
+spanning midnight keeps one partial per day, merged when read. The batch id
+is committed in the same write (in a reserved day partition), so a batch
+replayed after a restart from the checkpoint is skipped and sums are never
+counted twice. The only streaming
 state is the exact-copy filter, whose keys expire with a watermark on
 arrival time: copies are identical rows, so they share ``sync_time``.
 """
@@ -63,7 +66,7 @@ def drop_copies(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
 def visit_partials(rows: DataFrame) -> DataFrame:
     """Per visit_id: mergeable partial aggregates of a set of check-in rows."""
     ct = F.col("check_type")
-    return rows.groupBy("visit_id").agg(
+    return rows.groupBy("visit_id", F.to_date("update_time").alias("day")).agg(
         F.min("branch_id").alias("branch_id"), F.min("slsper_id").alias("slsper_id"),
         F.min(F.when(F.col("cust_id").isNotNull(),
                      F.struct(F.col("update_time").alias("t"), norm_key("cust_id").alias("c")))).alias("first_cust"),
@@ -77,7 +80,7 @@ VISIT_KEY = ["visit_id"]
 
 
 def merge_visit_partials(partials: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Partials of the same visit combined into one partial (same columns)."""
+    """Partials of the same visit (and of ``extra`` columns) combined into one partial."""
     return partials.groupBy(*VISIT_KEY, *extra).agg(
         F.min("branch_id").alias("branch_id"), F.min("slsper_id").alias("slsper_id"),
         F.min("first_cust").alias("first_cust"), F.min("check_in").alias("check_in"),
@@ -91,7 +94,7 @@ def merge_visits(partials: DataFrame) -> DataFrame:
     kind is 'visit' when any IO or OO row exists, else the check type;
     minutes counts minute boundaries from check-in to check-out.
     """
-    m = merge_visit_partials(partials)
+    m = merge_visit_partials(partials.drop("day"))
     return m.select("visit_id", "branch_id", "slsper_id", F.col("first_cust.c").alias("cust_id"),
                     F.when(F.col("is_visit"), F.lit("visit")).otherwise(F.col("first_type")).alias("kind"),
                     "check_in", "check_out", minute_boundaries("check_in", "check_out").alias("minutes"))
@@ -114,7 +117,8 @@ def hourly_partials(rows: DataFrame) -> DataFrame:
     gps_missing = gps_failed(F.col("lat"), F.col("lng"))
     return (rows.groupBy("branch_id", "check_type", trunc_ntz("hour", "update_time").alias("hour"), "slsper_id")
                 .agg(F.count(F.lit(1)).alias("events"),
-                     F.count(F.when(gps_missing, 1)).alias("gps_missing")))
+                     F.count(F.when(gps_missing, 1)).alias("gps_missing"))
+                .withColumn("day", F.to_date("hour")))
 
 
 HOURLY_KEY = ["branch_id", "check_type", "hour", "slsper_id"]
@@ -129,7 +133,7 @@ def merge_hourly_partials(partials: DataFrame, extra: list[str] = ()) -> DataFra
 
 def merge_hourly(partials: DataFrame) -> DataFrame:
     """Merge partials into one row per branch, check type and hour."""
-    per_rep = merge_hourly_partials(partials)
+    per_rep = merge_hourly_partials(partials.drop("day"))
     return (per_rep.groupBy("branch_id", "check_type", "hour")
                    .agg(F.sum("events").cast("long").alias("events"),
                         F.count("slsper_id").cast("long").alias("reps"),
@@ -138,7 +142,8 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ runner
 
-APPLIED = -1  # bucket holding the id of the last batch merged into the table
+# Reserved day partition holding the id of the last batch merged into the table.
+APPLIED_DAY = "1900-01-01"
 
 
 def _stored(spark: SparkSession, target: str) -> DataFrame | None:
@@ -149,32 +154,32 @@ def _stored(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def upsert_partials(spark: SparkSession, target: str, partials: DataFrame, keys: list[str], merge,
-                    batch_id: int, buckets: int = 64) -> None:
-    """Merge one batch's partials into the table at ``target``; a batch already merged is skipped.
+                    batch_id: int) -> None:
+    """Merge one batch's partials (with a ``day`` column) into the table at ``target``.
 
-    Only the buckets the batch's keys hash to are read and rewritten. The
-    merged rows and the batch id are written in one job, after a
-    checkpoint cuts their lineage from the files being replaced.
+    Only the days the batch touches are read and rewritten; a batch already
+    merged is skipped. The merged rows and the batch id are written in one
+    job, after a checkpoint cuts their lineage from the files being replaced.
     """
+    marker_day = F.lit(APPLIED_DAY).cast("date")
     stored = _stored(spark, target)
     if stored is not None:
-        last = stored.filter(F.col("bucket") == APPLIED).agg(F.max("_batch")).first()[0]
+        last = stored.filter(F.col("day") == marker_day).agg(F.max("_batch")).first()[0]
         if last is not None and last >= batch_id:
             return
-    incoming = partials.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    rows = incoming
+    rows = partials
     if stored is not None:
-        touched = incoming.select("bucket").distinct()
-        old = (stored.filter(F.col("bucket") != APPLIED).join(touched, "bucket", "left_semi")
-                     .select(*incoming.columns))
-        rows = old.unionByName(incoming)
-    merged = merge(rows, ["bucket"]).withColumn("_batch", F.lit(None).cast("long"))
-    marker = spark.createDataFrame([(APPLIED, batch_id)], "bucket int, _batch long")
+        touched = partials.select("day").distinct()
+        old = (stored.filter(F.col("day") != marker_day).join(touched, "day", "left_semi")
+                     .select(*partials.columns))
+        rows = old.unionByName(partials)
+    merged = merge(rows, ["day"]).withColumn("_batch", F.lit(None).cast("long"))
+    marker = spark.createDataFrame([(batch_id,)], "_batch long").withColumn("day", marker_day)
     out = merged.unionByName(marker, allowMissingColumns=True)
     checkpoint_dir(spark)
-    (out.checkpoint().repartition("bucket")
+    (out.checkpoint().repartition("day")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(target))
+        .partitionBy("day").parquet(target))
 
 
 def _batch_writer(spark: SparkSession, target: str, partials, keys, merge):
@@ -207,8 +212,9 @@ def start(spark: SparkSession, landing: str, target: str, checkpoint: str, kind:
 
 
 def read_partials(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of an upserted table (one merged partial per key)."""
-    return spark.read.parquet(target).filter(F.col("bucket") != APPLIED).drop("bucket", "_batch")
+    """The rows of an upserted table: one merged partial per key and day."""
+    return (spark.read.parquet(target).filter(F.col("day") != F.lit(APPLIED_DAY).cast("date"))
+                 .drop("_batch"))
 
 
 def run_visits(spark: SparkSession, landing: str, target: str, checkpoint: str, **options) -> DataFrame:

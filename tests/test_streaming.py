@@ -41,9 +41,9 @@ def test_restart_late_rows_and_copies(spark):
     stream.upsert_partials(spark, target, stream.hourly_partials(replay), stream.HOURLY_KEY,
                            stream.merge_hourly_partials, batch_id=1)
 
-    # The tables hold one merged row per key, however many batches touched it.
+    # The tables hold one merged row per key and day, however many batches touched it.
     assert stream.read_partials(spark, target).groupBy(*stream.HOURLY_KEY).count().filter("count > 1").count() == 0
-    assert stream.read_partials(spark, f"{target}-v").groupBy("visit_id").count().filter("count > 1").count() == 0
+    assert stream.read_partials(spark, f"{target}-v").groupBy("visit_id", "day").count().filter("count > 1").count() == 0
     hourly = {(r.check_type, r.hour): (r.events, r.reps, r.gps_missing)
               for r in stream.merge_hourly(stream.read_partials(spark, target)).collect()}
     assert hourly == {("IO", D(2021, 9, 1, 9)): (2, 2, 1), ("DE", D(2021, 9, 1, 9)): (1, 1, 1),
