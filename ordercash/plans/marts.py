@@ -70,9 +70,13 @@ def merge_request_batch(spark: SparkSession, target: str, batch: DataFrame, ordi
     A stored row is replaced when the incoming update time is not older;
     within the batch the latest update wins, then the higher ``ordinal``
     (a column expression over the batch, such as the day of a daily batch).
+    The table is partitioned by the month the request was created, so a
+    batch rewrites only the months its requests come from.
     """
     changes = request_changes(batch.withColumn("_ordinal", ordinal if ordinal is not None else F.lit(0)))
-    sinks.upsert(spark, target, changes, ["branch_id", "order_nbr"], "lupd_datetime", "_ordinal")
+    # A request's creation month never changes, and changes concentrate on recent requests.
+    sinks.upsert(spark, target, changes, ["branch_id", "order_nbr"], "lupd_datetime", "_ordinal",
+                 partition_by=F.trunc(F.to_date("crtd_datetime"), "month"))
 
 
 def request_table(spark: SparkSession, target: str) -> DataFrame:

@@ -4,16 +4,17 @@ Both keep re-runs idempotent without a table format that offers MERGE:
 
 * ``replace_days`` rewrites only the day partitions present in the new rows
   (dynamic partition overwrite); other days stay untouched.
-* ``upsert`` keeps the target bucketed by a hash of the key, so a batch
-  rewrites only the buckets its keys fall into. The merged rows are
-  checkpointed to the shared checkpoint folder before the write, since the
-  write replaces files the merge reads.
+* ``upsert`` keeps the target partitioned by a value that is fixed for a key
+  (or a hash of the key), so a batch rewrites only the partitions its keys
+  fall into. The merged rows are checkpointed to the shared checkpoint
+  folder before the write, since the write replaces files the merge reads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ordercash.session import checkpoint_dir
@@ -39,43 +40,51 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 
 
 def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], order_col: str,
-           ordinal: str | None = None, buckets: int = 64) -> None:
+           ordinal: str | None = None, partition_by: Column | None = None, buckets: int = 64) -> None:
     """Merge ``batch`` into the Parquet table at ``target`` by ``keys``.
 
     For each key the row with the greatest ``order_col`` wins; on equal
-    values the later arrival wins (incoming over stored, and a higher
-    value of the batch column ``ordinal``, e.g. the day of a stacked daily
-    batch). The ordinal column is not stored.
-    Applying several ordered batches at once therefore equals applying them
-    one after the other, and replaying a batch changes nothing.
+    values the later arrival wins (incoming over stored, and a higher value
+    of the batch column ``ordinal``, e.g. the day of a stacked daily batch).
+    The ordinal column is not stored. Applying several ordered batches at
+    once therefore equals applying them one after the other, and replaying a
+    batch changes nothing.
+
+    The table is partitioned by ``partition_by`` (an expression over the
+    rows that does not change for a key, such as the month a document was
+    created), or else by a hash of the key into ``buckets``. A batch
+    rewrites only the partitions its keys fall into, so when changes
+    concentrate on recent documents the work does not grow with the table.
     """
     keys = list(keys)
     cols = [c for c in batch.columns if c != ordinal]
-    incoming = batch.select(*cols, key_bucket(keys, buckets).alias("bucket"),
+    part = partition_by if partition_by is not None else key_bucket(keys, buckets)
+    incoming = batch.select(*cols, part.alias("part"),
                             (F.col(ordinal) if ordinal else F.lit(0)).cast("long").alias("_ord"),
                             F.lit(1).alias("_src"))
     try:
         stored = spark.read.parquet(target)
-    except Exception:
+    except AnalysisException:
         stored = None
     if stored is not None:
-        touched = incoming.select("bucket").distinct()
-        old = (stored.join(touched, "bucket", "left_semi")
-                     .select(*cols, "bucket", F.lit(-1).cast("long").alias("_ord"), F.lit(0).alias("_src")))
+        touched = incoming.select("part").distinct()
+        old = (stored.join(touched, "part", "left_semi")
+                     .select(*cols, "part", F.lit(-1).cast("long").alias("_ord"), F.lit(0).alias("_src")))
         rows = old.unionByName(incoming)
     else:
         rows = incoming
+    payload = [c for c in cols if c not in keys] + ["part"]
     pick = F.max(F.struct(F.col(order_col).alias("_o"), F.col("_src"), F.col("_ord"),
-                          *[F.col(c) for c in cols if c not in keys]))
-    merged = (rows.groupBy(*keys, "bucket").agg(pick.alias("_w"))
-                  .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols if c not in keys], "bucket"))
+                          *[F.col(c) for c in payload]))
+    merged = (rows.groupBy(*keys).agg(pick.alias("_w"))
+                  .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload]))
     checkpoint_dir(spark)
     merged = merged.checkpoint()
-    (merged.select(*cols, "bucket").repartition("bucket")
+    (merged.select(*cols, "part").repartition("part")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(target))
+           .partitionBy("part").parquet(target))
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows of an upserted table, without its bucket column."""
-    return spark.read.parquet(target).drop("bucket")
+    """The current rows of an upserted table, without its partition column."""
+    return spark.read.parquet(target).drop("part")
