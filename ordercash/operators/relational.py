@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ordercash.session import checkpoint_dir
+from ordercash.session import checkpoint_dir, staged
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -204,37 +204,55 @@ def dense_rank_global(df: DataFrame, day_col: str, tie_col: str, alias: str = "s
 # ---------------------------------------------------------------- clusters
 
 
-def connected_components(links: DataFrame, node: str = "node", value: str = "value",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, node: str = "node", value: str = "value") -> DataFrame:
     """Connected components of nodes linked through shared values.
 
     ``links`` has one row per (node, value); two nodes are linked when they
     share a value, directly or through others. Returns (node, component)
-    with the component named by its least node.
+    with the component named by its least node. Rows without a value still
+    name their node; rows without a node are ignored.
 
-    Values are kept as hub vertices, so a value held by many nodes adds one
-    edge per node instead of all pairs. Each round takes the least label
-    over hubs and back; both steps are aggregations that combine partially
-    before the shuffle, so a hot value does not overload one task. Lineage
-    is cut with a reliable checkpoint every few rounds.
+    A value links its nodes to the least of them, so a value held by many
+    nodes adds one edge per node instead of all pairs.
     """
-    checkpoint_dir(links.sparkSession)
-    edges = links.select(F.col(node).alias("n"), F.col(value).alias("v")) \
-        .filter(F.col("n").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
-    labels = links.select(F.col(node).alias("n")).filter(F.col("n").isNotNull()).distinct() \
-        .withColumn("label", F.col("n")).checkpoint()
-    for round_no in range(max_rounds):
-        hub = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("hl"))
-        pulled = edges.join(hub, "v").groupBy("n").agg(F.min("hl").alias("hl"))
-        new = (labels.join(pulled, "n", "left")
-                     .select("n", F.least(F.col("label"), F.coalesce(F.col("hl"), F.col("label"))).alias("label"),
-                             (F.col("hl") < F.col("label")).alias("_changed")))
-        new = new.checkpoint()
-        changed = new.filter(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    pairs = links.select(F.col(node).alias("n"), F.col(value).alias("v")).filter(F.col("n").isNotNull())
+    least = pairs.filter(F.col("v").isNotNull()).groupBy("v").agg(F.min("n").alias("m"))
+    edges = pairs.join(least, "v").filter(F.col("n") != F.col("m")).select("n", "m")
+    nodes = pairs.select(F.col("n").alias(node)).distinct()
+    roots = component_roots(edges, "n", "m").withColumnRenamed("n", node)
+    return nodes.join(roots, node, "left").select(node, F.coalesce("root", node).alias("component"))
+
+
+def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """The least node of the component of every node that has an edge and is not least itself.
+
+    Alternates two steps until the edges stop changing: every node links its
+    larger neighbours to its least neighbour, then its smaller ones. Each
+    pair of steps shortens paths by a constant factor, so the number of
+    rounds grows with the logarithm of the longest chain. The edges are
+    written to the shared folder once a round. Returns (``left``, root).
+    """
+    now = staged(edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+                      .filter(F.col("a") != F.col("b")).distinct(), "edges")
+    state = _edge_state(now)
+    while True:
+        both = now.unionAll(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.filter(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(
+            F.explode(F.array(F.struct(F.col("a"), F.col("m").alias("b")),
+                              F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*")
+        now = staged(small.filter(F.col("a") != F.col("b")).distinct(), "edges")
+        before, state = state, _edge_state(now)
+        if state == before:
+            return now.select(F.col("a").alias(left), F.col("b").alias("root"))
+
+
+def _edge_state(edges: DataFrame) -> tuple:
+    """Count and two order-free checksums of the edges: equal exactly when a round changed nothing."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
+                           F.sum(F.hash("a", "b").cast("long"))).first())
 
 
 # ------------------------------------------------------------------ ranges

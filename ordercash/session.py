@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces shuffle
 # partitions at runtime; skew-join splitting covers hot customers and items.
@@ -36,14 +37,33 @@ def build_session(app: str = "ordercash", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; that setting wins.
-    Only when it is unset (local runs and tests) a fresh folder is taken.
+    The cluster names it in ``spark.checkpoint.dir``; that setting wins. A
+    session that runs in one process (``local[...]``, as in tests) may leave
+    it unset and gets a fresh folder. A cluster without the setting is an
+    error: executors do not see a folder that only the driver's machine has.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    path = configured or current
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="ordercash-ckpt-")
-    if current is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return path
+
+
+def stage_path(spark: SparkSession, name: str) -> str:
+    """A new path for one table or file set of this run in the shared folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back.
+
+    Cuts lineage like a checkpoint, and also tells Spark the table's real
+    size, so that a later join broadcasts it only when it is small.
+    """
+    path = stage_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
