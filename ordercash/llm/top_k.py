@@ -67,22 +67,21 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, shard_
     def numbers(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
-    candidates = dealt.select("length", "vec_id", "vector", "shard",
-                              numbers(blocks).alias("block"))
-    queries = dealt.filter("is_query").select("length", "vec_id", "vector", "block",
-                                              numbers(shards).alias("shard"))
+    candidates = dealt.select("length", "vec_id", "vector", "shard", numbers(blocks).alias("block"), F.lit(False).alias("asks"))
+    queries = dealt.filter("is_query").select("length", "vec_id", "vector", numbers(shards).alias("shard"), "block",
+                                              F.lit(True).alias("asks"))
 
     # Tiles compare a stated set of queries with all rows, in bounded blocks.
-    def tile(asked: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
+    def tile(rows: pd.DataFrame) -> pd.DataFrame:
+        asked, among = rows[rows["asks"]], rows[~rows["asks"]]
         if not len(asked) or not len(among):
             return pd.DataFrame({"query_id": [], "shard": [], "hits": []})
         ids = asked["vec_id"].to_numpy()
         hits = best_in_tile(np.stack(asked["vector"]), ids, np.stack(among["vector"]), among["vec_id"].to_numpy(), k)
-        return pd.DataFrame({"query_id": ids, "shard": among["shard"].iloc[0],
+        return pd.DataFrame({"query_id": ids, "shard": rows["shard"].iloc[0],
                              "hits": [[{"lost": s, "vec_id": v} for s, v in row] for row in hits]})
 
-    key = ("length", "shard", "block")
-    best = queries.groupBy(*key).cogroup(candidates.groupBy(*key)).applyInPandas(tile, HIT_SCHEMA)
+    best = queries.unionByName(candidates).groupBy("length", "shard", "block").applyInPandas(tile, HIT_SCHEMA)
     while True:
         best = best.groupBy("query_id", F.floor(F.col("shard") / 32).alias("shard")).agg(
             F.slice(F.array_sort(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
