@@ -24,7 +24,7 @@ class WordHashes(dict):
     """32-bit hashes of words, kept for the next text that has them."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) | 1
         return value

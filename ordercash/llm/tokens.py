@@ -27,7 +27,7 @@ class TextEncoder:
     are ordinary text. ``limit`` bounds how many chunks and pieces are kept.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

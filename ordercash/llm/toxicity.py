@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ordercash.llm.labelled import labelled_texts
 
 BUCKETS = 1 << 20
+NONE: list[int] = []  # shared by the many words without a known feature
 SIGNS = re.compile(r"^\W+|\W+$")
 
 
@@ -116,9 +117,9 @@ class ToxicityChain:
     def _features(self, word: str) -> list[int]:
         found = self.cache.get(word)
         if found is None:
-            if len(self.cache) > 500_000:
+            if len(self.cache) > 200_000:
                 self.cache.clear()
-            found = self.cache[word] = [f for f in word_features(word) if self.is_known[f]]
+            found = self.cache[word] = [f for f in word_features(word) if self.is_known[f]] or NONE
         return found
 
     def predict(self, texts: Sequence[str | None]) -> np.ndarray:
