@@ -121,6 +121,6 @@ def lead_time_mart(t, since=None, as_of=None) -> DataFrame:
 
 
 def write_lead_time_mart(spark: SparkSession, root: str, target: str, since=None, as_of=None) -> None:
-    """Write the mart partitioned by order day, replacing only the days present in this run."""
+    """Write the mart partitioned by order day, replacing the days from ``since`` on."""
     df = lead_time_mart.build(Tables(spark, root), since=since, as_of=as_of)
-    sinks.replace_days(df, target, "order_day")
+    sinks.replace_days(df, target, "order_day", start=since)

@@ -35,7 +35,7 @@ def sell_out_daily_mart(spark: SparkSession, root: str, start=None, end=None,
                         target: str | None = None) -> DataFrame:
     """Rebuild the days of a window in the sell-out mart partitioned by ``doc_date``.
 
-    Only the window's days are replaced; other days are untouched, and a
+    Only the window's days are replaced, emptied days included; other days are untouched, and a
     second run of the same window leaves the same table. Returns the rows
     and gross value per day of the window, read back from the target.
     """
@@ -43,8 +43,8 @@ def sell_out_daily_mart(spark: SparkSession, root: str, start=None, end=None,
     target = _out(spark, "sell_out_daily_mart", target)
     t = Tables(spark, root)
     rows = sell_out_lines(t.invoices, t.invoice_lines, t.lots, t.products, start, end)
-    sinks.replace_days(rows, target, "doc_date")
-    mart = spark.read.parquet(target)
+    sinks.replace_days(rows, target, "doc_date", start, end)
+    mart = sinks.read_days(spark, target)
     if start is not None:
         mart = mart.filter(F.col("doc_date") >= F.lit(start).cast("date"))
     if end is not None:
@@ -74,7 +74,7 @@ def merge_request_batch(spark: SparkSession, target: str, batch: DataFrame, ordi
     batch rewrites only the months its requests come from.
     """
     changes = request_changes(batch.withColumn("_ordinal", ordinal if ordinal is not None else F.lit(0)))
-    # A request's creation month never changes, and changes concentrate on recent requests.
+    # Changes concentrate on recent requests.
     sinks.upsert(spark, target, changes, ["branch_id", "order_nbr"], "lupd_datetime", "_ordinal",
                  partition_by=F.trunc(F.to_date("crtd_datetime"), "month"))
 

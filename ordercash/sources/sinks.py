@@ -1,13 +1,17 @@
 """Writing marts: day-partitioned replacement and keyed upserts on Parquet.
 
-Both keep re-runs idempotent without a table format that offers MERGE:
-
-* ``replace_days`` rewrites only the day partitions present in the new rows
-  (dynamic partition overwrite); other days stay untouched.
-* ``upsert`` keeps the target partitioned by a value that is fixed for a key
-  (or a hash of the key), so a batch rewrites only the partitions its keys
-  fall into. The merged rows are checkpointed to the shared checkpoint
-  folder before the write, since the write replaces files the merge reads.
+Both keep re-runs idempotent without a table format that offers MERGE, by
+overwriting whole partitions in one write. A partition that is left without
+rows cannot be overwritten by nothing, so every rewritten partition also
+gets a marker row, which ``read_days`` and ``read_upserted`` leave out.
+
+* ``replace_days`` rewrites the days of a window.
+* ``upsert`` rewrites the partitions that hold the batch's keys, before or
+  after the merge. The merged rows are checkpointed to the shared checkpoint
+  folder first, since the write replaces files the merge reads.
+
+Writers are as many as the data needs: a large partition is split over
+several tasks and files, small ones share a task.
 """
 
 from __future__ import annotations
@@ -19,20 +23,49 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ordercash.session import checkpoint_dir
 
+MARKER = "_marker"
 
-def replace_days(df: DataFrame, target: str, day_col: str, files_per_day: int = 4,
+
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException:
+        return None
+
+
+def _overwrite(df: DataFrame, markers: DataFrame | None, target: str, part: str, records_per_file: int) -> None:
+    rows = df.withColumn(MARKER, F.lit(None).cast("boolean"))
+    if markers is not None:
+        rows = rows.unionByName(markers.select(part).withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
+    (rows.hint("rebalance", part)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", records_per_file)
+         .partitionBy(part).parquet(target))
+
+
+def _without_markers(df: DataFrame) -> DataFrame:
+    return df.filter(F.col(MARKER).isNull()).drop(MARKER)
+
+
+def replace_days(df: DataFrame, target: str, day_col: str, start=None, end=None,
                  records_per_file: int = 5_000_000) -> None:
-    """Replace the ``day_col`` partitions of ``target`` that ``df`` has rows for.
+    """Replace the days from ``start`` to ``end`` (both included; open if None) of ``target`` by ``df``.
 
-    Rows are spread over ``files_per_day`` writers per day by a hash of the
-    row, so a heavy day is written by several tasks and a light day stays a
-    few files.
+    Days of the window that ``df`` has no rows for become empty; other days
+    stay untouched.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-    (df.repartition(F.col(day_col), salt)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .option("maxRecordsPerFile", records_per_file)
-       .partitionBy(day_col).parquet(target))
+    stored = _stored(df.sparkSession, target)
+    if stored is not None:
+        day = F.col(day_col)
+        stored = stored.select(day_col).distinct()
+        stored = stored if start is None else stored.filter(day >= F.lit(start).cast("date"))
+        stored = stored if end is None else stored.filter(day <= F.lit(end).cast("date"))
+    _overwrite(df, stored, target, day_col, records_per_file)
+
+
+def read_days(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a table written by ``replace_days``."""
+    return _without_markers(spark.read.parquet(target))
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -51,40 +84,39 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
     batch changes nothing.
 
     The table is partitioned by ``partition_by`` (an expression over the
-    rows that does not change for a key, such as the month a document was
-    created), or else by a hash of the key into ``buckets``. A batch
-    rewrites only the partitions its keys fall into, so when changes
-    concentrate on recent documents the work does not grow with the table.
+    rows, such as the month a document was created; it may be NULL, and may
+    change for a key), or else by a hash of the key into ``buckets``. A batch
+    rewrites only the partitions that its keys were in or fall into, found
+    from the key columns alone, so when changes concentrate on recent
+    documents little of the table is rewritten.
     """
     keys = list(keys)
     cols = [c for c in batch.columns if c != ordinal]
-    part = partition_by if partition_by is not None else key_bucket(keys, buckets)
+    part = F.coalesce((partition_by if partition_by is not None else key_bucket(keys, buckets)).cast("string"), F.lit("none"))
     incoming = batch.select(*cols, part.alias("part"),
                             (F.col(ordinal) if ordinal else F.lit(0)).cast("long").alias("_ord"),
                             F.lit(1).alias("_src"))
-    try:
-        stored = spark.read.parquet(target)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        touched = incoming.select("part").distinct()
+    stored = _stored(spark, target)
+    touched = incoming.select("part").distinct()
+    if stored is None:
+        rows = incoming
+    else:
+        stored = _without_markers(stored).withColumn("part", F.col("part").cast("string"))
+        were_in = stored.select(*keys, "part").join(incoming.select(*keys).distinct(), keys, "left_semi").select("part")
+        touched = touched.union(were_in).distinct()
         old = (stored.join(touched, "part", "left_semi")
                      .select(*cols, "part", F.lit(-1).cast("long").alias("_ord"), F.lit(0).alias("_src")))
         rows = old.unionByName(incoming)
-    else:
-        rows = incoming
     payload = [c for c in cols if c not in keys] + ["part"]
     pick = F.max(F.struct(F.col(order_col).alias("_o"), F.col("_src"), F.col("_ord"),
                           *[F.col(c) for c in payload]))
     merged = (rows.groupBy(*keys).agg(pick.alias("_w"))
                   .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload]))
     checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    (merged.select(*cols, "part").repartition("part")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("part").parquet(target))
+    merged, touched = merged.checkpoint(), touched.checkpoint()
+    _overwrite(merged.select(*cols, "part"), touched, target, "part", records_per_file=5_000_000)
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of an upserted table, without its partition column."""
-    return spark.read.parquet(target).drop("part")
+    return _without_markers(spark.read.parquet(target)).drop("part")

@@ -8,30 +8,25 @@ stream:
 * hourly counts: events, reps and GPS failures per branch, check type and
   hour of the event.
 
-Rows may arrive days after the event and must still count, so no watermark
-is placed on the event time. Instead each micro-batch is reduced to
-**partial aggregates** that merge by min / max / sum, and upserted into the
-target table. The table is partitioned by event day; a batch, whose rows
-are recent save a few late ones, rewrites only the days it touches, merging
-the stored rows of those days with its partials (dynamic partition
-overwrite), so the work per batch does not grow with the table. A visit
-spanning midnight keeps one partial per day, merged when read. The batch id
-is committed in the same write (in a reserved day partition), so a batch
-replayed after a restart from the checkpoint is skipped and sums are never
-counted twice. The only streaming
-state is the exact-copy filter, whose keys expire with a watermark on
-arrival time: copies are identical rows, so they share ``sync_time``.
+Rows may arrive days after the event and files may repeat rows, and both
+must count exactly once, whatever the delay. So the stream keeps no state and
+no watermark. Each micro-batch first stores its different rows by event day
+and batch, in partitions of its own: a batch replayed after a restart
+overwrites what it wrote before. Then the days it touched are computed anew
+from all their stored rows, without repeats, and replaced in the result
+table. Nothing is added to stored sums, so a write that broke off half-way is
+mended by the replay. The work of a batch grows with the days it touches, not
+with the table. A visit spanning midnight keeps one partial per day, merged
+when read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from ordercash.functions.dates import minute_boundaries, trunc_ntz
 from ordercash.functions.text import norm_key
-from ordercash.session import checkpoint_dir
 from ordercash.sources.schemas import SCHEMAS
 
 CHECK_IN = "IO"
@@ -46,20 +41,6 @@ def read_landing(spark: SparkSession, landing: str, files_per_trigger: int | Non
     return reader.parquet(landing)
 
 
-def drop_copies(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
-    """Drop exact repeated rows; filter state expires ``copy_delay`` after arrival time.
-
-    A watermark needs a zoned timestamp, so it is placed on ``sync_time``
-    read as one; being a function of ``sync_time`` it leaves the
-    comparison of rows unchanged.
-    """
-    cols = stream.columns
-    return (stream.withColumn("_arrived", F.col("sync_time").cast("timestamp"))
-                  .withWatermark("_arrived", copy_delay)
-                  .dropDuplicates(cols + ["_arrived"])
-                  .drop("_arrived"))
-
-
 # ------------------------------------------------------------------ visits
 
 
@@ -76,12 +57,9 @@ def visit_partials(rows: DataFrame) -> DataFrame:
         F.min("check_type").alias("first_type"))
 
 
-VISIT_KEY = ["visit_id"]
-
-
-def merge_visit_partials(partials: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Partials of the same visit (and of ``extra`` columns) combined into one partial."""
-    return partials.groupBy(*VISIT_KEY, *extra).agg(
+def merge_visit_partials(partials: DataFrame) -> DataFrame:
+    """Partials of the same visit combined into one."""
+    return partials.groupBy("visit_id").agg(
         F.min("branch_id").alias("branch_id"), F.min("slsper_id").alias("slsper_id"),
         F.min("first_cust").alias("first_cust"), F.min("check_in").alias("check_in"),
         F.max("check_out").alias("check_out"), F.max("is_visit").alias("is_visit"),
@@ -124,17 +102,9 @@ def hourly_partials(rows: DataFrame) -> DataFrame:
 HOURLY_KEY = ["branch_id", "check_type", "hour", "slsper_id"]
 
 
-def merge_hourly_partials(partials: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Partials of the same branch, check type, hour and rep summed into one partial."""
-    return (partials.groupBy(*HOURLY_KEY, *extra)
-                    .agg(F.sum("events").cast("long").alias("events"),
-                         F.sum("gps_missing").cast("long").alias("gps_missing")))
-
-
 def merge_hourly(partials: DataFrame) -> DataFrame:
     """Merge partials into one row per branch, check type and hour."""
-    per_rep = merge_hourly_partials(partials.drop("day"))
-    return (per_rep.groupBy("branch_id", "check_type", "hour")
+    return (partials.groupBy("branch_id", "check_type", "hour")
                    .agg(F.sum("events").cast("long").alias("events"),
                         F.count("slsper_id").cast("long").alias("reps"),
                         F.sum("gps_missing").cast("long").alias("gps_missing")))
@@ -142,79 +112,48 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ runner
 
-# Reserved day partition holding the id of the last batch merged into the table.
-APPLIED_DAY = "1900-01-01"
-
+KINDS = {"visits": visit_partials, "hourly": hourly_partials}
 
-def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException:
-        return None
 
+def apply_batch(spark: SparkSession, target: str, batch: DataFrame, partials, batch_name: str) -> None:
+    """Store the batch's rows and bring the days they fall on up to date; applying it again changes nothing."""
+    rows = f"{target}/rows"
+    overwrite = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+    (batch.distinct().withColumn("day", F.to_date("update_time")).withColumn("batch", F.lit(batch_name))
+          .hint("rebalance", "day").write.options(**overwrite).mode("overwrite").partitionBy("batch", "day").parquet(rows))
+    stored = spark.read.parquet(rows)
+    # A short list of dates, read from the names of the batch's partitions.
+    days = [r["day"] for r in stored.filter(F.col("batch") == batch_name).select("day").distinct().collect()]
+    if days:
+        touched = stored.filter(F.col("day").isin(days)).drop("batch", "day").distinct()
+        (partials(touched).hint("rebalance", "day")
+            .write.options(**overwrite).mode("overwrite").partitionBy("day").parquet(f"{target}/days"))
 
-def upsert_partials(spark: SparkSession, target: str, partials: DataFrame, keys: list[str], merge,
-                    batch_id: int) -> None:
-    """Merge one batch's partials (with a ``day`` column) into the table at ``target``.
 
-    Only the days the batch touches are read and rewritten; a batch already
-    merged is skipped. The merged rows and the batch id are written in one
-    job, after a checkpoint cuts their lineage from the files being replaced.
+def start(spark: SparkSession, landing: str, target: str, checkpoint: str, kind: str,
+          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start a stream from ``landing`` that keeps ``kind`` ('visits' or 'hourly') in ``target`` up to date.
+
+    A restart with the same ``checkpoint`` resumes where the last run
+    stopped. With a new one everything is read again, which changes nothing:
+    stored batches are named by the checkpoint they belong to, and repeated
+    rows count once. With ``available_now`` the query processes what has
+    landed and stops.
     """
-    marker_day = F.lit(APPLIED_DAY).cast("date")
-    stored = _stored(spark, target)
-    if stored is not None:
-        last = stored.filter(F.col("day") == marker_day).agg(F.max("_batch")).first()[0]
-        if last is not None and last >= batch_id:
-            return
-    rows = partials
-    if stored is not None:
-        touched = partials.select("day").distinct()
-        old = (stored.filter(F.col("day") != marker_day).join(touched, "day", "left_semi")
-                     .select(*partials.columns))
-        rows = old.unionByName(partials)
-    merged = merge(rows, ["day"]).withColumn("_batch", F.lit(None).cast("long"))
-    marker = spark.createDataFrame([(batch_id,)], "_batch long").withColumn("day", marker_day)
-    out = merged.unionByName(marker, allowMissingColumns=True)
-    checkpoint_dir(spark)
-    (out.checkpoint().repartition("day")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day").parquet(target))
-
-
-def _batch_writer(spark: SparkSession, target: str, partials, keys, merge):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partials(spark, target, partials(batch), keys, merge, batch_id)
-    return write
-
-
-KINDS = {
-    "visits": (visit_partials, VISIT_KEY, merge_visit_partials),
-    "hourly": (hourly_partials, HOURLY_KEY, merge_hourly_partials),
-}
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_batch(batch.sparkSession, target, batch, KINDS[kind], f"{query}-{batch_id}")
 
-def start(spark: SparkSession, landing: str, target: str, checkpoint: str, kind: str,
-          files_per_trigger: int | None = None, available_now: bool = True,
-          copy_delay: str = "1 hour") -> StreamingQuery:
-    """Start a stream from ``landing`` upserting ``kind`` ('visits' or 'hourly') into ``target``.
-
-    ``checkpoint`` keeps source offsets and the copy filter's state; a
-    restart with the same checkpoint resumes where the last run stopped.
-    With ``available_now`` the query processes what has landed and stops.
-    """
-    partials, keys, merge = KINDS[kind]
-    rows = drop_copies(read_landing(spark, landing, files_per_trigger), copy_delay)
-    writer = (rows.writeStream.foreachBatch(_batch_writer(spark, target, partials, keys, merge))
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = (read_landing(spark, landing, files_per_trigger).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_partials(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of an upserted table: one merged partial per key and day."""
-    return (spark.read.parquet(target).filter(F.col("day") != F.lit(APPLIED_DAY).cast("date"))
-                 .drop("_batch"))
+    """The result table: one partial per key and day."""
+    return spark.read.parquet(f"{target}/days")
 
 
 def run_visits(spark: SparkSession, landing: str, target: str, checkpoint: str, **options) -> DataFrame:

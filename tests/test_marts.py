@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercash.plans import marts, expected_sql
-from ordercash.sources import ingest
+from ordercash.sources import ingest, sinks
 from ordercash.sources.tables import SchemaMismatch
 from tests.compare import assert_same, data_dir, duck, frame
 
@@ -47,7 +47,7 @@ def test_daily_mart_replaces_only_window_days(spark, sf001):
     again = {r.doc_date: (r.rows, r.gross_value) for r in marts.sell_out_daily_mart(
         spark, sf001, "2021-08-05", "2021-08-20", target).collect()}
     assert before == again and before
-    whole = spark.read.parquet(target)
+    whole = sinks.read_days(spark, target)
     days = {r.doc_date for r in whole.select("doc_date").distinct().collect()}
     assert min(days) >= dt.date(2021, 8, 1) and max(days) <= dt.date(2021, 8, 20)
     con = duck(sf001)
@@ -81,3 +81,26 @@ def test_upsert_order_ties_and_replay(spark):
     marts.merge_request_batch(spark, target2, stacked, ordinal=F.col("_d"))
     got2 = {r.order_nbr: (r.status, r.cust_id) for r in marts.request_table(spark, target2).collect()}
     assert got2 == got
+
+
+def test_emptied_day_disappears_and_other_days_stay(spark):
+    target = scratch() + "/mart"
+    rows = spark.createDataFrame([(dt.date(2021, 9, d), d) for d in (1, 2, 3)], "day date, v int")
+    sinks.replace_days(rows, target, "day")
+    sinks.replace_days(rows.filter("v = 3").withColumn("v", F.lit(9)), target, "day", "2021-09-02", "2021-09-03")
+    assert {(r.day.day, r.v) for r in sinks.read_days(spark, target).collect()} == {(1, 1), (3, 9)}
+
+
+def test_upsert_follows_null_and_changed_creation_months(spark):
+    d = dt.datetime
+    target = scratch() + "/requests"
+    first = [req("R1", d(2021, 9, 1), "H") | {"crtd_datetime": None}, req("R2", d(2021, 9, 1), "H"),
+             req("R3", d(2021, 9, 1), "H") | {"crtd_datetime": None}]
+    second = [req("R1", d(2021, 9, 2), "C"), req("R2", d(2021, 9, 2), "C") | {"crtd_datetime": d(2021, 10, 1)}]
+    for rows in (first, second, second):
+        batch = spark.createDataFrame([tuple(r[c] for c in marts.REQUEST_COLUMNS) for r in rows],
+                                      "branch_id string, order_nbr string, cust_id string, status string, order_type string, "
+                                      "line_amt decimal(18,2), crtd_datetime timestamp_ntz, lupd_datetime timestamp_ntz")
+        marts.merge_request_batch(spark, target, batch)
+    got = sorted((r.order_nbr, r.status) for r in marts.request_table(spark, target).collect())
+    assert got == [("R1", "C"), ("R2", "C"), ("R3", "H")]

@@ -35,14 +35,14 @@ def test_restart_late_rows_and_copies(spark):
     land(spark, landing, second)
     stream.start(spark, landing, target, ckpt, "hourly").awaitTermination()
     stream.start(spark, landing, f"{target}-v", f"{ckpt}-v", "visits").awaitTermination()
-    # A restart with nothing new changes nothing, and a replayed batch is skipped.
+    # A restart with nothing new changes nothing; nor does applying a batch again after a broken-off write.
     stream.start(spark, landing, target, ckpt, "hourly").awaitTermination()
     replay = frame(spark, "checkins", second)
-    stream.upsert_partials(spark, target, stream.hourly_partials(replay), stream.HOURLY_KEY,
-                           stream.merge_hourly_partials, batch_id=1)
+    for _ in range(2):
+        stream.apply_batch(spark, target, replay, stream.hourly_partials, "replayed")
 
     # The tables hold one merged row per key and day, however many batches touched it.
-    assert stream.read_partials(spark, target).groupBy(*stream.HOURLY_KEY).count().filter("count > 1").count() == 0
+    assert stream.read_partials(spark, target).groupBy("branch_id", "check_type", "hour", "slsper_id").count().filter("count > 1").count() == 0
     assert stream.read_partials(spark, f"{target}-v").groupBy("visit_id", "day").count().filter("count > 1").count() == 0
     hourly = {(r.check_type, r.hour): (r.events, r.reps, r.gps_missing)
               for r in stream.merge_hourly(stream.read_partials(spark, target)).collect()}
@@ -53,3 +53,16 @@ def test_restart_late_rows_and_copies(spark):
     assert visits == {"V1": ("visit", D(2021, 9, 1, 9), D(2021, 9, 1, 9, 45), 45),
                       "V2": ("DE", None, None, None),
                       "V3": ("visit", D(2021, 9, 1, 9, 50), None, None)}
+
+
+def test_file_landing_long_after_newer_ones_and_lost_checkpoint(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    landing, target = f"{base}/landing", f"{base}/target"
+    land(spark, landing, [row("V1", "IO", D(2021, 9, 9, 9), D(2021, 9, 9, 9, 5))])
+    stream.start(spark, landing, target, f"{base}/one", "visits").awaitTermination()
+    # Synced a week before the newest row, but its file lands only now.
+    land(spark, landing, [row("V2", "IO", D(2021, 9, 2, 9), D(2021, 9, 2, 9, 5))])
+    stream.start(spark, landing, target, f"{base}/one", "visits").awaitTermination()
+    land(spark, landing, [row("V3", "IO", D(2021, 9, 9, 10), D(2021, 9, 9, 10, 5))])
+    got = stream.run_visits(spark, landing, target, f"{base}/two")
+    assert sorted(r.visit_id for r in got.collect()) == ["V1", "V2", "V3"]
