@@ -8,15 +8,18 @@ kinds, through a single ``explode``:
 event           when                                               collector
 ==============  =================================================  ==========================
 opening         sale ordered before the cut-over date               rep on the receivable
-dispatched      book closed: later of book issue and sale date     book driver
+dispatched      later sale, first closed book: later of its issue    book driver
+                and the sale date
 delivered       completed delivery attempt                         book driver
 collected       the settling payment document is created           rep on the receivable
-returned        later cancellation or return of the sale           rep on the receivable
+returned        later cancellation of the sale, in full; or each     rep on the receivable
+                return of goods, at its own credit
 listed          the application of the payment is recorded         rep on the receivable
 confirmed       payment date of the application                    rep on the receivable
 ==============  =================================================  ==========================
 
-Returned sales get no delivered, collected, listed or confirmed events.
+Every sale adds its amount once, as opening or when dispatched. Cancelled sales
+get no delivered, collected, listed or confirmed events.
 Every join uses the full composite key; nothing is collected to the driver.
 """
 
@@ -55,15 +58,22 @@ def debt_spine(invoices: DataFrame, docs: DataFrame) -> DataFrame:
     return inv.join(d, ["branch_id", "bat_nbr", "ref_nbr"]).withColumn("due_date", due)
 
 
-def returned_sales(invoices: DataFrame) -> DataFrame:
-    """Sale invoices later cancelled (on another day) or returned, with the return date."""
-    pairs = sales_ops.cancellation_pairs(invoices).filter(F.col("kind") == "return").select(
-        "branch_id", F.col("sale_nbr").alias("invoice_nbr"), F.col("return_date"))
-    irs = (invoices.filter((F.col("status") == ISSUED) & (F.col("order_type") == "IR"))
-           .select("branch_id", F.col("orig_order_nbr").alias("invoice_nbr"),
-                   F.to_date("order_date").alias("return_date")))
-    return (pairs.unionByName(irs).groupBy("branch_id", "invoice_nbr")
-                 .agg(F.min("return_date").alias("return_date")))
+def cancelled_sales(invoices: DataFrame) -> DataFrame:
+    """Sale invoices cancelled on a later day, with the first such day."""
+    return (sales_ops.cancellation_pairs(invoices).filter(F.col("kind") == "return")
+            .groupBy("branch_id", F.col("sale_nbr").alias("invoice_nbr"))
+            .agg(F.min("return_date").alias("return_date")))
+
+
+def credits_per_sale(invoices: DataFrame, docs: DataFrame) -> DataFrame:
+    """Returns of goods per sale invoice: day and credited amount of each, a short list."""
+    returns = invoices.filter((F.col("status") == ISSUED) & (F.col("order_type") == "IR")).select(
+        "branch_id", F.col("orig_order_nbr").alias("invoice_nbr"), F.to_date("order_date").alias("credited_on"),
+        F.col("ar_bat_nbr").alias("bat_nbr"), F.col("ar_ref_nbr").alias("ref_nbr"))
+    amounts = docs.select("branch_id", "bat_nbr", "ref_nbr", F.col("orig_doc_amt").alias("credit"))
+    return (returns.join(amounts, ["branch_id", "bat_nbr", "ref_nbr"])
+                   .groupBy("branch_id", "invoice_nbr")
+                   .agg(F.collect_list(F.struct("credited_on", "credit")).alias("credits")))
 
 
 def books_per_request(books: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -116,7 +126,8 @@ def debt_events(invoices: DataFrame, docs: DataFrame, adjustments: DataFrame, bo
     once, with no union of seven re-derived inputs.
     """
     spine = (debt_spine(invoices, docs)
-             .join(returned_sales(invoices), ["branch_id", "invoice_nbr"], "left")
+             .join(cancelled_sales(invoices), ["branch_id", "invoice_nbr"], "left")
+             .join(credits_per_sale(invoices, docs), ["branch_id", "invoice_nbr"], "left")
              .join(books_per_request(books, deliveries), ["branch_id", "request_nbr"], "left")
              .join(applications_per_document(docs, adjustments), ["branch_id", "bat_nbr", "ref_nbr"], "left"))
     amt, rep = F.col("amount"), F.col("rep")
@@ -125,20 +136,24 @@ def debt_events(invoices: DataFrame, docs: DataFrame, adjustments: DataFrame, bo
                            "collector:string,delivery_unit:string>>")
     bks = F.coalesce(F.col("books"), F.array())
     apps = F.coalesce(F.col("apps"), F.array())
+    before = F.col("sale_date") < F.lit(cutover).cast("date")
+    first_book = F.array_min(F.transform(bks, lambda b: F.struct(b["issued"], b["driver"], b["delivery_unit"])))
 
     def when(cond, arr):
         return F.when(cond, arr).otherwise(empty)
 
     events = F.concat(
-        when(F.col("sale_date") < F.lit(cutover).cast("date"), F.array(_ev("opening", F.col("doc_date"), amt, rep))),
-        F.transform(bks, lambda b: _ev("dispatched", F.greatest(b["issued"], F.col("sale_date")), amt,
-                                       b["driver"], b["delivery_unit"])),
+        when(before, F.array(_ev("opening", F.col("doc_date"), amt, rep))),
+        when(~before & (F.size(bks) > 0), F.array(_ev("dispatched", F.greatest(first_book["issued"], F.col("sale_date")),
+                                                      amt, first_book["driver"], first_book["delivery_unit"]))),
         when(kept, F.transform(F.filter(bks, lambda b: b["delivered_at"].isNotNull()),
                                lambda b: _ev("delivered", F.to_date(b["delivered_at"]), amt, b["driver"],
                                              b["delivery_unit"]))),
         when(kept, F.transform(F.filter(apps, lambda a: a["reported_on"].isNotNull()),
                                lambda a: _ev("collected", a["reported_on"], a["applied"], rep))),
         when(~kept, F.array(_ev("returned", F.col("return_date"), amt, rep))),
+        when(kept & F.col("credits").isNotNull(),
+             F.transform("credits", lambda c: _ev("returned", c["credited_on"], c["credit"], rep))),
         when(kept, F.transform(apps, lambda a: _ev("listed", a["listed_on"], a["applied"], rep))),
         when(kept, F.transform(apps, lambda a: _ev("confirmed", a["paid_on"], a["applied"], rep))))
     out = spine.select("*", F.explode(events).alias("_e"))

@@ -23,12 +23,18 @@ l AS (SELECT branch_id, ck, max((update_time, note)) AS lk, arg_max(note, (updat
 p AS (
   SELECT n.branch_id, n.ck, arg_max(n.note, (n.update_time, n.note)) AS previous_note
   FROM n JOIN l ON l.branch_id = n.branch_id AND l.ck = n.ck
-  WHERE (n.update_time, n.note) < l.lk GROUP BY 1, 2)
+  WHERE (n.update_time, n.note) < l.lk GROUP BY 1, 2),
+m AS (
+  SELECT l.slsper_id, l.sup_id, l.asm, l.rsm
+  FROM invoice_lines l LEFT JOIN invoices i ON i.branch_id = l.branch_id AND i.order_nbr = l.order_nbr
+  QUALIFY row_number() OVER (PARTITION BY l.slsper_id ORDER BY i.crtd_datetime DESC NULLS LAST, l.order_nbr DESC,
+                             l.line_ref DESC) = 1)
 SELECT due.branch_id, due.bat_nbr, due.ref_nbr, due.ord_nbr, due.ck AS cust_id, due.doc_date, due.doc_bal AS balance,
        due.deadline, due.slsper_id AS collector, due.driver, v.visit_id AS last_visit_id, v.t AS last_visit_time,
-       v.rep AS last_visit_rep, l.last_note, p.previous_note
+       v.rep AS last_visit_rep, l.last_note, p.previous_note, m.sup_id, m.asm, m.rsm
 FROM due
 LEFT JOIN v ON v.branch_id = due.branch_id AND v.ck = due.ck
 LEFT JOIN l ON l.branch_id = due.branch_id AND l.ck = due.ck
 LEFT JOIN p ON p.branch_id = due.branch_id AND p.ck = due.ck
+LEFT JOIN m ON m.slsper_id = due.slsper_id
 WHERE due.deadline <= (SELECT max(doc_date) FROM ar_documents)

@@ -102,18 +102,6 @@ def debt_tracking_by_owner(t, start=None, end=None, cutover=None) -> DataFrame:
                       "sup_id", "asm", "rsm", "event", "event_date", "amount"))
 
 
-# Overdue classes: a document is in a class when its overdue days fall in the
-# absolute band [abs_from, abs_to] and in the band scaled by its term length,
-# [round(term_from * term) + add_days, round(term_to * term)].
-AGING_BANDS = [
-    # (class, abs_from, abs_to, term_from, term_to, add_days)
-    ("not_due", 0, 0, 0.0, 0.0, 0),
-    ("within_term", 1, 30, 0.0, 1.0, 1),
-    ("over_term", 1, 60, 1.0, 2.0, 1),
-    ("long_overdue", 31, 100000, 2.0, 10000.0, 1),
-]
-
-
 def _clock(df: DataFrame, as_of, fallback: Column) -> tuple[DataFrame, Column]:
     """A business date column: the given one, or a one-row aggregate broadcast to every row."""
     if as_of is not None:
@@ -122,36 +110,29 @@ def _clock(df: DataFrame, as_of, fallback: Column) -> tuple[DataFrame, Column]:
 
 
 @job
-def debt_aging(t, as_of=None, bands=None) -> DataFrame:
+def debt_aging(t, as_of=None) -> DataFrame:
     """Part-paid invoice receivables classed by days overdue, absolute and scaled by term length.
 
-    ``as_of`` defaults to the latest document date. Documents without a
-    matching class keep a NULL class.
+    ``overdue_band`` has steps of 30 days. ``aging_class`` compares the days
+    overdue with the credit term (a missing or zero term counts as one day):
+    up to one term, up to two, or more. ``as_of`` defaults to the latest
+    document date. Every document has both classes.
     """
-    spark = t.spark
-    band_rows = spark.createDataFrame(bands or AGING_BANDS,
-                                      "aging_class string, abs_from int, abs_to int, term_from double, "
-                                      "term_to double, add_days int")
     docs = t.ar_documents.filter(F.col("doc_type").isin("IN", "CS") & (F.col("doc_bal") != F.col("orig_doc_amt"))
                                  & (F.col("doc_bal") != 0))
     docs, clock = _clock(docs, as_of, t.ar_documents.agg(F.max("doc_date").alias("_as_of")))
-    due = F.when(F.upper(F.trim("terms")) == "O1", F.date_add("doc_date", 30)).otherwise(F.col("due_date"))
+    due = F.when(F.upper(F.trim("terms")) == "O1", F.date_add("doc_date", 30)).otherwise(F.coalesce("due_date", "doc_date"))
     rows = docs.select("branch_id", "bat_nbr", "ref_nbr", "cust_id", "doc_date", due.alias("due_date"),
                        credit_days("terms").alias("term_days"), "orig_doc_amt",
                        (F.col("orig_doc_amt") - F.col("doc_bal")).alias("paid"), F.col("doc_bal").alias("balance"),
                        F.greatest(F.datediff(clock, due), F.lit(0)).alias("overdue_days"))
-    term = F.coalesce(F.col("term_days"), F.lit(0))
-    b = F.broadcast(band_rows)
-    cond = ((F.col("overdue_days") >= b["abs_from"]) & (F.col("overdue_days") <= b["abs_to"])
-            & (F.col("overdue_days") >= F.round(b["term_from"] * term, 0) + b["add_days"])
-            & (F.col("overdue_days") <= F.round(b["term_to"] * term, 0)))
-    classed = rows.join(b, cond, "left")
-    # The first matching class by band order wins.
-    order = F.array_position(F.array(*[F.lit(x[0]) for x in (bands or AGING_BANDS)]), F.col("aging_class"))
-    pick = top_row_agg([-F.coalesce(order, F.lit(1 << 30))], ["aging_class"])
-    keys = ["branch_id", "bat_nbr", "ref_nbr", "cust_id", "doc_date", "due_date", "term_days", "orig_doc_amt",
-            "paid", "balance", "overdue_days"]
-    return classed.groupBy(*keys).agg(pick.alias("_c")).select(*keys, "_c.aging_class")
+    days = F.col("overdue_days")
+    term = F.greatest(F.coalesce(F.col("term_days"), F.lit(0)), F.lit(1))
+    band = (F.when(days == 0, "not_due").when(days <= 30, "1-30").when(days <= 60, "31-60")
+             .when(days <= 90, "61-90").otherwise("over_90"))
+    scaled = (F.when(days == 0, "not_due").when(days <= term, "within_term").when(days <= 2 * term, "over_term")
+               .otherwise("long_overdue"))
+    return rows.withColumn("overdue_band", band).withColumn("aging_class", scaled)
 
 
 @job
@@ -193,7 +174,8 @@ def collection_worklist(t, as_of=None, min_balance: int = 1000) -> DataFrame:
 
     The deadline is the day after the request's last completed delivery, or
     two days after the document when undelivered. ``as_of`` defaults to the
-    latest document date.
+    latest document date. The collector's supervisor, area and region
+    manager are the contacts to escalate to.
     """
     docs = t.ar_documents.filter((F.col("doc_type") == "IN") & (F.col("doc_bal") > min_balance)
                                  & norm_key("terms").isin(*DELIVERY_TEAM_TERMS))
@@ -204,14 +186,16 @@ def collection_worklist(t, as_of=None, min_balance: int = 1000) -> DataFrame:
     rows, clock = _clock(rows, as_of, t.ar_documents.agg(F.max("doc_date").alias("_as_of")))
     deadline = F.when(F.col("_done").isNotNull(), F.date_add(F.to_date("_done"), 1)).otherwise(F.date_add("doc_date", 2))
     due = rows.withColumn("deadline", deadline).filter(F.col("deadline") <= clock)
+    managers = sales_hierarchy.build(t).select(F.col("slsper_id").alias("_rep"), "sup_id", "asm", "rsm")
     visits = (t.checkins.filter(F.col("check_type").isin("IO", "OO"))
               .groupBy("branch_id", norm_key("cust_id").alias("cust_id"))
               .agg(top_row_agg([F.col("update_time")], ["visit_id", "slsper_id"]).alias("_v")))
     out = (due.withColumn("cust_id", norm_key("cust_id"))
               .join(visits, ["branch_id", "cust_id"], "left")
-              .join(_last_two_notes(t.checkins), ["branch_id", "cust_id"], "left"))
+              .join(_last_two_notes(t.checkins), ["branch_id", "cust_id"], "left")
+              .join(managers, F.col("slsper_id") == F.col("_rep"), "left"))
     return out.select("branch_id", "bat_nbr", "ref_nbr", "ord_nbr", "cust_id", "doc_date",
                       F.col("doc_bal").alias("balance"), "deadline", F.col("slsper_id").alias("collector"),
                       F.col("_drv.slsper_id").alias("driver"), F.col("_v.visit_id").alias("last_visit_id"),
                       F.col("_v._o0").alias("last_visit_time"), F.col("_v.slsper_id").alias("last_visit_rep"),
-                      "last_note", "previous_note")
+                      "last_note", "previous_note", "sup_id", "asm", "rsm")

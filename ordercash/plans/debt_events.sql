@@ -1,5 +1,7 @@
 -- Seven dated debt events per issued sale invoice; sales before the first day of the second month of
--- sales open the ledger. Returned sales get no delivered, collected, listed or confirmed events.
+-- sales open the ledger. Later sales do so when dispatched in
+-- their first book. Cancelled sales get no delivered, collected, listed or confirmed events; a return of some
+-- goods takes its own credit off and leaves the rest.
 WITH inv AS (SELECT * FROM invoices WHERE status = 'C'),
 same_day AS (
   SELECT s.branch_id, s.order_nbr FROM inv s JOIN inv c
@@ -20,9 +22,11 @@ returned AS (
     SELECT s.branch_id, s.order_nbr AS invoice_nbr, CAST(c.order_date AS DATE) AS return_date
     FROM inv s JOIN inv c ON s.branch_id = c.branch_id AND s.invc_nbr = c.invc_nbr AND s.invc_note = c.invc_note
     WHERE s.order_type IN ('IN', 'IO', 'EP', 'NP') AND c.order_type IN ('CO', 'HK')
-      AND CAST(s.order_date AS DATE) <> CAST(c.order_date AS DATE)
-    UNION ALL
-    SELECT branch_id, orig_order_nbr, CAST(order_date AS DATE) FROM inv WHERE order_type = 'IR') GROUP BY 1, 2),
+      AND CAST(s.order_date AS DATE) <> CAST(c.order_date AS DATE)) GROUP BY 1, 2),
+credits AS (
+  SELECT i.branch_id, i.orig_order_nbr AS invoice_nbr, CAST(i.order_date AS DATE) AS credited_on, d.orig_doc_amt AS credit
+  FROM inv i JOIN ar_documents d ON d.branch_id = i.branch_id AND d.bat_nbr = i.ar_bat_nbr AND d.ref_nbr = i.ar_ref_nbr
+  WHERE i.order_type = 'IR'),
 sp AS (SELECT s.*, r.return_date FROM spine s LEFT JOIN returned r USING (branch_id, invoice_nbr)),
 bk AS (
   SELECT d.branch_id, d.order_nbr AS request_nbr, b.slsper_id AS driver, b.delivery_unit,
@@ -41,13 +45,19 @@ ev AS (
          amount AS amt FROM sp WHERE sale_date < (SELECT c FROM cut)
   UNION ALL
   SELECT sp.*, bk.driver, bk.delivery_unit, 'dispatched', greatest(bk.issued, sp.sale_date), sp.amount
-  FROM sp JOIN bk USING (branch_id, request_nbr)
+  FROM sp JOIN (SELECT * FROM bk QUALIFY row_number() OVER (
+                  PARTITION BY branch_id, request_nbr
+                  ORDER BY issued, driver, delivery_unit NULLS FIRST) = 1) bk USING (branch_id, request_nbr)
+  WHERE sp.sale_date >= (SELECT c FROM cut)
   UNION ALL
   SELECT sp.*, bk.driver, bk.delivery_unit, 'delivered', CAST(bk.delivered_at AS DATE), sp.amount
   FROM sp JOIN bk USING (branch_id, request_nbr) WHERE sp.return_date IS NULL AND bk.delivered_at IS NOT NULL
   UNION ALL
   SELECT sp.*, sp.rep, NULL, 'returned', sp.return_date, sp.amount FROM sp WHERE sp.return_date IS NOT NULL
   UNION ALL
+  SELECT sp.*, sp.rep, NULL, 'returned', credits.credited_on, credits.credit
+  FROM sp JOIN credits USING (branch_id, invoice_nbr) WHERE sp.return_date IS NULL
+  UNION ALL
   SELECT sp.*, sp.rep, NULL, 'collected', adj.reported_on, adj.applied
   FROM sp JOIN adj USING (branch_id, bat_nbr, ref_nbr) WHERE sp.return_date IS NULL AND adj.reported_on IS NOT NULL
   UNION ALL

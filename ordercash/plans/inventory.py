@@ -31,7 +31,7 @@ def stock_movements(t, start=None, end=None) -> DataFrame:
     document status is kept, with the status shown.
     """
     check_window(start, end)
-    tracked = F.broadcast(t.products.filter(F.col("lot_ser_track")).select("invt_id", "stk_unit"))
+    tracked = t.products.filter(F.col("lot_ser_track")).select("invt_id", "stk_unit")
     heads = (t.invoices.filter(in_days("order_date", start, end)
                                & F.col("order_type").isin(*SALE_TYPES, *CANCEL_TYPES, *RETURN_TYPES))
              .select(*sales_ops.INVOICE_KEY, "order_type", "status", F.to_date("order_date").alias("doc_date")))
@@ -64,7 +64,7 @@ def invoice_register(t, start=None, end=None) -> DataFrame:
     rows = sales_ops.lot_expansion(lines.join(heads, sales_ops.INVOICE_KEY), t.lots)
     gross = F.when(F.col("free_item"), F.lit(0)).otherwise(F.col("lot_qty") * F.col("sls_price")).cast("decimal(18,2)")
     net = net_of_vat(gross, F.col("tax_rate"))
-    items = F.broadcast(t.products.select("invt_id", "descr", "stk_unit"))
+    items = t.products.select("invt_id", "descr", "stk_unit")
     return (rows.join(reqs, ["branch_id", "request_nbr"], "left").join(items, "invt_id", "left")
                 .select("branch_id", "order_nbr", "invc_nbr", "invc_note", "invoice_date", "order_type",
                         "invoice_status", "request_nbr", "order_status", "cust_id", "line_ref", "invt_id", "descr",

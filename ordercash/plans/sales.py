@@ -63,7 +63,7 @@ def sell_out_lines(invoices: DataFrame, lines: DataFrame, lots: DataFrame,
                              "sls_price", "before_vat_price")
     by_lot = ops.lot_expansion(line_cols.join(heads, ops.INVOICE_KEY), lots)
     # The item master is a bounded dimension (one row per item), safe to broadcast.
-    items = F.broadcast(products.select("invt_id", "class_id"))
+    items = products.select("invt_id", "class_id")
     sign = sale_sign("order_type")
     qty = (sign * F.col("lot_qty")).cast("decimal(18,4)")
     gift = F.col("free_item")
@@ -238,7 +238,7 @@ def top_products_by_branch(t, n: int = 10) -> DataFrame:
 @job
 def monthly_sales_cube(t) -> DataFrame:
     """Net signed sales by month, branch and product class with roll-up subtotals."""
-    items = F.broadcast(t.products.select("invt_id", "class_id"))
+    items = t.products.select("invt_id", "class_id")
     rows = (_signed_lines(t).join(items, "invt_id", "left")
             .withColumn("month", month_start("order_date")))
     cube = (rows.rollup("month", "branch_id", "class_id")
@@ -290,7 +290,7 @@ def lot_expiry_exposure(t, short_days: int = 180) -> DataFrame:
 @job
 def lot_quantity_validation(t) -> DataFrame:
     """Lines of lot-tracked items whose lots are missing or do not add up."""
-    tracked = F.broadcast(t.products.filter(F.col("lot_ser_track")).select("invt_id"))
+    tracked = t.products.filter(F.col("lot_ser_track")).select("invt_id")
     lines = t.invoice_lines.select(*ops.LINE_KEY, "invt_id", "line_qty").join(tracked, "invt_id", "left_semi")
     lots = (t.lots.groupBy("branch_id", "order_nbr", F.col("om_line_ref").alias("line_ref"))
                   .agg(F.sum("qty").alias("lot_qty"), F.count(F.lit(1)).alias("lot_count")))
@@ -305,13 +305,16 @@ def lot_quantity_validation(t) -> DataFrame:
 
 
 @job
-def approx_distinct_buyers(t, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buying customers per item and month (HyperLogLog++)."""
+def approx_distinct_buyers(t, precision: int = 14) -> DataFrame:
+    """Approximate distinct buying customers per item and month.
+
+    HyperLogLog sketches with 2 ** ``precision`` slots, exact for small counts.
+    """
     heads = (t.invoices.filter((F.col("status") == ISSUED) & F.col("order_type").isin(*SALE_TYPES))
              .select(*ops.INVOICE_KEY, "order_date", norm_key("cust_id").alias("cust")))
     rows = t.invoice_lines.select(*ops.INVOICE_KEY, "invt_id").join(heads, ops.INVOICE_KEY)
     return (rows.groupBy("invt_id", month_start("order_date").alias("month"))
-                .agg(F.approx_count_distinct("cust", rsd).alias("buyers")))
+                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cust", precision)).alias("buyers")))
 
 
 @job

@@ -13,7 +13,7 @@ def test_approx_distinct_buyers_close_to_exact(spark, sf001, duck001):
         WHERE h.status = 'C' AND h.order_type IN ('IN', 'IO', 'EP', 'NP') GROUP BY 1, 2""").fetchall()}
     assert got.keys() == exact.keys() and exact
     for k, n in exact.items():
-        assert abs(got[k] - n) <= max(1, 0.05 * n), (k, got[k], n)
+        assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
 
 
 def test_staff_role_first_match(spark):

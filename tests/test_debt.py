@@ -58,6 +58,23 @@ def test_events_and_returns(spark):
         ("I2", "dispatched", 2, 50.0, "DRV"), ("I2", "returned", 3, 50.0, "REP")]
 
 
+def test_partial_return_leaves_the_rest_and_opening_replaces_dispatch(spark):
+    t = ledger(spark)
+    back = frame(spark, "invoices", [
+        dict(branch_id="B1", order_nbr="X1", orig_order_nbr="I1", cust_id="K1", order_type="IR", status="C",
+             order_date=D(2021, 9, 4), ar_bat_nbr="A", ar_ref_nbr="8", crtd_datetime=D(2021, 9, 4, 9))])
+    credit = frame(spark, "ar_documents", [
+        dict(branch_id="B1", bat_nbr="A", ref_nbr="8", cust_id="K1", slsper_id="REP", doc_type="CM",
+             doc_date=dt.date(2021, 9, 4), orig_doc_amt=Decimal(30), doc_bal=Decimal(0), rlsed=True)])
+    tables = FrameTables(spark, {n: getattr(t, n) for n in ("adjustments", "books", "deliveries", "customers", "invoice_lines")}
+                         | {"invoices": t.invoices.unionByName(back), "ar_documents": t.ar_documents.unionByName(credit)})
+    for cutover, added in (("2021-01-01", "dispatched"), ("2022-01-01", "opening")):
+        got = sorted((r.event, float(r.amount)) for r in debt.debt_events.build(tables, cutover=cutover).collect()
+                     if r.invoice_nbr == "I1")
+        assert got == sorted([("collected", 100.0), ("confirmed", 100.0), ("delivered", 100.0), (added, 100.0),
+                              ("listed", 100.0), ("returned", 30.0)])
+
+
 def test_tracking_closing_and_exclusion(spark):
     t = ledger(spark)
     rows = debt.debt_tracking_report.build(t, cutover="2021-01-01").collect()
