@@ -49,7 +49,7 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, shard_
     rows that are also queries. A query's own row is no candidate; equal
     scores go to the smaller vec_id; a query with fewer candidates gets them
     all. Rows with a null vec_id or vector take no part, and vectors are
-    compared with those of their own length only.
+    compared with those of their own length only. Scores must fit into a long.
 
     Rows are dealt into shards of about ``shard_rows`` and queries into
     blocks of about ``block_rows``; each pair is one matrix product that
@@ -75,7 +75,7 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, shard_
     def tile(rows: pd.DataFrame) -> pd.DataFrame:
         asked, among = rows[rows["asks"]], rows[~rows["asks"]]
         if not len(asked) or not len(among):
-            return pd.DataFrame({"query_id": [], "shard": [], "hits": []})
+            return pd.DataFrame({"query_id": [], "shard": [], "hits": []}, dtype=object)
         ids = asked["vec_id"].to_numpy()
         hits = best_in_tile(np.stack(asked["vector"]), ids, np.stack(among["vector"]), among["vec_id"].to_numpy(), k)
         return pd.DataFrame({"query_id": ids, "shard": rows["shard"].iloc[0],
