@@ -99,9 +99,6 @@ def hourly_partials(rows: DataFrame) -> DataFrame:
                 .withColumn("day", F.to_date("hour")))
 
 
-HOURLY_KEY = ["branch_id", "check_type", "hour", "slsper_id"]
-
-
 def merge_hourly(partials: DataFrame) -> DataFrame:
     """Merge partials into one row per branch, check type and hour."""
     return (partials.groupBy("branch_id", "check_type", "hour")
