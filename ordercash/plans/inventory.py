@@ -1,12 +1,13 @@
-"""Stock and e-invoice reports over lot-level movements."""
+"""Stock, recall and e-invoice reports over lot-level movements."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ordercash.functions.codes import CANCEL_TYPES, RETURN_TYPES, SALE_TYPES
+from ordercash.functions.codes import CANCEL_TYPES, ISSUED, RETURN_TYPES, REVERSING_TYPES, SALE_TYPES
 from ordercash.functions.dates import check_window, in_days
 from ordercash.functions.money import net_of_vat
+from ordercash.functions.text import norm_key
 from ordercash.operators import sales as sales_ops
 from ordercash.plans import job
 
@@ -71,3 +72,32 @@ def invoice_register(t, start=None, end=None) -> DataFrame:
                         "stk_unit", "lot_ser_nbr", "exp_date", F.col("lot_qty").cast("decimal(18,4)").alias("qty"),
                         F.coalesce("tax_rate", F.lit(0)).cast("decimal(9,4)").alias("vat_rate"),
                         gross.alias("gross"), net.alias("net"), (gross - net).cast("decimal(18,2)").alias("vat")))
+
+
+@job
+def lot_recall_trace(t, lots=None) -> DataFrame:
+    """Who received each lot of an item, how much of it is still out, and how to reach them.
+
+    ``lots`` is a list of lot numbers, all when None. Invoices replaced by
+    an issued one do not count.
+    """
+    shipped_lots = t.lots if lots is None else t.lots.filter(F.col("lot_ser_nbr").isin(*lots))
+    issued = t.invoices.filter((F.col("status") == ISSUED) & F.col("order_type").isin(*SALE_TYPES, *REVERSING_TYPES))
+    replaced = (t.invoices.filter((F.col("status") == ISSUED) & (F.col("sales_order_type") == "RP"))
+                 .select("branch_id", F.col("orig_order_nbr").alias("order_nbr")).distinct())
+    heads = issued.join(replaced, sales_ops.INVOICE_KEY, "left_anti").select(
+        *sales_ops.INVOICE_KEY, norm_key("cust_id").alias("cust_id"), F.col("order_type").isin(*SALE_TYPES).alias("out"),
+        F.to_date("order_date").alias("day"))
+    rows = (shipped_lots.select(*sales_ops.INVOICE_KEY, F.col("om_line_ref").alias("line_ref"), "lot_ser_nbr", "qty")
+                        .join(t.invoice_lines.select(*sales_ops.LINE_KEY, "invt_id"), sales_ops.LINE_KEY)
+                        .join(heads, sales_ops.INVOICE_KEY))
+    qty = "decimal(18,4)"
+    traced = rows.groupBy("invt_id", "lot_ser_nbr", "cust_id").agg(
+        F.sum(F.when(F.col("out"), F.col("qty")).otherwise(0)).cast(qty).alias("shipped"),
+        F.sum(F.when(F.col("out"), 0).otherwise(F.col("qty"))).cast(qty).alias("returned"),
+        F.min(F.when(F.col("out"), F.col("day"))).alias("first_shipped"),
+        F.max(F.when(F.col("out"), F.col("day"))).alias("last_shipped"))
+    contacts = sales_ops.current_customers(t.customers).select(norm_key("cust_id").alias("cust_id"), "cust_name", "phone")
+    return traced.join(contacts, "cust_id", "left").select(
+        "invt_id", "lot_ser_nbr", "cust_id", "cust_name", "phone", "shipped", "returned",
+        (F.col("shipped") - F.col("returned")).cast(qty).alias("outstanding"), "first_shipped", "last_shipped")

@@ -16,7 +16,7 @@ several tasks and files, small ones share a task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -73,7 +73,8 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 
 
 def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], order_col: str,
-           ordinal: str | None = None, partition_by: Column | None = None, buckets: int = 64) -> None:
+           ordinal: str | None = None, partition_by: Column | None = None, buckets: int = 64,
+           derive: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Merge ``batch`` into the Parquet table at ``target`` by ``keys``.
 
     For each key the row with the greatest ``order_col`` wins; on equal
@@ -88,7 +89,9 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
     change for a key), or else by a hash of the key into ``buckets``. A batch
     rewrites only the partitions that its keys were in or fall into, found
     from the key columns alone, so when changes concentrate on recent
-    documents little of the table is rewritten.
+    documents little of the table is rewritten. ``derive`` adds columns that
+    depend on other rows of the same partition; they are computed anew for
+    the partitions that are rewritten.
     """
     keys = list(keys)
     cols = [c for c in batch.columns if c != ordinal]
@@ -114,7 +117,8 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
                   .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload]))
     checkpoint_dir(spark)
     merged, touched = merged.checkpoint(), touched.checkpoint()
-    _overwrite(merged.select(*cols, "part"), touched, target, "part", records_per_file=5_000_000)
+    rows = merged.select(*cols, "part")
+    _overwrite(derive(rows) if derive else rows, touched, target, "part", records_per_file=5_000_000)
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
