@@ -2,46 +2,44 @@
 
 A discount record names its programme (``disc_id``), level (L line, G group,
 D document), family (PR promotion, SP sales policy, AC accumulation), the
-lines it applies to as a comma list (``line_refs``), and for gift
+lines it applies to (``line_refs``, an array), its percent and for gift
 programmes the item given (``free_item_id``; blank for cash discounts).
 
 Discount columns:  branch_id, order_nbr, disc_id, disc_level, family,
-line_refs, free_item_id, disc_descr.
+line_refs, free_item_id, programme_pct, disc_descr.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-
-from ordercash.operators.relational import split_to_rows
+from pyspark.sql import Column, DataFrame, functions as F
 
 FAMILIES = ("SP", "PR", "AC")
 LINE_KEY = ["branch_id", "order_nbr", "line_ref"]
 
 
 def listed_lines(discounts: DataFrame) -> DataFrame:
-    """One row per discount and line it lists (distinct, non-blank items of the comma list)."""
-    return split_to_rows(discounts, "line_refs", "line_ref").drop("line_refs")
+    """One row per discount and line it lists."""
+    return discounts.withColumn("line_ref", F.explode("line_refs")).drop("line_refs").distinct()
 
 
-def is_cash(discounts: DataFrame):
+def is_cash() -> Column:
     return F.coalesce(F.trim(F.col("free_item_id")), F.lit("")) == ""
 
 
 def discount_attribution(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     """Each cash discount attached to the invoice lines it lists, with amount and percent by level.
 
-    L takes the line discount, G the group discount, D the document
-    discount (whose percent is not known and stays NULL).
+    L takes the line discount and G the group discount. A line's document
+    discount can come from several programmes, so D takes the programme's
+    percent of the line's value.
     """
-    d = listed_lines(discounts.filter(is_cash(discounts)))
+    d = listed_lines(discounts.filter(is_cash()))
     j = lines.join(d, LINE_KEY)
     level = F.col("disc_level")
     amount = (F.when(level == "L", F.col("disc_amt")).when(level == "G", F.col("group_disc_amt1"))
-               .when(level == "D", F.col("doc_disc_amt")))
-    pct = F.when(level == "L", F.col("disc_pct")).when(level == "G", F.col("group_disc_pct1"))
+               .when(level == "D", F.round(F.col("line_qty") * F.col("sls_price") * F.col("programme_pct") / 100, 0)))
     return j.select(*LINE_KEY, "invt_id", "disc_id", "disc_level", "family", "disc_descr",
-                    amount.cast("decimal(18,2)").alias("amount"), pct.cast("decimal(18,4)").alias("pct"))
+                    amount.cast("decimal(18,2)").alias("amount"), F.col("programme_pct").cast("decimal(18,4)").alias("pct"))
 
 
 def promotion_columns(attributed: DataFrame) -> DataFrame:
@@ -82,10 +80,10 @@ def free_item_attribution(gift_lines: DataFrame, invoice_discounts: DataFrame,
     same item; lines left unmatched (an invoice split off its request) match
     the request's gift programmes for that item. ``source`` tells which.
     """
-    inv = (invoice_discounts.filter(~is_cash(invoice_discounts))
+    inv = (invoice_discounts.filter(~is_cash())
            .select("branch_id", "order_nbr", F.col("free_item_id").alias("invt_id"), "disc_id", "family",
                    "disc_descr").distinct())
-    req = (request_discounts.filter(~is_cash(request_discounts))
+    req = (request_discounts.filter(~is_cash())
            .select("branch_id", F.col("order_nbr").alias("request_nbr"), F.col("free_item_id").alias("invt_id"),
                    "disc_id", "family", "disc_descr").distinct())
     direct = gift_lines.join(inv, ["branch_id", "order_nbr", "invt_id"]).withColumn("source", F.lit("invoice"))

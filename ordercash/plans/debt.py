@@ -139,15 +139,27 @@ def debt_aging(t, as_of=None) -> DataFrame:
 def payment_application(t) -> DataFrame:
     """Applied amount per payment, with its listed and confirmed dates.
 
-    Reversed and repeated applications are ignored. Listed is the day the
-    first application was recorded; confirmed is the payment date.
+    The amount comes from the account lines of each application, without
+    other income (account 711) and void batches, or from its header when it
+    has none. Reversed and repeated applications are ignored, and so are
+    those that went to other income alone. Listed is the day the first
+    application was recorded; confirmed is the last payment date of a
+    confirmed batch.
     """
-    adj = ar.counted_adjustments(t.adjustments)
-    return (adj.groupBy("branch_id", F.col("adjg_bat_nbr").alias("bat_nbr"), F.col("adjg_ref_nbr").alias("ref_nbr"))
-               .agg(F.sum("adj_amt").cast("decimal(18,2)").alias("applied"),
-                    F.count(F.lit(1)).alias("documents"),
-                    F.min(F.to_date("crtd_datetime")).alias("listed_date"),
-                    F.max("adjg_doc_date").alias("confirmed_date")))
+    key = ["branch_id", "bat_nbr", "adjd_bat_nbr", "adjd_ref_nbr", "adjg_bat_nbr", "adjg_ref_nbr"]
+    counts = (F.col("batch_status") != "V") & ~F.col("account_id").eqNullSafe("711")
+    lines = t.payment_details.groupBy(*key).agg(
+        F.count_if(counts).alias("_counted"), F.sum(F.when(counts, F.col("amt"))).alias("_amt"),
+        F.min(F.when(counts, F.col("crtd_datetime"))).alias("_listed"),
+        F.max(counts & (F.col("batch_status") == "C")).alias("_confirmed"))
+    headers = ar.counted_adjustments(t.adjustments).groupBy(*key).agg(
+        F.sum("adj_amt").alias("adj_amt"), F.min("crtd_datetime").alias("crtd_datetime"), F.max("adjg_doc_date").alias("paid_on"))
+    applied = headers.join(lines, key, "left").filter("_counted is null or _counted > 0")
+    return (applied.groupBy("branch_id", F.col("adjg_bat_nbr").alias("bat_nbr"), F.col("adjg_ref_nbr").alias("ref_nbr"))
+                   .agg(F.sum(F.coalesce("_amt", "adj_amt")).cast("decimal(18,2)").alias("applied"),
+                        F.count(F.lit(1)).alias("documents"),
+                        F.min(F.to_date(F.coalesce("_listed", "crtd_datetime"))).alias("listed_date"),
+                        F.max(F.when(F.coalesce("_confirmed", F.lit(True)), F.col("paid_on"))).alias("confirmed_date")))
 
 
 def _last_two_notes(checkins: DataFrame) -> DataFrame:

@@ -79,6 +79,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("branch_id", S), ("slsper_id", S), ("cust_id", S), ("visit_id", S),
         ("check_type", S), ("update_time", TS), ("sync_time", TS), ("lat", F64),
         ("lng", F64), ("note", S)),
+    "invoice_discounts": _schema(
+        ("branch_id", S), ("order_nbr", S), ("disc_ref", S), ("programme_id", S), ("family", S),
+        ("disc_level", S), ("line_refs", T.ArrayType(S)), ("free_item_id", S), ("disc_pct", Q), ("disc_amt", M)),
+    "payment_details": _schema(
+        ("branch_id", S), ("bat_nbr", S), ("adjd_bat_nbr", S), ("adjd_ref_nbr", S), ("adjg_bat_nbr", S),
+        ("adjg_ref_nbr", S), ("line_ref", S), ("batch_status", S), ("account_id", S), ("amt", M), ("crtd_datetime", TS)),
 }
 
 # Natural keys of each table: rows sharing a key describe the same record.

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["products", "customers", "requests", "request_lines", "invoices", "invoice_lines",
-          "lots", "ar_documents", "adjustments", "books", "deliveries", "checkins"]
+          "lots", "ar_documents", "adjustments", "books", "deliveries", "checkins",
+          "invoice_discounts", "payment_details"]
 
 
 def data_dir(scale: str) -> str:
