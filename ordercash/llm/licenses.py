@@ -42,21 +42,16 @@ def word_pairs(text: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def telling_words(texts: Sequence[Sequence[str]], min_dice: float) -> list[str]:
-    """Long words of which a text similar to any of the given sets of word pairs must have at least one.
+def telling_pairs(texts: Sequence[Sequence[str]], min_dice: float) -> list[str]:
+    """Word pairs of which a text similar to any of the given sets of pairs must have at least one.
 
-    A similar text shares a least number of pairs. The words are chosen so
-    that a text without all of them lacks more pairs than it may.
+    A similar text shares a least number of pairs, so it cannot lack all of
+    one more than the rest. The longest pairs are taken, as the rarest.
     """
     chosen: set[str] = set()
     for pairs in texts:
         may_lack = len(pairs) - math.ceil(len(pairs) * min_dice / (2 - min_dice) - 1e-9)
-        own: set[str] = set()
-        for word in sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (-len(w), w)):
-            if sum(not own.isdisjoint(p.split(" ")) for p in pairs) > may_lack:
-                break
-            own.add(word)
-        chosen |= own
+        chosen.update(sorted(pairs, key=lambda p: (-len(p), p))[:may_lack + 1])
     return sorted(chosen)
 
 
@@ -70,7 +65,7 @@ def find_licenses(docs: DataFrame, texts: Sequence[tuple[str, str]] = LICENSE_TE
     (own + theirs); the best at or above ``min_dice`` is returned, the first
     in the alphabet among equals. Two sets can only be that similar if
     neither is much larger, so texts of other sizes are left out beforehand,
-    and so are texts without any of the words that every similar text has.
+    and so are texts without any of the pairs that every similar text has.
 
     Null and empty texts and single words match nothing; repeated rows are
     reported each. Everything happens next to the scan, without a shuffle.
@@ -86,7 +81,8 @@ def find_licenses(docs: DataFrame, texts: Sequence[tuple[str, str]] = LICENSE_TE
     least = min(len(pairs) for _, pairs in own) * min_dice / (2 - min_dice)
     most = max(len(pairs) for _, pairs in own) * (2 - min_dice) / min_dice
     text = F.col("text").cast("string")
-    telling = F.lit("|".join(telling_words([pairs for _, pairs in own], min_dice)))
+    pairs = telling_pairs([pairs for _, pairs in own], min_dice)
+    telling = F.lit("(?<![a-z])(?:" + "|".join(p.replace(" ", r"[^\p{L}\p{N}]+") for p in pairs) + ")")
     lines = docs.filter(F.rlike(F.lower(text), telling)).select(F.col("doc_id").cast("long"), F.posexplode(F.concat(
         F.array(F.when(F.instr(text, "\n") > 0, text)), F.split(text, "\n"))).alias("line", "part"))
     sized = (lines.filter(F.rlike(F.lower("part"), telling)).select("doc_id", "line", word_pairs(F.col("part")).alias("pairs"))

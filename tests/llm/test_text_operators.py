@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from ordercash.llm import decontamination, quality, toxicity
-from ordercash.llm.licenses import LICENSE_TEXTS, find_licenses, telling_words
+from ordercash.llm.licenses import LICENSE_TEXTS, find_licenses, telling_pairs
 from ordercash.llm.main_text import extract_main_text, main_text
 from ordercash.llm.simhash import fingerprint, fuzzy_keys, near_duplicates
 
@@ -159,11 +159,11 @@ def test_later_categories_see_earlier_ones():
     assert ((chain.predict(texts)[:, 1] >= 0.5) == first).all()
 
 
-def test_texts_without_telling_words_cannot_be_similar():
+def test_texts_without_telling_pairs_cannot_be_similar():
     rng = random.Random(6)
     given = [[f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
              for words in (rng.sample([f"w{i}" for i in range(40)], n) for n in (2, 3, 5, 9, 30))]
-    words = telling_words(given, 0.8)
+    telling = set(telling_pairs(given, 0.8))
     for pairs in given:
-        left = [p for p in pairs if not set(p.split(" ")) & set(words)]
+        left = [p for p in pairs if p not in telling]
         assert 2 * len(left) / (len(left) + len(pairs)) < 0.8
