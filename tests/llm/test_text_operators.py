@@ -87,6 +87,16 @@ def test_licenses(spark):
     assert find_licenses(docs.limit(0)).count() == 0 and find_licenses(docs, ()).count() == 0
 
 
+def test_licenses_inside_other_text(spark):
+    # The names and the prose around the notices are made up for the test.
+    prose = "\n".join(f"int value_{i} = compute(value_{i - 1}); // step {i} of the sum" for i in range(60))
+    rows = [(1, "Copyright (c) 2020 Jane Doe. Released under the MIT License."), (2, prose + "\nLicensed under CC BY 4.0. Thanks!"),
+            (3, "We wrote this in May. It is, as agreed, licensed under\nthe Apache License, version 2.0, and free."), (4, prose),
+            (5, "Released under the MIT License. Licensed under CC BY 4.0.")]
+    got = sorted((r.doc_id, r.line, r.license_id) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(1, 1, "MIT"), (2, 61, "CC-BY-4.0"), (3, 1, "Apache-2.0"), (5, 1, "CC-BY-4.0"), (5, 1, "MIT")]
+
+
 def test_leaks_with_edits_anywhere_in_the_text(spark):
     rng = random.Random(3)
 
