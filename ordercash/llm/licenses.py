@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Standard notices and short licence texts, by SPDX identifier.
-LICENSE_TEXTS = (
+# Standard notices, by SPDX identifier.
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -26,6 +27,12 @@ LICENSE_TEXTS = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    *((f"{short}-{version}", f"This {thing} is free software; you can redistribute it and/or modify it under the terms of the "
+                             f"GNU {name}General Public License as published by the Free Software Foundation; either version "
+                             f"{version.removesuffix('.0')} of the License, or (at your option) any later version.")
+      for short, name, thing, versions in (("GPL", "", "program", ("2.0", "3.0")), ("AGPL", "Affero ", "program", ("3.0",)),
+                                           ("LGPL", "Lesser ", "library", ("2.1", "3.0")))
+      for version in versions),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -33,6 +40,9 @@ LICENSE_TEXTS = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 )
+# The notices and the whole licence texts, which lie beside this module in files named by their identifiers.
+LICENSE_TEXTS = NOTICES + tuple((path.stem, path.read_text(encoding="utf-8"))
+                                for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")))
 GAP = r"[^\p{L}\p{N}]+"
 
 

@@ -97,6 +97,20 @@ def test_licenses_inside_other_text(spark):
     assert got == [(1, 1, "MIT"), (2, 61, "CC-BY-4.0"), (3, 1, "Apache-2.0"), (5, 1, "CC-BY-4.0"), (5, 1, "MIT")]
 
 
+def test_whole_licence_texts_and_source_headers(spark):
+    # The names, programs and code around the licences are made up for the test.
+    texts = dict(LICENSE_TEXTS[-11:])
+    code = "\n".join(f"int value_{i} = compute(value_{i - 1}); // step {i} of the sum" for i in range(60))
+    gpl = ("/* Sum, a program that adds.\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the "
+           "GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n"
+           " * (at your option) any later version.\n */\n")
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 Jane Doe\n\n" + texts["MIT"]), (2, gpl + code),
+            (3, "/* Copyright Jane Doe\n" + texts["BSD-2-Clause"] + "*/\n" + code)]
+    rows += [(10 + i, "Copyright (c) 2020 Jane Doe\n\n" + text) for i, text in enumerate(texts.values())]
+    got = sorted((r.doc_id, r.line, r.license_id) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(1, 0, "MIT"), (2, 2, "GPL-3.0"), (3, 2, "BSD-2-Clause"), *((10 + i, 0, name) for i, name in enumerate(texts))]
+
+
 def test_leaks_with_edits_anywhere_in_the_text(spark):
     rng = random.Random(3)
 
