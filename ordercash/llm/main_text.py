@@ -26,6 +26,7 @@ respond search share sharing sidebar signup skip social sponsor sponsored subscr
 widget""".split())
 # Elements that can hold a whole article.
 HOLDERS = frozenset("article body div html main section table tbody td tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class LineParser(HTMLParser):
@@ -69,13 +70,20 @@ class LineParser(HTMLParser):
     def _marked(self, tag, attrs) -> bool:
         if tag in ("html", "body", "main", "article"):
             return False
+        in_article = any(name in ("article", "main") for name, _, _ in self.open)
         if tag == "header":  # the heading of an article belongs to it, that of the page does not
-            return not any(name in ("article", "main") for name, _, _ in self.open)
+            return not in_article
         values = dict(attrs)
         if "hidden" in values or values.get("aria-hidden") == "true":
             return True
-        words = " ".join(values.get(k) or "" for k in ("class", "id", "role")).strip()
-        return bool(words) and not MARKS.isdisjoint(re.split(r"[\s_-]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()))
+        named = ("class", "id", "role")
+        if in_article and (tag in HEADINGS or tag == "section"):  # their ids are often made from the heading's words
+            if tag == "section" and (values.get("id") or "").lower() in MARKS - {"discussion"}:
+                return True
+            named = ("class", "role")
+        words = " ".join(values.get(k) or "" for k in named).strip()
+        marks = MARKS - {"header", "masthead"} if in_article else MARKS
+        return bool(words) and not marks.isdisjoint(re.split(r"[\s_-]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)

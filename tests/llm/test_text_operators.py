@@ -30,6 +30,13 @@ def test_main_text(page, want):
         assert got == want
 
 
+def test_names_made_from_headings_hide_nothing():
+    page = ("<article><div class='entry-header'><h1>Title</h1></div><h2 id='related-work'>Related work</h2><p>One.</p>"
+            "<section id='social-history'><h2 id='search-results'>Social history</h2><p>Two.</p></section>"
+            "<section id='discussion'><p>Three.</p></section><section id='comments'><p>Nice!</p></section></article>")
+    assert main_text(page).split("\n\n") == ["Title", "Related work", "One.", "Social history", "Two.", "Three."]
+
+
 def test_main_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a", "old"), (1, "u", None, None)], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, "u", ""), (1, "u", "a")]
