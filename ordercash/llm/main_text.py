@@ -38,6 +38,9 @@ class LineParser(HTMLParser):
         self.numbers = 1
         self.inside: dict[int, tuple[str, int]] = {}  # element -> name, element around it
         self.lines: list[tuple[str, int, int]] = []  # text, tags, element around it
+        self.telling: list[bool] = []  # for each line, whether it is a heading or has words that are no link
+        self.tells = False
+        self.links: set[int] = set()
         self.text: list[str] = []
         self.tags = 0
 
@@ -46,8 +49,10 @@ class LineParser(HTMLParser):
         if text:
             holder = next(number for name, number, _ in reversed(self.open) if name in HOLDERS or not name)
             self.lines.append((text, self.tags, holder))
+            self.telling.append(self.tells)
             self.tags = 0
         self.text = []
+        self.tells = False
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -64,6 +69,8 @@ class LineParser(HTMLParser):
             return
         hidden = self.open[-1][2] or tag in NEVER or self._marked(tag, attrs)
         self.inside[self.numbers] = (tag, self.open[-1][1])
+        if tag == "a" and any(name == "href" for name, _ in attrs):
+            self.links.add(self.numbers)
         self.open.append((tag, self.numbers, hidden))
         self.numbers += 1
 
@@ -102,6 +109,9 @@ class LineParser(HTMLParser):
     def handle_data(self, data):
         if not self.open[-1][2]:
             self.text.append(data)
+            if not self.tells and any(map(str.isalnum, data)):
+                self.tells = (not any(number in self.links for _, number, _ in self.open)
+                              or any(name in HEADINGS for name, _, _ in self.open))
 
     def close(self):
         super().close()
@@ -129,7 +139,10 @@ def main_text(html: str | None) -> str:
 
     The region is the article or main element that holds the most dense
     text, or without one the innermost element that holds nearly all of it.
-    Every line in the region belongs to the text, short ones too.
+    Every line in the region belongs to the text, short ones too. Without an
+    article or main element the title and parts of the text may lie beside
+    the region, so headings and all lines that are more than links belong to
+    the text wherever they are, unless they are marked as surroundings.
     """
     parser = LineParser()
     parser.feed(html or "")
@@ -154,7 +167,8 @@ def main_text(html: str | None) -> str:
         region = max(articles, key=lambda e: (held[e], -e))
     else:
         region = max((e for e in held if held[e] >= 0.9 * held[0]), default=0)
-    return "\n\n".join(text for (text, _, _), chain in zip(lines, around, strict=True) if region in chain)
+    return "\n\n".join(text for (text, _, _), chain, telling in zip(lines, around, parser.telling, strict=True)
+                       if region in chain or (telling and not articles))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

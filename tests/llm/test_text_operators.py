@@ -30,6 +30,13 @@ def test_main_text(page, want):
         assert got == want
 
 
+def test_main_text_without_an_article_element():
+    page = ("<body><div id=menu><a href=/>Home</a></div><h1>Title</h1><div class=content>" + BODY + "</div><div><p>Last part.</p></div>"
+            "<div><ul><li><a href=/a>Other page</a><li><a href=/b>Another page</a></ul></div><div class=footer>Imprint</div></body>")
+    got = main_text(page).split("\n\n")
+    assert (got[0], got[-1], len(got)) == ("Title", "Last part.", 10)
+
+
 def test_names_made_from_headings_hide_nothing():
     page = ("<article><div class='entry-header'><h1>Title</h1></div><h2 id='related-work'>Related work</h2><p>One.</p>"
             "<section id='social-history'><h2 id='search-results'>Social history</h2><p>Two.</p></section>"
