@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame that is
 written as Parquet and read again as the next stage's ``docs``. All but the
-last return the columns of ``docs``.
+last return the columns of ``docs``; the first adds ``row_key``, a number of
+its own for each row, since a doc_id can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from ordercash.llm.packing import pack_documents
 from ordercash.llm.quality import fit_quality, quality_score
 from ordercash.llm.simhash import near_duplicates
 from ordercash.llm.toxicity import toxicity
-from ordercash.session import staged
+from ordercash.session import ROW_KEY, staged, with_row_keys
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     net = fit_quality(docs, queries.table(spark, sf_dir, "labels"))
-    return docs.filter(quality_score(F.col("text"), net) >= queries.QUALITY_THRESHOLD)
+    good = docs.filter(quality_score(F.col("text"), net) >= queries.QUALITY_THRESHOLD)
+    return good if ROW_KEY in docs.columns else good.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +33,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    repeated = staged(groups.filter("doc_id != component_id").select("doc_id"), "repeated")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: one with the smallest doc_id, or any if none has a doc_id."""
+    keyed = with_row_keys(docs)
+    groups = near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(ROW_KEY), "component_id")
+    groups = staged(groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY), "groups")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)).alias("first")).select(f"first.{ROW_KEY}")
+    repeated = staged(groups.join(first, ROW_KEY, "left_anti").select(ROW_KEY), "repeated")
+    return keyed.join(repeated, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def not_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

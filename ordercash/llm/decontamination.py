@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from ordercash.session import staged
+from ordercash.session import ROW_KEY, staged, with_row_keys
 
 WORD = re.compile(r"\w+")
 LEAK_SCHEMA = "doc_id long, item_id long, first_word long, edits long"
@@ -212,6 +212,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, recall
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that hold a passage of an item; a null doc_id is kept."""
-    leaked = staged(find_leaks(docs, items, **options).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold a passage of an item, whatever their doc_id.
+
+    Rows are told apart by ``row_key``, which is added for the search if ``docs`` lacks it.
+    """
+    keyed = with_row_keys(docs)
+    leaks = find_leaks(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), items, **options)
+    leaked = staged(leaks.select(F.col("doc_id").alias(ROW_KEY)).distinct(), "leaked")
+    return keyed.join(leaked, ROW_KEY, "left_anti").select(docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # Settings every job relies on. AQE re-plans joins and coalesces shuffle
 # partitions at runtime; skew-join splitting covers hot customers and items.
@@ -53,6 +53,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+ROW_KEY = "row_key"
+
+
 def stage_path(spark: SparkSession, name: str) -> str:
     """A new path for one table or file set of this run in the shared folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
@@ -67,3 +70,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = stage_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for each row in ``row_key``.
+
+    The numbers are written, since they could differ each time they are
+    worked out. A table that has the column already is returned as it is.
+    """
+    return df if ROW_KEY in df.columns else staged(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from ordercash.llm import decontamination, quality, toxicity
 from ordercash.llm.licenses import LICENSE_TEXTS, find_licenses, telling_pairs
 from ordercash.llm.main_text import extract_main_text, main_text
@@ -150,6 +151,20 @@ def test_leaks_with_edits_anywhere_in_the_text(spark):
     assert decontamination.find_leaks(d, b.limit(0)).count() == 0 and decontamination.find_leaks(d.limit(0), b).count() == 0
 
 
+def test_rows_are_kept_and_dropped_on_their_own(spark):
+    rng = random.Random(8)
+    one, two, three, item = (" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) for _ in range(4))
+    # The first document is loaded twice, and some rows have no doc_id.
+    docs = spark.createDataFrame([(2, one), (2, one), (7, one), (None, one), (None, two), (None, two), (5, three)],
+                                 "doc_id long, text string")
+    kept = sorted(((r.doc_id or 0), r.text[:20]) for r in corpus_pipeline.one_of_each(spark, docs, "").collect())
+    assert len(kept) == 3 and (2, one[:20]) in kept and (5, three[:20]) in kept
+    docs = spark.createDataFrame([(None, "a " + item), (1, "b " + item), (1, one), (None, two)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = decontamination.without_leaks(docs, items)
+    assert left.columns == ["doc_id", "text"] and {tuple(r) for r in left.collect()} == {(1, one), (None, two)}
+
+
 def test_edit_distance_to_a_stretch():
     item = np.array([1, 2, 3, 4], dtype=np.uint32)
     for text, want in (([9, 1, 2, 3, 4, 9], 0), ([1, 3, 4], 1), ([1, 2, 8, 3, 4], 1), ([7, 7], 4), ([], 4)):
