@@ -41,6 +41,20 @@ def best_in_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     return out
 
 
+def layers(rows: pd.DataFrame) -> list[pd.DataFrame]:
+    """The different rows in groups that have each vec_id once; a single group if no vec_id has several vectors."""
+    if rows["vec_id"].is_unique:
+        return [rows]
+    rows = rows[~pd.DataFrame({"id": rows["vec_id"], "vector": rows["vector"].map(lambda v: v.tobytes())}).duplicated()]
+    return [layer for _, layer in rows.groupby(rows.groupby("vec_id").cumcount())]
+
+
+def once_each(hits: Column) -> Column:
+    """Sorted hits with only the first of each vec_id."""
+    first = F.filter(hits, lambda h, i: F.array_position(F.transform(hits, lambda g: g["vec_id"]), h["vec_id"]) == i + 1)
+    return F.when(F.size(F.array_distinct(F.transform(hits, lambda h: h["vec_id"]))) == F.size(hits), hits).otherwise(first)
+
+
 def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 8192,
                         block_rows: int = 4096) -> DataFrame:
     """For each query its ``k`` vectors with the highest inner product: query_id, rank, vec_id, score.
@@ -50,6 +64,8 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, shard_
     scores go to the smaller vec_id; a query with fewer candidates gets them
     all. Rows with a null vec_id or vector take no part, and vectors are
     compared with those of their own length only. Scores must fit into a long.
+    Repeated rows count once: a vec_id has one list of hits and is in each list
+    once. If it has different vectors, the highest score of two ids counts.
 
     Rows are dealt into shards of about ``shard_rows`` and queries into
     blocks of about ``block_rows``; each pair is one matrix product that
@@ -76,15 +92,19 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, shard_
         asked, among = rows[rows["asks"]], rows[~rows["asks"]]
         if not len(asked) or not len(among):
             return pd.DataFrame({"query_id": [], "shard": [], "hits": []}, dtype=object)
-        ids = asked["vec_id"].to_numpy()
-        hits = best_in_tile(np.stack(asked["vector"]), ids, np.stack(among["vector"]), among["vec_id"].to_numpy(), k)
-        return pd.DataFrame({"query_id": ids, "shard": rows["shard"].iloc[0],
-                             "hits": [[{"lost": s, "vec_id": v} for s, v in row] for row in hits]})
+        parts, candidates = [], layers(among)
+        for own in layers(asked):
+            ids, vectors = own["vec_id"].to_numpy(), np.stack(own["vector"])
+            for layer in candidates:
+                hits = best_in_tile(vectors, ids, np.stack(layer["vector"]), layer["vec_id"].to_numpy(), k)
+                parts.append(pd.DataFrame({"query_id": ids, "shard": rows["shard"].iloc[0],
+                                           "hits": [[{"lost": s, "vec_id": v} for s, v in row] for row in hits]}))
+        return pd.concat(parts)
 
     best = queries.unionByName(candidates).groupBy("length", "shard", "block").applyInPandas(tile, HIT_SCHEMA)
     while True:
         best = best.groupBy("query_id", F.floor(F.col("shard") / 32).alias("shard")).agg(
-            F.slice(F.array_sort(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
+            F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits")).withColumn("hits", F.slice(once_each(F.col("hits")), 1, k))
         shards = (shards + 31) // 32
         if shards == 1:
             break

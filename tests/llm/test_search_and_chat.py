@@ -31,6 +31,14 @@ def test_top_k_equals_brute_force(spark):
     assert top_k_inner_product(vectors.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_top_k_counts_repeated_rows_once(spark):
+    rows = [(i, [i, 1]) for i in range(1, 9)] + [(1, [1, 1])] * 5 + [(8, [8, 1])] * 6 + [(3, [20, 0]), (3, [1, 1, 1]), (4, [9, 9, 9]), (1, [1, 1, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    for shard in (8192, 4):
+        got = top_k_inner_product(vectors, F.col("vec_id") == 1, shard_rows=shard).orderBy("rank").collect()
+        assert [tuple(r) for r in got] == [(1, 1, 4, 27), (1, 2, 3, 20), (1, 3, 8, 9), (1, 4, 7, 8), (1, 5, 6, 7)]
+
+
 def test_tool_calls(spark):
     # Calls and results are made up for the test.
     calls = spark.createDataFrame(
