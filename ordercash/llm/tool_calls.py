@@ -45,24 +45,31 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     (step, call_id) puts every call after those it needs. ``errors`` lists
     what is wrong, in alphabetical order: arguments that are no JSON object,
     missing, unknown or ill-typed parameters, an unknown tool, no result, a
-    needed call that does not exist, calls that wait for each other.
+    needed call that does not exist, calls that wait for each other, an
+    identifier shared by different calls or different results.
 
     The JSON has sorted keys and no spaces, so equal calls give equal text;
     arguments that cannot be parsed are null there. Exactly repeated rows
-    count once; of different calls or results with one identifier the least
-    is taken. Rows without conv_id or call_id take no part. Other columns are
-    ignored.
+    count once. Different calls with one identifier are a row each; different
+    results with one identifier are given to its calls as a JSON array, since
+    nothing tells which belongs to which. Rows without conv_id or call_id take
+    no part. Other columns are ignored.
     """
     own = (calls.select(*KEY, F.struct("name", "arguments", "needs").alias("call")).dropna(subset=KEY)
-                .groupBy(*KEY).agg(F.min("call").alias("call")).select(*KEY, "call.*"))
+                .groupBy(*KEY).agg(F.collect_set("call").alias("calls"))
+                .select(*KEY, (F.size("calls") > 1).alias("shared"), F.explode("calls").alias("call"))
+                .select(*KEY, "shared", "call.*"))
     answers = results.select(*KEY, "content").dropna(subset=KEY).groupBy(*KEY).agg(
-        F.min("content").alias("content"), F.lit(True).alias("answered"))
+        F.array_sort(F.collect_set("content")).alias("contents")).select(
+        *KEY, F.when(F.size("contents") > 1, F.to_json("contents")).otherwise(F.get("contents", F.lit(0))).alias("content"),
+        (F.size("contents") > 1).alias("several"), F.lit(True).alias("answered"))
     own = staged(own.join(answers, KEY, "left").join(schemas.select("name", "parameters"), "name", "left"), "calls")
 
     needs = own.select(*KEY, F.explode("needs").alias("needed_id")).filter("needed_id is not null")
     there = own.select("conv_id", F.col("call_id").alias("needed_id"))
     steps = call_steps(needs.join(there, ["conv_id", "needed_id"], "left_semi"))
-    lost = needs.join(there, ["conv_id", "needed_id"], "left_anti").select(*KEY).distinct().withColumn("lost", F.lit(True))
+    lost = needs.join(there, ["conv_id", "needed_id"], "left_anti").groupBy(*KEY).agg(
+        F.collect_set("needed_id").alias("lost"))
     linked = own.join(steps.withColumn("ordered", F.lit(True)), KEY, "left").join(lost, KEY, "left")
 
     # A variant keeps its keys sorted, and knows the type of every value.
@@ -78,8 +85,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         array(case when given is null then 'arguments are no object' end,
               case when parameters is null then 'unknown tool' end,
               case when answered is null then 'no result' end,
-              case when lost then 'needed call is missing' end,
-              case when ordered and step is null then 'calls wait for each other' end),
+              case when arrays_overlap(needs, lost) then 'needed call is missing' end,
+              case when ordered and step is null then 'calls wait for each other' end,
+              case when shared then 'several calls with this identifier' end,
+              case when several then 'several results with this identifier' end),
         coalesce(transform(filter(parameters, p -> given is not null and p.required and not map_contains_key(types, p.name)),
                            p -> concat('missing ', p.name)), array()),
         coalesce(transform(filter(parameters, p -> map_contains_key(types, p.name) and not ({fits})),

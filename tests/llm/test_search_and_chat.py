@@ -57,3 +57,15 @@ def test_tool_calls(spark):
     assert "needed call is missing" in got[1, "d"].errors and got[1, "e"].valid
     assert got[2, "a"].errors == ["arguments are no object", "no result"]
     assert link_tool_calls(calls.limit(0), results, schemas).count() == 0
+
+
+def test_calls_that_share_an_identifier_are_all_kept(spark):
+    # Calls and results are made up for the test.
+    calls = spark.createDataFrame([(1, "call_0", "f", '{"x":1}', None), (1, "call_0", "f", '{"x":2}', ["gone"]), (1, "call_0", "f", '{"x":1}', None)],
+                                  "conv_id long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "call_0", "b"), (1, "call_0", "a")], "conv_id long, call_id string, content string")
+    schemas = spark.createDataFrame([("f", [("x", "integer", True)])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    shared = ["several calls with this identifier", "several results with this identifier"]
+    got = sorted((r.json, r.errors) for r in link_tool_calls(calls, results, schemas).collect())
+    assert got == [('{"arguments":{"x":%d},"id":"call_0","name":"f","result":"[\\"a\\",\\"b\\"]"}' % x, lost + shared)
+                   for x, lost in ((1, []), (2, ["needed call is missing"]))]
