@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordercash.llm import decontamination, licenses, main_text, packing, quality, simhash, token_files, top_k, toxicity
+from ordercash.llm import (alignment, compression, decontamination, fingerprints, licenses, main_text, packing, quality, simhash,
+                           token_files, top_k, toxicity)
 from ordercash.session import stage_path
 
 QUALITY_THRESHOLD = 0.3
@@ -84,3 +85,19 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"),
                        quality.quality_score(F.col("text"), net).alias("score")) \
         .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as eight codebook indexes, with the error that this leaves."""
+    return compression.compress_vectors(table(spark, sf_dir, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, compared with each other and with the next document."""
+    return fingerprints.fingerprint_documents(table(spark, sf_dir, "documents"))
+
+
+def tokenizer_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return alignment.align_tokenizers(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
