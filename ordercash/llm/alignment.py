@@ -23,11 +23,13 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from ordercash.llm.tokens import batches
+from ordercash.llm.tokens import Numbers, batches, sums
 from ordercash.session import staged
 
-# White space on both sides of a space, or a space at either end, where tokens may reach across words.
-RUNS = re.compile(r"\s \s|^ | $|  ")
+# White space after a space, or a space at either end: there tokens may reach across words.
+RUNS = re.compile(r" \s|^ | $")
+# How A's texts are cut before its merges apply.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIR_BITS = 16  # a link is A's id shifted by this, plus B's id
 
 BLOCK_SCHEMA = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
@@ -64,88 +66,99 @@ def split_words(text: str) -> list[str]:
     return out
 
 
-class Numbers(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        return number
-
-
 class WordAligner:
     """Aligned groups and links of words, each worked out once.
 
-    ``number`` gives a word's number after ``learn``; the lists hold what is
-    known of each. A word whose tokens do not give back its bytes (one
-    tokenizer changes some characters) has ``None`` as groups.
+    ``number`` numbers words, and ``learn`` aligns those that are
+    new. ``groups`` has the written groups of each word, or ``None`` for a word
+    whose tokens do not give back its bytes (B changes some characters);
+    ``sizes`` has its tokens of A, tokens of B, groups and links, and ``links``
+    the links of all words one after the other.
     """
 
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
-        self.a.encode_special_tokens = True
+        vocabulary = Tokenizer.from_file(a_path).get_vocab()
         value = byte_values()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
+        # Ids of such a vocabulary are in the order of its merges, which is all that this faster encoder needs.
+        merged = {self.a_bytes[i]: i for token, i in vocabulary.items() if not token.startswith("<|")}
+        self.a = Encoding("a", pat_str=SPLIT, mergeable_ranks=merged, special_tokens={})
+
+        self.b = SentencePieceProcessor(model_file=b_path)
         pieces = range(self.b.get_piece_size())
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
         ids = {self.b_bytes[i]: i for i in reversed(pieces) if not self.b.is_control(i) and not self.b.is_unknown(i)}
         self.same = np.array([ids.get(x, -1) for x in self.a_bytes], dtype=np.int64)
-        self.same_list = self.same.tolist()
+        self.a_length, self.b_length = (np.array([len(x) for x in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        # Each id as written when a further id of the group follows, and when it is the last of its side.
+        self.a_text, self.b_text = ([[f"{i}{mark}".encode() for i in range(len(tokens))] for mark in (",", last)]
+                                    for tokens, last in ((self.a_bytes, "|"), (self.b_bytes, ";")))
         self.forget()
 
     def forget(self) -> None:
         self.number = Numbers()
         self.groups: list[bytes | None] = []
-        self.links: list[list[int]] = []
-        self.sizes: list[tuple[int, int, int]] = []
-
-    def numbers(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.number.__getitem__, words), dtype=np.int32, count=len(words))
+        self.sizes = np.empty((0, 4), dtype=np.int64)
+        self.links = np.empty(0, dtype=np.int64)
 
     def learn(self) -> None:
         """Align the words numbered since the last call."""
-        while len(self.groups) < len(self.number):
-            new = list(islice(self.number, len(self.groups), len(self.groups) + 20_000))
-            in_a = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-            in_b = self.b.encode(new, num_threads=1)
-            for word, a, b in zip(new, in_a, in_b, strict=True):
-                self._add(word, a.ids, b)
-
-    def _add(self, word: str, a: list[int], b: list[int]) -> None:
-        text = (" " + word).encode()
-        if b"".join(map(self.b_bytes.__getitem__, b)) != text or b"".join(map(self.a_bytes.__getitem__, a)) != text:
-            groups, links, count = None, [], 0
-        elif [self.same_list[i] for i in a] == b:
-            groups = ";".join([f"{i}|{j}" for i, j in zip(a, b, strict=True)]).encode()
-            links, count = [i << PAIR_BITS | j for i, j in zip(a, b, strict=True)], len(a)
-        else:
-            groups, links, count = self._irregular(a, b)
-        self.groups.append(groups)
-        self.links.append(links)
-        self.sizes.append((len(a), len(b), count))
-
-    def _irregular(self, a: list[int], b: list[int]) -> tuple[bytes, list[int], int]:
-        """Walk both token lists by byte offset; a group closes where tokens of both end."""
-        links, groups, i, j, start_i, start_j = [], [], 0, 0, 0, 0
-        end_a, end_b = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            links.append(a[i] << PAIR_BITS | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[start_i:i]))}|{','.join(map(str, b[start_j:j]))}")
-                start_i, start_j = i, j
-                if i == len(a):
-                    return ";".join(groups).encode(), links, len(groups)
-            if step_a:
-                end_a += len(self.a_bytes[a[i]])
-            if step_b:
-                end_b += len(self.b_bytes[b[j]])
+        sizes, links, done = [self.sizes], [self.links], len(self.groups)
+        while done < len(self.number):
+            new = list(islice(self.number, done, done + 50_000))
+            done += len(new)
+            in_a: list[list[int]] = []
+            for start in range(0, len(new), 1000):
+                in_a.extend(self._together(new[start:start + 1000]))
+            more = self._align(new, list(chain.from_iterable(in_a)), self.b.encode(new, num_threads=1))
+            sizes.append(more[0])
+            links.append(more[1])
+        self.sizes, self.links = np.concatenate(sizes), np.concatenate(links)
+
+    def _together(self, words: list[str]) -> list[list[int]]:
+        """A's ids of the words, encoded as one text if no white space meets a space in it."""
+        text = " " + " ".join(words)
+        if RUNS.search(text[1:]) is None:
+            return [self.a.encode_ordinary(text)]
+        return [self.a.encode_ordinary(" " + word) for word in words]
+
+    def _align(self, words: list[str], a: list[int], in_b: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes and links of words whose ids of A follow each other; compares byte offsets of all at once."""
+        texts = [(" " + word).encode() for word in words]
+        ends = np.cumsum([len(t) for t in texts])
+        a_ids, b_ids = np.array(a, dtype=np.int64), np.fromiter(chain.from_iterable(in_b), dtype=np.int64)
+        n_a = np.diff(np.searchsorted(np.cumsum(self.a_length[a_ids]), ends) + 1, prepend=0)
+        n_b = np.array([len(b) for b in in_b])
+        good = np.array([b"".join(map(self.b_bytes.__getitem__, b)) == t for b, t in zip(in_b, texts, strict=True)])
+
+        # Without the words that B changes, both lists of tokens cover the same bytes.
+        a_ids, b_ids = a_ids[np.repeat(good, n_a)], b_ids[np.repeat(good, n_b)]
+        n_a, n_b = np.where(good, n_a, 0), np.where(good, n_b, 0)
+        end_a, end_b = np.cumsum(self.a_length[a_ids]), np.cumsum(self.b_length[b_ids])
+        first = np.searchsorted(end_b, end_a - self.a_length[a_ids], side="right")
+        met = np.searchsorted(end_b, end_a) - first + 1  # tokens of B that each token of A overlaps
+        b_at = np.arange(met.sum()) - np.repeat(np.cumsum(met) - met, met) + np.repeat(first, met)
+        links = np.repeat(a_ids, met) << PAIR_BITS | b_ids[b_at]
+
+        last_a, last_b = np.isin(end_a, end_b, assume_unique=True), np.isin(end_b, end_a, assume_unique=True)
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        upto_a, upto_b = np.append(0, np.flatnonzero(last_a) + 1), np.append(0, np.flatnonzero(last_b) + 1)
+        written = np.empty(len(a_ids) + len(b_ids), dtype=object)
+        for at, ids, last, text in ((np.arange(len(a_ids)) + upto_b[group_a], a_ids, last_a, self.a_text),
+                                    (np.arange(len(b_ids)) + upto_a[group_b + 1], b_ids, last_b, self.b_text)):
+            written[at] = [text[end][i] for i, end in zip(ids.tolist(), last.tolist(), strict=True)]
+        written, end = written.tolist(), 0
+        for ok, n in zip(good.tolist(), (n_a + n_b).tolist(), strict=True):
+            start, end = end, end + n
+            self.groups.append(b"".join(written[start:end]) if ok else None)
+        return np.stack([n_a, n_b, sums(last_a, n_a), sums(met, n_a)], axis=1), links
 
 
 @lru_cache(maxsize=1)
@@ -154,21 +167,13 @@ def aligner(a_path: str, b_path: str) -> WordAligner:
     return WordAligner(a_path, b_path)
 
 
-def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sums over consecutive runs of ``counts`` values, some of which may be empty."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    ends = np.cumsum(counts, dtype=np.int64)
-    return total[ends] - total[ends - counts]
-
-
 def _block(number: int, doc_ids: list, words: list[np.ndarray], known: WordAligner) -> pd.DataFrame:
     """One row holding a block of documents as numbers of words, and the links of each word."""
     n_words = np.array([len(w) for w in words], dtype=np.int64)
     used, at = np.unique(np.concatenate([*words, np.empty(0, np.int32)]), return_inverse=True)
     groups = [known.groups[i] for i in used.tolist()]
-    sizes = np.array([known.sizes[i] for i in used.tolist()], dtype=np.int64).reshape(-1, 3)
-    links = [known.links[i] for i in used.tolist()]
-    word_links = np.array([len(x) for x in links], dtype=np.int64)
+    sizes = known.sizes[used]
+    word_links = sizes[:, 3]
 
     good = sums(np.array([g is None for g in groups], dtype=np.int64)[at], n_words) == 0
     keep = np.repeat(good, n_words)
@@ -176,10 +181,11 @@ def _block(number: int, doc_ids: list, words: list[np.ndarray], known: WordAlign
     digests, end = [], 0
     for n in n_words.tolist():
         start, end = end, end + n
-        digests.append(sha256(b";".join([groups[i] for i in at[start:end].tolist()])).hexdigest() if n else "")
+        digests.append(sha256(b"".join([groups[i] for i in at[start:end].tolist()])[:-1]).hexdigest() if n else "")
 
     # Each link of a word with how often the word occurs: same-bytes pairs into the vector, others into a list.
-    flat = np.fromiter(chain.from_iterable(links), dtype=np.int64, count=int(word_links.sum()))
+    starts = (np.cumsum(known.sizes[:, 3]) - known.sizes[:, 3])[used]
+    flat = known.links[np.arange(word_links.sum()) + np.repeat(starts - np.cumsum(word_links) + word_links, word_links)]
     times = np.repeat(np.bincount(at, minlength=len(used)), word_links)
     a = flat >> PAIR_BITS
     regular = known.same[a] == (flat & ((1 << PAIR_BITS) - 1))
@@ -199,8 +205,8 @@ def _block(number: int, doc_ids: list, words: list[np.ndarray], known: WordAlign
     return pd.DataFrame({name: [value] for name, value in row.items()})
 
 
-def align_blocks(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1 << 23,
-                 kept_words: int = 400_000) -> DataFrame:
+def align_blocks(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1 << 22,
+                 kept_words: int = 300_000) -> DataFrame:
     """Documents aligned in blocks of about ``block_chars`` characters, one row per block."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,7 +230,7 @@ def align_blocks(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1
             for part in batches(texts):
                 for doc_id, text in zip(ids[part], texts[part], strict=True):
                     doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                    words.append(known.numbers(split_words(text)) if text else np.empty(0, np.int32))
+                    words.append(known.number.of(split_words(text)) if text else np.empty(0, np.int32))
                     held += len(text or "") + 64
                 if held >= block_chars:
                     yield close()
@@ -234,7 +240,7 @@ def align_blocks(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, BLOCK_SCHEMA)
 
 
-def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1 << 23) -> DataFrame:
+def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1 << 22) -> DataFrame:
     """How each document's tokens of A and B line up, with corpus-wide counts of the linked ids.
 
     ``docs`` has doc_id and text; other columns are ignored. A is given the

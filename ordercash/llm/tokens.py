@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -15,6 +14,44 @@ import numpy as np
 # Used for Latin text, where no sign merges with the letter before it; other chunks are encoded whole.
 PIECES = re.compile(r" ?[^\W_]+| ?(?:[^\w\s]|_)+(?:(?<=')[^\W_]+)?|\s+(?!\S)|\s+")
 SPLIT = "\x00"
+LATIN = "İ"  # letters below this stay one letter in lower case
+
+
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums over consecutive runs of ``counts`` values, some of which may be empty."""
+    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    ends = np.cumsum(counts, dtype=np.int64)
+    return total[ends] - total[ends - counts]
+
+
+class Numbers(dict):
+    """Numbers keys in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        return number
+
+    def of(self, keys: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), dtype=np.int32, count=len(keys))
+
+
+class Runs:
+    """Numbered runs of values, kept one after the other."""
+
+    def __init__(self) -> None:
+        self.values, self.counts, self.starts = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.counts)
+
+    def add(self, values: np.ndarray, counts: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(counts) - counts])
+        self.values, self.counts = np.concatenate([self.values, values]), np.concatenate([self.counts, counts])
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        """The values of these runs, one run after the other."""
+        counts = self.counts[numbers]
+        return self.values[np.arange(counts.sum()) + np.repeat(self.starts[numbers] - np.cumsum(counts) + counts, counts)]
 
 
 class TextEncoder:
@@ -24,51 +61,84 @@ class TextEncoder:
     text is cut before each space and the ids of every chunk are kept for
     the next text that has it. A chunk next to a run of white space is the
     exception; such texts are encoded whole. The strings of special tokens
-    are ordinary text. ``limit`` bounds how many chunks and pieces are kept.
+    are ordinary text. ``limit`` bounds how many chunks and pieces are kept
+    from one call to the next.
     """
 
-    def __init__(self, path: str, limit: int = 200_000):
+    def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
-        self.chunks: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        # What follows each word of a list of words: a line break's id or, where white space is dropped, a word's last token.
+        line = self._encode(["\n"])[0]
+        self.line = line[0] if len(line) == 1 else None
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.chunk, self.piece = Numbers(), Numbers()
+        self.chunks, self.pieces = Runs(), Runs()
+        self.alone = np.empty(0, dtype=bool)
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """One uint32 array of ids per text; a null text counts as empty."""
-        split = [self._cut(text or "") for text in texts]
-        self._learn(set(chain.from_iterable(split)))
-        out = []
-        for text, chunks in zip(texts, split, strict=True):
-            found = list(map(self.chunks.get, chunks))
-            if None in found:
-                found = [self._ids(self.tokenizer.encode(text, add_special_tokens=False))]
-            out.append(np.frombuffer(b"".join(found), dtype=np.uint32))
+        if len(self.chunk) > self.limit or len(self.piece) > self.limit:
+            self._forget()
+        split = [self.chunk.of(self._cut(text or "")) for text in texts]
+        self._learn()
+        every = np.concatenate([*split, np.empty(0, np.int32)])
+        n_chunks = np.array([len(s) for s in split], dtype=np.int64)
+        out = np.split(self.chunks.joined(every), np.cumsum(sums(self.chunks.counts[every], n_chunks)))[:-1]
+        for i in np.flatnonzero(sums(~self.alone[every], n_chunks)):
+            out[i] = np.array(self._encode([texts[i]])[0], dtype=np.uint32)
         return out
 
     @staticmethod
     def _cut(text: str) -> list[str]:
         return [text] if SPLIT in text else text.replace(" ", SPLIT + " ").split(SPLIT)
 
-    @staticmethod
-    def _ids(encoding) -> bytes:
-        return array("I", encoding.ids).tobytes()
-
-    def _learn(self, chunks: set[str]) -> None:
-        if len(self.chunks) > self.limit:
-            self.chunks.clear()
-        if len(self.pieces) > 2 * self.limit:
-            self.pieces.clear()
-        new = {c: PIECES.findall(c) if c.isascii() or max(c) < "\u0300" else [c]
-               for c in chunks if c not in self.chunks and not (c[:1] == " " and (c == " " or c[1].isspace()))}
-        unknown = [p for p in set(chain.from_iterable(new.values())) if p not in self.pieces]
-        for start in range(0, len(unknown), 10_000):
-            part = unknown[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.pieces.update(zip(part, map(self._ids, encoded), strict=True))
-        self.chunks.update((c, b"".join(map(self.pieces.__getitem__, p))) for c, p in new.items())
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self) -> None:
+        """Ids of the chunks numbered since the last call, put together from those of their pieces."""
+        new = list(islice(self.chunk, len(self.chunks), None))
+        alone = [not (c[:1] == " " and (c == " " or c[1].isspace())) for c in new]
+        cut = [(PIECES.findall(c) if c.isascii() or max(c) < "̀" else [c]) if ok else []
+               for c, ok in zip(new, alone, strict=True)]
+        pieces = self.piece.of(list(chain.from_iterable(cut)))
+        unknown = list(islice(self.piece, len(self.pieces), None))
+        for start in range(0, len(unknown), 20_000):
+            self.pieces.add(*self._pieces(unknown[start:start + 20_000]))
+        self.chunks.add(self.pieces.joined(pieces), sums(self.pieces.counts[pieces], np.array([len(c) for c in cut], dtype=np.int64)))
+        self.alone = np.concatenate([self.alone, np.array(alone, dtype=bool)])
+
+    def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces with the count of each. Plain words are encoded as lines of one text, which is faster than each alone."""
+        is_word = np.array([p.lstrip(" ").isalpha() and max(p) < LATIN for p in pieces], dtype=bool)
+        words = [p for p, word in zip(pieces, is_word.tolist(), strict=True) if word]
+        texts = ["\n".join(words[i:i + 500]) + "\n" for i in range(0, len(words), 500)]
+        ids = np.fromiter(chain.from_iterable(self._encode(texts)), dtype=np.uint32)
+        last = self.is_last[ids] if self.line is None else ids == self.line
+        if last.sum() != len(words):  # a tokenizer that cuts words otherwise
+            is_word[:] = False
+            ids, last = ids[:0], last[:0]
+        ends = np.flatnonzero(last) + 1
+        counts = np.zeros(len(pieces), dtype=np.int64)
+        counts[is_word] = np.diff(ends, prepend=0) - (self.line is not None)
+        if self.line is not None:
+            ids = ids[~last]
+        others = self._encode([p for p, word in zip(pieces, is_word.tolist(), strict=True) if not word])
+        counts[~is_word] = [len(x) for x in others]
+        out = np.empty(counts.sum(), dtype=np.uint32)
+        of_word = np.repeat(is_word, counts)
+        out[of_word], out[~of_word] = ids, np.fromiter(chain.from_iterable(others), dtype=np.uint32)
+        return out, counts
 
 
 @lru_cache(maxsize=2)
@@ -77,7 +147,7 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def batches(texts: list, size: int = 1 << 18) -> Iterable[slice]:
+def batches(texts: list, size: int = 1 << 20) -> Iterable[slice]:
     """Consecutive slices of about ``size`` characters, so that long texts do not pile up."""
     start = held = 0
     for i, text in enumerate(texts):

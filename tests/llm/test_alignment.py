@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 from ordercash.llm.alignment import WordAligner, align_tokenizers, split_words
 
@@ -16,11 +17,15 @@ TEXTS = ["", None, " ", "a", "a ", " a", "the  cat", "a   b    the     dog", "a\
          "internationalisation " * 40, "internationalisation " * 40, "  indented\n\n   text   here  ", " a 　b", "a\x1c b \x1cc"]
 
 
+HF = Tokenizer.from_file(A)
+HF.encode_special_tokens = True
+
+
 def plain(known, text):
     """Groups and links of a whole text, by comparing all byte ranges."""
     if not text:
         return [], []
-    a = known.a.encode(" " + text, add_special_tokens=False).ids
+    a = HF.encode(" " + text, add_special_tokens=False).ids
     b = known.b.encode(text)
     whole = (" " + text).encode()
     if b"".join(known.a_bytes[i] for i in a) != whole or b"".join(known.b_bytes[i] for i in b) != whole:
