@@ -20,10 +20,14 @@ from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from ordercash.llm.tokens import Numbers, batches, sums
+from ordercash.llm.tokens import Numbers, sums
 from ordercash.session import staged
 
 # White space after a space, or a space at either end: there tokens may reach across words.
@@ -33,9 +37,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PAIR_BITS = 16  # a link is A's id shifted by this, plus B's id
 
 BLOCK_SCHEMA = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
-                "n_links array<long>, groups_sha256 array<string>, words array<int>, n_words array<int>, "
-                "word_links array<int>, links array<int>, pairs array<long>, pair_counts array<long>, "
-                "same array<int>, same_counts array<long>")
+                "n_links array<long>, groups_sha256 array<string>, words binary, n_words binary, word_links binary, "
+                "links binary, pairs array<long>, pair_counts array<long>, same array<int>, same_counts array<long>")
 DOCUMENT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                    "groups_sha256 string")
 
@@ -167,8 +170,17 @@ def aligner(a_path: str, b_path: str) -> WordAligner:
     return WordAligner(a_path, b_path)
 
 
-def _block(number: int, doc_ids: list, words: list[np.ndarray], known: WordAligner) -> pd.DataFrame:
-    """One row holding a block of documents as numbers of words, and the links of each word."""
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers below 2**31, compressed: these columns are most of a block, and Spark only passes them on."""
+    return ZstdCompressor(level=1).compress(values.astype("<i4").tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(ZstdDecompressor().decompress(data), dtype="<i4")
+
+
+def _block(number: int, doc_ids: list, words: list[np.ndarray], known: WordAligner) -> dict:
+    """The row for a block: its documents as numbers of words, and the links of each word."""
     n_words = np.array([len(w) for w in words], dtype=np.int64)
     used, at = np.unique(np.concatenate([*words, np.empty(0, np.int32)]), return_inverse=True)
     groups = [known.groups[i] for i in used.tolist()]
@@ -197,50 +209,49 @@ def _block(number: int, doc_ids: list, words: list[np.ndarray], known: WordAlign
     place = a.copy()
     place[~regular] = len(vector) + pair_at
     same = np.flatnonzero(vector)
-    row = {"block": number, "doc_id": doc_ids, "n_a": sums(sizes[at, 0], n_words), "n_b": sums(sizes[at, 1], n_words),
-           "n_groups": sums(sizes[at, 2], n_words), "n_links": sums(word_links[at], n_words), "groups_sha256": digests,
-           "words": at.astype(np.int32), "n_words": n_words.astype(np.int32), "word_links": word_links.astype(np.int32),
-           "links": place.astype(np.int32), "pairs": pairs, "pair_counts": pair_counts,
-           "same": same.astype(np.int32), "same_counts": vector[same]}
-    return pd.DataFrame({name: [value] for name, value in row.items()})
+    return {"block": number, "doc_id": doc_ids, "n_a": sums(sizes[at, 0], n_words), "n_b": sums(sizes[at, 1], n_words),
+            "n_groups": sums(sizes[at, 2], n_words), "n_links": sums(word_links[at], n_words), "groups_sha256": digests,
+            "words": _packed(at), "n_words": _packed(n_words), "word_links": _packed(word_links), "links": _packed(place), "pairs": pairs, "pair_counts": pair_counts,
+            "same": same.astype(np.int32), "same_counts": vector[same]}
 
 
-def align_blocks(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1 << 22,
-                 kept_words: int = 300_000) -> DataFrame:
+def align_blocks(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1 << 21,
+                 kept_words: int = 150_000) -> DataFrame:
     """Documents aligned in blocks of about ``block_chars`` characters, one row per block."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = to_arrow_schema(StructType.fromDDL(BLOCK_SCHEMA))
+
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(a_path, b_path)
         number = TaskContext.get().partitionId() << 32
-        doc_ids: list = []
+        doc_ids: list[int | None] = []
         words: list[np.ndarray] = []
         held = 0
 
-        def close() -> pd.DataFrame:
+        def close() -> pa.RecordBatch:
             nonlocal number, doc_ids, words, held
             known.learn()
             row = _block(number, doc_ids, words, known)
             number, doc_ids, words, held = number + 1, [], [], 0
             if len(known.number) > kept_words:
                 known.forget()
-            return row
+            return pa.record_batch([pa.array([row[f.name]], type=f.type) for f in schema], schema=schema)
 
         for frame in frames:
-            ids, texts = frame["doc_id"].tolist(), frame["text"].tolist()
-            for part in batches(texts):
-                for doc_id, text in zip(ids[part], texts[part], strict=True):
-                    doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+            for part in (frame.slice(i, 100) for i in range(0, frame.num_rows, 100)):
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
+                    doc_ids.append(doc_id)
                     words.append(known.number.of(split_words(text)) if text else np.empty(0, np.int32))
                     held += len(text or "") + 64
-                if held >= block_chars:
-                    yield close()
+                    if held >= block_chars:
+                        yield close()
         if doc_ids:
             yield close()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, BLOCK_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, BLOCK_SCHEMA)
 
 
-def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1 << 22) -> DataFrame:
+def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, block_chars: int = 1 << 21) -> DataFrame:
     """How each document's tokens of A and B line up, with corpus-wide counts of the linked ids.
 
     ``docs`` has doc_id and text; other columns are ignored. A is given the
@@ -286,12 +297,11 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, block_chars: int
             for row in frame.to_dict("records"):
                 total = counts if row["totals"] is None else np.concatenate([counts, row["totals"]])
                 b_ids = np.concatenate([same, row["pairs"] & ((1 << PAIR_BITS) - 1)])
-                links, per_word = total[row["links"]], row["word_links"].astype(np.int64)
-                is_best = links == best[b_ids[row["links"]]]
-                words, n_words = row["words"], row["n_words"].astype(np.int64)
+                links, per_word, words, n_words = (_unpacked(row[c]) for c in ("links", "word_links", "words", "n_words"))
+                count, is_best = total[links], total[links] == best[b_ids[links]]
                 out = pd.DataFrame({name: row[name] for name in columns if name != "doc_id"})
                 out["doc_id"] = pd.array([None if pd.isna(i) else int(i) for i in row["doc_id"]], dtype="Int64")
-                out["count_sum"] = sums(sums(links, per_word)[words], n_words)
+                out["count_sum"] = sums(sums(count, per_word)[words], n_words)
                 out["n_best"] = sums(sums(is_best, per_word)[words], n_words)
                 yield out[[c.split()[0] for c in DOCUMENT_SCHEMA.split(", ")]]
 

@@ -35,7 +35,7 @@ INDEX = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 class SeekableWriter:
     """Writes documents to an open binary stream, one frame each."""
 
-    def __init__(self, stream, level: int = 3):
+    def __init__(self, stream, level: int = 1):
         self.stream = stream
         self.pack = zstandard.ZstdCompressor(level=level).compress
         self.entries: list[tuple[int, int, int]] = []

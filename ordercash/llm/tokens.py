@@ -14,7 +14,7 @@ import numpy as np
 # Used for Latin text, where no sign merges with the letter before it; other chunks are encoded whole.
 PIECES = re.compile(r" ?[^\W_]+| ?(?:[^\w\s]|_)+(?:(?<=')[^\W_]+)?|\s+(?!\S)|\s+")
 SPLIT = "\x00"
-LATIN = "İ"  # letters below this stay one letter in lower case
+LATIN = "\u0130"  # letters below this stay one letter in lower case
 
 
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -65,7 +65,7 @@ class TextEncoder:
     from one call to the next.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -109,7 +109,7 @@ class TextEncoder:
         """Ids of the chunks numbered since the last call, put together from those of their pieces."""
         new = list(islice(self.chunk, len(self.chunks), None))
         alone = [not (c[:1] == " " and (c == " " or c[1].isspace())) for c in new]
-        cut = [(PIECES.findall(c) if c.isascii() or max(c) < "̀" else [c]) if ok else []
+        cut = [([c] if c[1:].isalpha() and c[0] == " " else PIECES.findall(c) if c.isascii() or max(c) < "\u0300" else [c]) if ok else []
                for c, ok in zip(new, alone, strict=True)]
         pieces = self.piece.of(list(chain.from_iterable(cut)))
         unknown = list(islice(self.piece, len(self.pieces), None))
@@ -120,7 +120,7 @@ class TextEncoder:
 
     def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces with the count of each. Plain words are encoded as lines of one text, which is faster than each alone."""
-        is_word = np.array([p.lstrip(" ").isalpha() and max(p) < LATIN for p in pieces], dtype=bool)
+        is_word = np.array([p.lstrip(" ").isalpha() and (p.isascii() or max(p) < LATIN) for p in pieces], dtype=bool)
         words = [p for p, word in zip(pieces, is_word.tolist(), strict=True) if word]
         texts = ["\n".join(words[i:i + 500]) + "\n" for i in range(0, len(words), 500)]
         ids = np.fromiter(chain.from_iterable(self._encode(texts)), dtype=np.uint32)

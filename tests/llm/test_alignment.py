@@ -47,7 +47,7 @@ def plain(known, text):
     return groups, links
 
 
-@pytest.mark.parametrize("block_chars", [1, 1 << 23])
+@pytest.mark.parametrize("block_chars", [1, 1 << 21])
 def test_alignment_equals_a_plain_one(spark, block_chars):
     docs = spark.createDataFrame([(i if i else None, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, block string")
     known = WordAligner(A, B)
