@@ -1,9 +1,10 @@
 """Writing marts: day-partitioned replacement and keyed upserts on Parquet.
 
 Both keep re-runs idempotent without a table format that offers MERGE, by
-overwriting whole partitions in one write. A partition that is left without
-rows cannot be overwritten by nothing, so every rewritten partition also
-gets a marker row, which ``read_days`` and ``read_upserted`` leave out.
+overwriting whole partitions. Spark switches them when the write commits, so
+a job that fails before leaves the old table. A partition that the new rows
+leave out is then overwritten by an empty file, so any Parquet reader sees the
+table as it should be.
 
 * ``replace_days`` rewrites the days of a window.
 * ``upsert`` rewrites the partitions that hold the batch's keys, before or
@@ -17,14 +18,13 @@ several tasks and files, small ones share a task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from ordercash.session import checkpoint_dir
 
-MARKER = "_marker"
-
 
 def _stored(spark: SparkSession, target: str) -> DataFrame | None:
     try:
@@ -33,18 +33,19 @@ def _stored(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def _overwrite(df: DataFrame, markers: DataFrame | None, target: str, part: str, records_per_file: int) -> None:
-    rows = df.withColumn(MARKER, F.lit(None).cast("boolean"))
-    if markers is not None:
-        rows = rows.unionByName(markers.select(part).withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
-    (rows.hint("rebalance", part)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", records_per_file)
-         .partitionBy(part).parquet(target))
-
-
-def _without_markers(df: DataFrame) -> DataFrame:
-    return df.filter(F.col(MARKER).isNull()).drop(MARKER)
+def _overwrite(df: DataFrame, touched: DataFrame | None, target: str, part: str, records_per_file: int) -> None:
+    """Write ``df`` over its partitions and empty those of ``touched`` that it has no rows for."""
+    # Names of partitions, at most as many as one write touches.
+    before = set() if touched is None else {r[0] for r in touched.select(F.col(part).cast("string")).distinct().collect()}
+    written = Observation()
+    (df.observe(written, F.collect_set(F.col(part).cast("string")).alias("parts"))
+       .hint("rebalance", part)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .option("maxRecordsPerFile", records_per_file)
+       .partitionBy(part).parquet(target))
+    nothing = df.sparkSession.createDataFrame([], df.drop(part).schema)
+    for name in before - set(written.get["parts"]) - {None}:
+        nothing.write.mode("overwrite").parquet(f"{target}/{part}={quote(name, safe=' ')}")
 
 
 def replace_days(df: DataFrame, target: str, day_col: str, start=None, end=None,
@@ -63,11 +64,6 @@ def replace_days(df: DataFrame, target: str, day_col: str, start=None, end=None,
     _overwrite(df, stored, target, day_col, records_per_file)
 
 
-def read_days(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of a table written by ``replace_days``."""
-    return _without_markers(spark.read.parquet(target))
-
-
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
@@ -104,7 +100,7 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
     if stored is None:
         rows = incoming
     else:
-        stored = _without_markers(stored).withColumn("part", F.col("part").cast("string"))
+        stored = stored.withColumn("part", F.col("part").cast("string"))
         were_in = stored.select(*keys, "part").join(incoming.select(*keys).distinct(), keys, "left_semi").select("part")
         touched = touched.union(were_in).distinct()
         old = (stored.join(touched, "part", "left_semi")
@@ -123,4 +119,4 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[st
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of an upserted table, without its partition column."""
-    return _without_markers(spark.read.parquet(target)).drop("part")
+    return spark.read.parquet(target).drop("part")

@@ -47,7 +47,7 @@ def test_daily_mart_replaces_only_window_days(spark, sf001):
     again = {r.doc_date: (r.rows, r.gross_value) for r in marts.sell_out_daily_mart(
         spark, sf001, "2021-08-05", "2021-08-20", target).collect()}
     assert before == again and before
-    whole = sinks.read_days(spark, target)
+    whole = spark.read.parquet(target)
     days = {r.doc_date for r in whole.select("doc_date").distinct().collect()}
     assert min(days) >= dt.date(2021, 8, 1) and max(days) <= dt.date(2021, 8, 20)
     con = duck(sf001)
@@ -88,7 +88,7 @@ def test_emptied_day_disappears_and_other_days_stay(spark):
     rows = spark.createDataFrame([(dt.date(2021, 9, d), d) for d in (1, 2, 3)], "day date, v int")
     sinks.replace_days(rows, target, "day")
     sinks.replace_days(rows.filter("v = 3").withColumn("v", F.lit(9)), target, "day", "2021-09-02", "2021-09-03")
-    assert {(r.day.day, r.v) for r in sinks.read_days(spark, target).collect()} == {(1, 1), (3, 9)}
+    assert {(r.day.day, r.v) for r in spark.read.parquet(target).collect()} == {(1, 1), (3, 9)}
 
 
 def test_upsert_follows_null_and_changed_creation_months(spark):
@@ -104,3 +104,16 @@ def test_upsert_follows_null_and_changed_creation_months(spark):
         marts.merge_request_batch(spark, target, batch)
     got = sorted((r.order_nbr, r.status) for r in marts.request_table(spark, target).collect())
     assert got == [("R1", "C"), ("R2", "C"), ("R3", "H")]
+
+
+def test_emptied_days_and_failed_runs(spark):
+    target = scratch() + "/mart"
+    rows = spark.sql("select date_add('2021-09-01', int(id % 3)) as day, id as v from range(30)")
+    sinks.replace_days(rows, target, "day")
+    for _ in range(2):
+        sinks.replace_days(rows.filter("day = '2021-09-01'"), target, "day")
+        assert spark.read.parquet(target).groupBy("day").count().collect() == [(dt.date(2021, 9, 1), 10)]
+    broken = rows.withColumn("v", F.when(F.col("v") == 29, F.raise_error(F.lit("stop"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stop"):
+        sinks.replace_days(broken, target, "day")
+    assert spark.read.parquet(target).count() == 10
