@@ -1,39 +1,92 @@
-"""Loyalty programmes: accumulation, periods, first orders and rewards.
+"""Loyalty programmes: the ledger folded into enrolments and closings, accumulation, periods and first orders.
 
-Programme:   prog_id, descr, cadence (S repeatable, O once, M monthly, Q quarterly, C yearly),
-             validity_days, apply_type ('A' amount, else base units), level_type ('P' percent, else flat),
-             from_date, to_date
+Programme:   prog_id, cadence (S repeatable, O once, M monthly, Q quarterly, C yearly), validity_days,
+             apply_type ('A' amount, else base units), from_date, to_date
 Items:       prog_id, invt_id
-Enrolment:   prog_id, branch_id, cust_id, route_id, enrolled_on, approved
-Closing:     prog_id, cust_id, period_from, period_to, closed_on, level_id, value
-Level:       prog_id, level_id, threshold, reward_value
-Redemption:  prog_id, cust_id, closed_on, used, returned
-Override:    prog_id, cust_id, period_end
-
-All rules are column expressions and joins on programme and customer; the
-only per-customer reductions are aggregations, which combine partially.
+Ledger:      enrolments (EN), closings (CL) and spent rewards (RD), see ``sources.schemas``
+Override:    prog_id, branch_id, cust_id, period_end
+
+A customer takes part in a programme per branch, so everything is keyed by
+programme, branch and customer. The only per-customer reductions are
+aggregations, which combine partially, and windows over the closings of one
+enrolment, of which there are at most as many as periods.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ordercash.functions.codes import ISSUED, RETURN_TYPES, CANCEL_TYPES, VOID
+from ordercash.functions.codes import CANCEL_TYPES, ISSUED, RETURN_TYPES, VOID
 from ordercash.functions.text import norm_key
+from ordercash.operators.sales import INVOICE_KEY, same_day_cancelled
+
+KEY = ["prog_id", "branch_id", "cust_id"]
+APPROVED = "C"
 
 ORDER_COLUMNS = ["prog_id", "branch_id", "order_nbr", "request_nbr", "cust_id", "route_id", "order_type",
                  "status", "order_date", "invt_id", "line_ref", "line_qty", "sls_price", "value", "disc_amt"]
 
 
+def _entries(ledger: DataFrame, kind: str) -> DataFrame:
+    """Entries of one kind, each once: rows that are equal in their references are copies."""
+    return (ledger.filter(F.col("entry_type") == kind)
+                  .withColumn("cust_id", norm_key("cust_id")).withColumnRenamed("programme_id", "prog_id")
+                  .dropDuplicates([*KEY, "line_ref", "redeem_ref"]))
+
+
+def enrolments(ledger: DataFrame) -> DataFrame:
+    """Approved enrolments with their day and the level enrolled for; pending and void ones take no part."""
+    return (_entries(ledger, "EN").filter(F.col("status") == APPROVED)
+            .select(*KEY, F.col("entry_date").alias("enrolled_on"), F.col("level_id").alias("enrolled_level")))
+
+
+def closings(ledger: DataFrame) -> DataFrame:
+    """Closed periods with their rewards and what is left of them, for approved enrolments only.
+
+    ``by_level`` is the reward that the level reached stands for: a percent of
+    the accumulated value, rounded to units, or a flat amount. ``available`` is
+    the reward granted plus what was given back, less what was spent on this
+    closing, and at least 0.
+
+    Customers may spend more than a closing granted. ``open`` therefore charges
+    all that an enrolment has spent to its closings in their order, so that the
+    sum over its closings is what it may still spend, and ``overspent`` is what
+    no closing covers.
+    """
+    spent = _entries(ledger, "RD").groupBy(*KEY, "line_ref").agg(F.sum("amt").alias("used"))
+    rows = (_entries(ledger, "CL").join(enrolments(ledger), KEY)
+            .select(*KEY, "line_ref", F.col("entry_date").alias("closed_on"), F.col("from_date").alias("period_from"),
+                    F.col("to_date").alias("period_to"), "level_id", "level_descr", "enrolled_level",
+                    F.col("amt").alias("value"), "level_type", "bonus", F.coalesce("reward", F.lit(0)).alias("reward"),
+                    F.coalesce("reward_back", F.lit(0)).alias("returned"))
+            .join(spent, [*KEY, "line_ref"], "left").withColumn("used", F.coalesce("used", F.lit(0))))
+    bonus = F.coalesce("bonus", F.lit(0))
+    granted = F.col("reward") + F.col("returned")
+    whole = Window.partitionBy(*KEY)
+    upto = whole.orderBy("line_ref").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    charged_later = F.sum(granted).over(upto) - F.sum("used").over(whole)  # what is left once this closing is charged
+    money = {"by_level": F.when(F.col("level_type") == "P", F.round(bonus * F.col("value") / 100, 0)).otherwise(bonus),
+             "available": F.greatest(granted - F.col("used"), F.lit(0)),
+             "open": F.greatest(F.least(charged_later, granted), F.lit(0)),
+             "overspent": F.greatest(F.sum("used").over(whole) - F.sum(granted).over(whole), F.lit(0)),
+             "lifetime_value": F.sum("value").over(whole)}
+    for name, value in money.items():
+        rows = rows.withColumn(name, value.cast("decimal(18,2)"))
+    return rows.drop("bonus")
+
+
 def qualifying_lines(invoices: DataFrame, lines: DataFrame, requests: DataFrame, request_lines: DataFrame,
                      programmes: DataFrame, items: DataFrame, statuses=(ISSUED,)) -> DataFrame:
     """Non-free lines of programme items on IN orders whose request has an approval record.
 
+    Sales that were cancelled the same day never counted and are left out.
+
     ``value`` follows the programme's apply type: quantity x price for 'A',
     otherwise base units, the quantity times the request line's unit rate
     for multiply units ('M') or divided by it otherwise.
     """
     heads = (invoices.filter(F.col("status").isin(*statuses) & (F.col("order_type") == "IN"))
+             .join(same_day_cancelled(invoices), INVOICE_KEY, "left_anti")
              .select("branch_id", "order_nbr", F.col("orig_order_nbr").alias("request_nbr"),
                      norm_key("cust_id").alias("cust_id"), "order_type", "status",
                      F.to_date("order_date").alias("order_date")))
@@ -56,44 +109,42 @@ def qualifying_lines(invoices: DataFrame, lines: DataFrame, requests: DataFrame,
     return rows.withColumn("value", value.cast("decimal(18,2)")).select(*ORDER_COLUMNS)
 
 
-def unsettled(orders: DataFrame, closings: DataFrame) -> DataFrame:
-    """Orders dated after the customer's last closed period of the programme (settled ones dropped)."""
-    last = closings.groupBy("prog_id", "cust_id").agg(F.max("period_to").alias("_settled_to"))
-    return (orders.join(last, ["prog_id", "cust_id"], "left")
-                  .filter(F.col("_settled_to").isNull() | (F.col("order_date") > F.col("_settled_to")))
-                  .drop("_settled_to"))
+def last_closing(closed: DataFrame) -> DataFrame:
+    """The last day that each enrolment has closed, as ``last_to``."""
+    return closed.groupBy(*KEY).agg(F.max("period_to").alias("last_to"))
+
+
+def unsettled(orders: DataFrame, closed: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """Rows dated after the last closed period of their enrolment (settled ones dropped)."""
+    return (orders.join(last_closing(closed), KEY, "left")
+                  .filter(F.col("last_to").isNull() | (F.col(date_col) > F.col("last_to"))).drop("last_to"))
 
 
 def accumulation_value(orders: DataFrame, programmes: DataFrame) -> DataFrame:
-    """Accumulated value per programme and customer, by apply type."""
+    """Accumulated value per enrolment, by apply type."""
     p = F.broadcast(programmes.select("prog_id", "apply_type"))
-    return (orders.groupBy("prog_id", "cust_id").agg(F.sum("value").cast("decimal(18,2)").alias("value"),
-                                                     F.count_distinct("order_nbr").alias("orders"))
-                  .join(p, "prog_id"))
+    return (orders.groupBy(*KEY).agg(F.sum("value").cast("decimal(18,2)").alias("value"),
+                                     F.count_distinct("order_nbr").alias("orders")).join(p, "prog_id"))
 
 
-def first_orders(orders_any_status: DataFrame, enrolments: DataFrame, programmes: DataFrame,
-                 closings: DataFrame) -> DataFrame:
-    """Earliest qualifying order per enrolment, on or after enrolment, on the enrolment's route.
+def first_orders(orders_any_status: DataFrame, enrolled: DataFrame, programmes: DataFrame, closed: DataFrame) -> DataFrame:
+    """Earliest qualifying order per enrolment, on or after enrolment, on the enrolment's route if it names one.
 
     Issued orders qualify; for repeatable (S) programmes void ones do too,
     and only orders after the last closing count.
     """
-    e = enrolments.filter(F.col("approved")).select("prog_id", "cust_id", F.col("route_id").alias("_er"),
-                                                     "enrolled_on")
+    route = F.col("route_id") if "route_id" in enrolled.columns else F.lit(None).cast("string")
+    e = enrolled.select(*KEY, route.alias("_er"), "enrolled_on")
     cad = F.broadcast(programmes.select("prog_id", "cadence"))
-    last = closings.groupBy("prog_id", "cust_id").agg(F.max("period_to").alias("_last"))
     o = (orders_any_status.join(cad, "prog_id")
          .filter((F.col("status") == ISSUED) | ((F.col("cadence") == "S") & (F.col("status") == VOID))))
-    j = (o.join(e, ["prog_id", "cust_id"])
+    j = (o.join(e, KEY)
           .filter((F.col("order_date") >= F.col("enrolled_on"))
                   & (F.col("_er").isNull() | (F.col("route_id") == F.col("_er"))))
-          .join(last, ["prog_id", "cust_id"], "left")
-          .filter((F.col("cadence") != "S") | F.col("_last").isNull() | (F.col("order_date") > F.col("_last"))))
-    return (j.groupBy("prog_id", "cust_id")
-             .agg(F.min(F.struct("order_date", "order_nbr")).alias("_f"))
-             .select("prog_id", "cust_id", F.col("_f.order_date").alias("first_order_date"),
-                     F.col("_f.order_nbr").alias("first_order_nbr")))
+          .join(last_closing(closed), KEY, "left")
+          .filter((F.col("cadence") != "S") | F.col("last_to").isNull() | (F.col("order_date") > F.col("last_to"))))
+    return (j.groupBy(*KEY).agg(F.min(F.struct("order_date", "order_nbr")).alias("_f"))
+             .select(*KEY, F.col("_f.order_date").alias("first_order_date"), F.col("_f.order_nbr").alias("first_order_nbr")))
 
 
 def _next_calendar_start(cadence: Column, last_to: Column) -> Column:
@@ -108,8 +159,7 @@ def _calendar_end(cadence: Column, start: Column) -> Column:
              .when(cadence == "C", F.date_sub(F.add_months(F.trunc(start, "year"), 12), 1)))
 
 
-def period_start(enrolments: DataFrame, closings: DataFrame, programmes: DataFrame, firsts: DataFrame,
-                 as_of) -> DataFrame:
+def period_start(enrolled: DataFrame, closed: DataFrame, programmes: DataFrame, firsts: DataFrame, as_of) -> DataFrame:
     """Start of each enrolment's next period.
 
     With N validity days: the first period starts at enrolment when N = 0,
@@ -120,9 +170,8 @@ def period_start(enrolments: DataFrame, closings: DataFrame, programmes: DataFra
     """
     clock = F.lit(as_of).cast("date")
     p = F.broadcast(programmes.select("prog_id", "cadence", "validity_days", "from_date", "to_date"))
-    last = closings.groupBy("prog_id", "cust_id").agg(F.max("period_to").alias("last_to"))
-    e = (enrolments.filter(F.col("approved")).select("prog_id", "branch_id", "cust_id", "enrolled_on")
-         .join(p, "prog_id").join(last, ["prog_id", "cust_id"], "left").join(firsts, ["prog_id", "cust_id"], "left"))
+    e = (enrolled.select(*KEY, "enrolled_on").join(p, "prog_id")
+         .join(last_closing(closed), KEY, "left").join(firsts, KEY, "left"))
     n = F.coalesce(F.col("validity_days"), F.lit(0))
     cad = F.col("cadence")
     first_start = F.when(n == 0, F.greatest("enrolled_on", "from_date")).otherwise(F.col("first_order_date"))
@@ -138,7 +187,7 @@ def period_start(enrolments: DataFrame, closings: DataFrame, programmes: DataFra
                                    "first_order_date", "period_from")
 
 
-def period_end(periods: DataFrame, overrides: DataFrame, as_of) -> DataFrame:
+def period_end(periods: DataFrame, overrides: DataFrame | None, as_of) -> DataFrame:
     """End of each period: a manual override wins; otherwise by cadence.
 
     S / O: the least of today, the programme end and (N > 0) first order + N.
@@ -152,46 +201,18 @@ def period_end(periods: DataFrame, overrides: DataFrame, as_of) -> DataFrame:
     calendar = F.least(_calendar_end(F.col("cadence"), F.col("period_from")),
                        F.when(n == 0, F.col("to_date")).otherwise(by_days))
     auto = F.when(F.col("cadence").isin("S", "O"), rolling).otherwise(calendar)
-    o = overrides.groupBy("prog_id", "cust_id").agg(F.max("period_end").alias("_manual"))
-    return (periods.join(o, ["prog_id", "cust_id"], "left")
+    if overrides is None:
+        return periods.withColumn("period_to", auto)
+    o = overrides.groupBy(*KEY).agg(F.max("period_end").alias("_manual"))
+    return (periods.join(o, KEY, "left")
                    .withColumn("period_to", F.coalesce(F.col("_manual"), auto)).drop("_manual"))
 
 
-def reward_balance(closings: DataFrame, levels: DataFrame, programmes: DataFrame,
-                   redemptions: DataFrame) -> DataFrame:
-    """Gross and available reward per closing.
-
-    Gross is round(percent x value / 100) for percent levels, else the flat
-    amount of the level reached; available is max(0, gross + returned - used).
-    """
-    lv = F.broadcast(levels.select("prog_id", "level_id", "reward_value"))
-    pt = F.broadcast(programmes.select("prog_id", "level_type"))
-    red = redemptions.groupBy("prog_id", "cust_id", "closed_on").agg(
-        F.sum("used").alias("used"), F.sum("returned").alias("returned"))
-    gross = F.when(F.col("level_type") == "P", F.round(F.col("reward_value") * F.col("value") / 100, 0)) \
-        .otherwise(F.col("reward_value"))
-    out = (closings.join(lv, ["prog_id", "level_id"], "left").join(pt, "prog_id")
-                   .join(red, ["prog_id", "cust_id", "closed_on"], "left")
-                   .withColumn("reward", F.coalesce(gross, F.lit(0)).cast("decimal(18,2)"))
-                   .withColumn("used", F.coalesce("used", F.lit(0)).cast("decimal(18,2)"))
-                   .withColumn("returned", F.coalesce("returned", F.lit(0)).cast("decimal(18,2)")))
-    return out.withColumn("available", F.greatest(F.col("reward") + F.col("returned") - F.col("used"),
-                                                  F.lit(0)).cast("decimal(18,2)"))
-
-
-def level_reached(values: DataFrame, levels: DataFrame) -> DataFrame:
-    """The highest level whose threshold the value reaches (NULL below every level)."""
-    lv = F.broadcast(levels.select(F.col("prog_id").alias("_lp"), F.col("level_id").alias("_l"), "threshold"))
-    j = values.join(lv, (F.col("prog_id") == F.col("_lp")) & (F.col("value") >= F.col("threshold")), "left") \
-        .drop("_lp")
-    keys = [c for c in values.columns]
-    return j.groupBy(*keys).agg(F.max(F.struct("threshold", "_l")).alias("_b")).select(
-        *keys, F.col("_b._l").alias("level_id"))
-
-
 def returns_of(invoices: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Issued returns and later cancellations of qualifying sales, as order rows of the return.
 
+    ``orders`` holds no sale that was cancelled the same day, so neither side of one appears.
+
     A CO / HK cancellation (same invoice number and series as the sale)
     reverses the whole sale line. An IR return names its sale and carries
     the returned quantity per item; the sale line's value and discount are
@@ -217,20 +238,19 @@ def returns_of(invoices: DataFrame, lines: DataFrame, orders: DataFrame) -> Data
     ir = (ir.withColumn("value", (F.col("value") * share).cast("decimal(18,2)"))
             .withColumn("disc_amt", (F.col("disc_amt") * share).cast("decimal(18,2)"))
             .withColumn("line_qty", F.least(F.col("_rq"), F.col("line_qty")).cast("decimal(18,4)")).drop("_rq"))
-    return (co.unionByName(ir.select(*co.columns))
-              .filter(F.col("return_date") > F.col("order_date")))
+    return co.unionByName(ir.select(*co.columns))
 
 
 def within_periods(rows: DataFrame, periods: DataFrame, date_col: str) -> DataFrame:
-    """Rows of a programme and customer dated inside one of its periods (period columns added).
+    """Rows of an enrolment dated inside one of its periods (period columns added).
 
     Periods are expanded to the months they touch and rows join them on
-    programme, customer and month, so a customer with years of closings
+    enrolment and month, so a customer with years of closings
     meets only the one or two periods of each row's month.
     """
     months = F.sequence(F.trunc("period_from", "month"), F.trunc("period_to", "month"), F.expr("INTERVAL 1 MONTH"))
     p = periods.select("*", F.explode(months).alias("_m"))
     r = rows.withColumn("_m", F.trunc(F.col(date_col), "month"))
-    return (r.join(p, ["prog_id", "cust_id", "_m"])
+    return (r.join(p, [*KEY, "_m"])
              .filter((F.col(date_col) >= F.col("period_from")) & (F.col(date_col) <= F.col("period_to")))
              .drop("_m"))

@@ -1,8 +1,8 @@
 """Loyalty reports: accumulated value, periods, closed results, open periods, order detail and progress.
 
-Programme data (programmes, items, enrolments, closings, levels,
-redemptions, overrides; see ``ordercash.operators.loyalty``) is passed as a
-:class:`Programmes` bundle of DataFrames next to the order tables.
+Enrolments, closings and spent rewards come from the loyalty ledger. What a
+programme is (its items, cadence and validity; see ``ordercash.operators.loyalty``)
+is passed as a :class:`Programmes` bundle of DataFrames next to the tables.
 """
 
 from __future__ import annotations
@@ -15,17 +15,14 @@ from ordercash.functions.codes import ISSUED, VOID
 from ordercash.functions.text import contains_folded
 from ordercash.operators import loyalty as ops
 from ordercash.operators.customers import current_versions
+from ordercash.plans import job
 
 
 @dataclass
 class Programmes:
     programmes: DataFrame
     items: DataFrame
-    enrolments: DataFrame
-    closings: DataFrame
-    levels: DataFrame
-    redemptions: DataFrame
-    overrides: DataFrame
+    overrides: DataFrame | None = None
 
 
 def orders(t, p: Programmes, statuses=(ISSUED,)) -> DataFrame:
@@ -33,53 +30,55 @@ def orders(t, p: Programmes, statuses=(ISSUED,)) -> DataFrame:
                                 statuses)
 
 
+def enrolled_orders(t, p: Programmes) -> DataFrame:
+    """Issued qualifying lines of customers who take part, from the day they enrolled on."""
+    enrolled = ops.enrolments(t.loyalty_ledger).select(*ops.KEY, "enrolled_on")
+    return orders(t, p).join(enrolled, ops.KEY).filter(F.col("order_date") >= F.col("enrolled_on")).drop("enrolled_on")
+
+
 def accumulation_value(t, p: Programmes) -> DataFrame:
-    """Value accumulated per programme and customer since the last closing."""
-    return ops.accumulation_value(ops.unsettled(orders(t, p), p.closings), p.programmes)
+    """Value accumulated per enrolment since its last closing."""
+    return ops.accumulation_value(ops.unsettled(enrolled_orders(t, p), ops.closings(t.loyalty_ledger)), p.programmes)
 
 
 def first_qualifying_order(t, p: Programmes) -> DataFrame:
     """Earliest qualifying order per enrolment."""
-    firsts = ops.first_orders(orders(t, p, (ISSUED, VOID)), p.enrolments, p.programmes, p.closings)
-    return p.enrolments.select("prog_id", "branch_id", "cust_id", "route_id", "enrolled_on").join(
-        firsts, ["prog_id", "cust_id"])
-
+    enrolled = ops.enrolments(t.loyalty_ledger)
+    firsts = ops.first_orders(orders(t, p, (ISSUED, VOID)), enrolled, p.programmes, ops.closings(t.loyalty_ledger))
+    return enrolled.join(firsts, ops.KEY)
 
-def loyalty_period_start(t, p: Programmes, as_of, all_orders: DataFrame | None = None) -> DataFrame:
-    """Start of the next period per enrolment.
 
-    ``all_orders`` (issued and void qualifying lines) may be passed when the
-    caller has derived them already, so they are derived once per report.
-    """
-    all_orders = all_orders if all_orders is not None else orders(t, p, (ISSUED, VOID))
-    firsts = ops.first_orders(all_orders, p.enrolments, p.programmes, p.closings)
-    return ops.period_start(p.enrolments, p.closings, p.programmes, firsts, as_of)
+def loyalty_period_start(t, p: Programmes, as_of) -> DataFrame:
+    """Start of the next period per enrolment."""
+    enrolled, closed = ops.enrolments(t.loyalty_ledger), ops.closings(t.loyalty_ledger)
+    firsts = ops.first_orders(orders(t, p, (ISSUED, VOID)), enrolled, p.programmes, closed)
+    return ops.period_start(enrolled, closed, p.programmes, firsts, as_of)
 
 
-def loyalty_period_end(t, p: Programmes, as_of, all_orders: DataFrame | None = None) -> DataFrame:
+def loyalty_period_end(t, p: Programmes, as_of) -> DataFrame:
     """Start and end of the next period per enrolment."""
-    return ops.period_end(loyalty_period_start(t, p, as_of, all_orders), p.overrides, as_of)
+    return ops.period_end(loyalty_period_start(t, p, as_of), p.overrides, as_of)
 
 
-def reward_balance(p: Programmes) -> DataFrame:
-    """Gross and available reward per closing."""
-    return ops.reward_balance(p.closings, p.levels, p.programmes, p.redemptions)
+@job
+def reward_balance(t) -> DataFrame:
+    """Granted, spent and available reward per closing, and what each enrolment may still spend."""
+    return ops.closings(t.loyalty_ledger).select(*ops.KEY, "line_ref", "closed_on", "level_id", "level_type", "value", "by_level",
+                                                 "reward", "returned", "used", "available", "open", "overspent")
 
 
-def loyalty_closed_results(t, p: Programmes, branches=None, province=None, text: str = "",
-                           closed_from=None, closed_to=None) -> DataFrame:
+@job
+def loyalty_closed_results(t, branches=None, province=None, text: str = "", closed_from=None, closed_to=None) -> DataFrame:
     """Closed periods per customer with level, lifetime value and used and available reward, under filters.
 
     Filters: branches, province (state), a name or id search ignoring case
-    and accents, and a closing-date range; each is optional.
+    and accents, and a closing-date range; each is optional. The lifetime
+    value covers all closings of the enrolment, whatever the filters.
     """
-    res = reward_balance(p)
-    lifetime = p.closings.groupBy("prog_id", "cust_id").agg(F.sum("value").cast("decimal(18,2)").alias("lifetime_value"))
-    cust = current_versions(t.customers).select(F.upper(F.trim("cust_id")).alias("cust_id"), "cust_name",
-                                                "state", F.col("branch_id").alias("cust_branch"))
-    out = res.join(lifetime, ["prog_id", "cust_id"]).join(cust, "cust_id", "left")
+    cust = current_versions(t.customers).select(F.upper(F.trim("cust_id")).alias("cust_id"), "cust_name", "state")
+    out = ops.closings(t.loyalty_ledger).join(cust, "cust_id", "left")
     if branches:
-        out = out.filter(F.col("cust_branch").isin(*branches))
+        out = out.filter(F.col("branch_id").isin(*branches))
     if province:
         out = out.filter(F.col("state") == province)
     if text:
@@ -88,57 +87,48 @@ def loyalty_closed_results(t, p: Programmes, branches=None, province=None, text:
         out = out.filter(F.col("closed_on") >= F.lit(closed_from).cast("date"))
     if closed_to is not None:
         out = out.filter(F.col("closed_on") <= F.lit(closed_to).cast("date"))
-    return out.select("prog_id", "cust_id", "cust_name", "cust_branch", "state", "period_from", "period_to",
-                      "closed_on", "level_id", "value", "lifetime_value", "reward", "used", "returned", "available")
+    return out.select(*ops.KEY, "cust_name", "state", "line_ref", "period_from", "period_to", "closed_on", "level_id", "level_descr",
+                      "enrolled_level", "value", "lifetime_value", "by_level", "reward", "returned", "used", "available")
 
 
 def loyalty_open_periods(t, p: Programmes, as_of) -> DataFrame:
     """The next period to close per enrolled customer; value and reward are placeholders (0)."""
-    per = loyalty_period_end(t, p, as_of)
     zero = F.lit(0).cast("decimal(18,2)")
-    return per.select("prog_id", "branch_id", "cust_id", "cadence", "period_from", "period_to",
-                      "first_order_date", zero.alias("value"), zero.alias("reward"))
+    return loyalty_period_end(t, p, as_of).select(*ops.KEY, "cadence", "period_from", "period_to", "first_order_date",
+                                                  zero.alias("value"), zero.alias("reward"))
 
 
 def loyalty_order_detail(t, p: Programmes, as_of) -> DataFrame:
-    """Orders behind closed results, and open sales and returns within each customer's open period.
+    """Orders behind closed results, and open sales and returns within each enrolment's open period.
 
     Amounts are unsigned; ``mode`` is 'closed' or 'open' and ``kind`` 'sale'
-    or 'return'. A closed row is selected when its order counted in the
-    closing; an open row when its date lies in the open window.
+    or 'return'.
     """
-    all_orders = orders(t, p, (ISSUED, VOID))
-    o = all_orders.filter(F.col("status") == ISSUED)
-    closed = (ops.within_periods(o, p.closings.select("prog_id", "cust_id", "period_from", "period_to", "closed_on"),
-                                 "order_date")
-               .select("prog_id", "cust_id", "branch_id", "order_nbr", "order_date", "invt_id", "line_ref",
-                       "value", "disc_amt", F.lit("closed").alias("mode"), F.lit("sale").alias("kind"),
-                       F.lit(True).alias("selected")))
-    windows = loyalty_period_end(t, p, as_of, all_orders).select("prog_id", "cust_id", "period_from", "period_to")
-    open_sales = ops.within_periods(o, windows, "order_date")
-    rets = ops.within_periods(ops.returns_of(t.invoices, t.invoice_lines, o).drop("period_from", "period_to"),
-                              windows, "return_date")
-    sel = F.lit(True)
-    opened = open_sales.select("prog_id", "cust_id", "branch_id", "order_nbr", "order_date", "invt_id", "line_ref",
-                               "value", "disc_amt", F.lit("open").alias("mode"), F.lit("sale").alias("kind"),
-                               sel.alias("selected"))
-    returned = rets.select("prog_id", "cust_id", "branch_id", F.col("return_nbr").alias("order_nbr"),
-                           F.col("return_date").alias("order_date"), "invt_id", "line_ref", "value", "disc_amt",
-                           F.lit("open").alias("mode"), F.lit("return").alias("kind"), sel.alias("selected"))
-    return closed.unionByName(opened).unionByName(returned)
+    o = enrolled_orders(t, p)
+    rets = ops.returns_of(t.invoices, t.invoice_lines, o).drop("order_date").withColumnRenamed("return_date", "order_date")
+    rows = o.withColumn("kind", F.lit("sale")).unionByName(
+        rets.withColumn("order_nbr", F.col("return_nbr")).withColumn("kind", F.lit("return")), allowMissingColumns=True)
+    periods = ops.closings(t.loyalty_ledger).select(*ops.KEY, "period_from", "period_to", F.lit("closed").alias("mode")).unionByName(
+        loyalty_period_end(t, p, as_of).select(*ops.KEY, "period_from", "period_to", F.lit("open").alias("mode")))
+    return (ops.within_periods(rows, periods, "order_date")
+               .filter((F.col("mode") == "open") | (F.col("kind") == "sale"))
+               .select(*ops.KEY, "order_nbr", "order_date", "invt_id", "line_ref", "value", "disc_amt", "mode", "kind"))
 
 
 def loyalty_progress(t, p: Programmes) -> DataFrame:
-    """Open contributions per order: sales positive, later returns with value, quantity and discount negated."""
-    o = ops.unsettled(orders(t, p), p.closings)
-    sales = o.select("prog_id", "cust_id", "branch_id", "order_nbr", "order_date", F.lit("sale").alias("kind"),
-                     "line_qty", "value", "disc_amt")
-    rets = ops.returns_of(t.invoices, t.invoice_lines, o).select(
-        "prog_id", "cust_id", "branch_id", F.col("return_nbr").alias("order_nbr"),
-        F.col("return_date").alias("order_date"), F.lit("return").alias("kind"), (-F.col("line_qty")).alias("line_qty"),
-        (-F.col("value")).alias("value"), (-F.col("disc_amt")).alias("disc_amt"))
+    """Open contributions per order: sales positive, returns with quantity, value and discount negated.
+
+    A return counts when it came after the last closing, also if its sale was
+    settled before.
+    """
+    o, closed = enrolled_orders(t, p), ops.closings(t.loyalty_ledger)
+    sales = ops.unsettled(o, closed).select(*ops.KEY, "order_nbr", "order_date", F.lit("sale").alias("kind"), "line_qty", "value",
+                                            "disc_amt")
+    rets = ops.unsettled(ops.returns_of(t.invoices, t.invoice_lines, o), closed, "return_date").select(
+        *ops.KEY, F.col("return_nbr").alias("order_nbr"), F.col("return_date").alias("order_date"), F.lit("return").alias("kind"),
+        (-F.col("line_qty")).alias("line_qty"), (-F.col("value")).alias("value"), (-F.col("disc_amt")).alias("disc_amt"))
     return (sales.unionByName(rets)
-                 .groupBy("prog_id", "cust_id", "branch_id", "order_nbr", "order_date", "kind")
+                 .groupBy(*ops.KEY, "order_nbr", "order_date", "kind")
                  .agg(F.sum("line_qty").cast("decimal(18,4)").alias("qty"),
                       F.sum("value").cast("decimal(18,2)").alias("value"),
                       F.sum("disc_amt").cast("decimal(18,2)").alias("discount")))

@@ -82,6 +82,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "invoice_discounts": _schema(
         ("branch_id", S), ("order_nbr", S), ("disc_ref", S), ("programme_id", S), ("family", S),
         ("disc_level", S), ("line_refs", T.ArrayType(S)), ("free_item_id", S), ("disc_pct", Q), ("disc_amt", M)),
+    "loyalty_ledger": _schema(
+        ("programme_id", S), ("branch_id", S), ("cust_id", S), ("entry_type", S), ("line_ref", S), ("redeem_ref", S),
+        ("entry_date", D), ("status", S), ("level_id", S), ("level_descr", S), ("level_type", S), ("bonus", Q),
+        ("from_date", D), ("to_date", D), ("amt", M), ("reward", M), ("reward_back", M), ("order_nbr", S)),
+    "order_log": _schema(
+        ("branch_id", S), ("order_nbr", S), ("log_type", S), ("crtd_datetime", TS), ("slsper_id", S), ("note", S),
+        ("distance_m", I), ("ar_bat_nbr", S), ("ar_ref_nbr", S), ("receive_amt", M), ("reason_code", S)),
     "payment_details": _schema(
         ("branch_id", S), ("bat_nbr", S), ("adjd_bat_nbr", S), ("adjd_ref_nbr", S), ("adjg_bat_nbr", S),
         ("adjg_ref_nbr", S), ("line_ref", S), ("batch_status", S), ("account_id", S), ("amt", M), ("crtd_datetime", TS)),
