@@ -14,12 +14,15 @@ delivered       completed delivery attempt                         book driver
 collected       the settling payment document is created           rep on the receivable
 returned        later cancellation of the sale, in full; or each     rep on the receivable
                 return of goods, at its own credit
-listed          the application of the payment is recorded         rep on the receivable
-confirmed       payment date of the application                    rep on the receivable
+listed          the payment is put on a list (batch)                rep on the receivable
+confirmed       payment date, once that list is confirmed           rep on the receivable
 ==============  =================================================  ==========================
 
-Every sale adds its amount once, as opening or when dispatched. Cancelled sales
-get no delivered, collected, listed or confirmed events.
+A sale enters with its amount once, as opening or when dispatched; one that is
+neither (no closed book yet) has no events at all. Cancelled sales get no
+delivered, collected, listed or confirmed events. Credits for returned goods
+count as returned only, not as payments too, and of a payment only what its
+account lines carry outside void lists and other income (see ``applications``).
 Every join uses the full composite key; nothing is collected to the driver.
 """
 
@@ -28,6 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ordercash.functions.codes import BOOK_CLOSED, DELIVERED, ISSUED, ROLLING_TERMS, SALE_TYPES
+from ordercash.functions.dates import in_days
 from ordercash.functions.text import norm_key
 from ordercash.operators import sales as sales_ops
 from ordercash.operators.receivables import counted_adjustments
@@ -93,22 +97,76 @@ def books_per_request(books: DataFrame, deliveries: DataFrame) -> DataFrame:
                                                  "delivered_at")).alias("books")))
 
 
-def applications_per_document(docs: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Counted applications settling each document: amount, recorded day, payment day, receipt day.
+APPLICATION = ["branch_id", "bat_nbr", "adjd_bat_nbr", "adjd_ref_nbr", "adjg_bat_nbr", "adjg_ref_nbr"]
+
+
+def applications(adjustments: DataFrame, details: DataFrame) -> DataFrame:
+    """What each application of a payment or credit really applied, when it was listed and whether it is confirmed.
+
+    The amount comes from the account lines of the application, without other
+    income (account 711) and void batches, or from its header when it has
+    none. Reversed and repeated applications are ignored, and so are those
+    that went to void batches or other income alone.
+    """
+    counts = (F.col("batch_status") != "V") & ~F.col("account_id").eqNullSafe("711")
+    lines = details.groupBy(*APPLICATION).agg(
+        F.count_if(counts).alias("_counted"), F.sum(F.when(counts, F.col("amt"))).alias("_amt"),
+        F.min(F.when(counts, F.col("crtd_datetime"))).alias("_listed"),
+        F.max(counts & (F.col("batch_status") == "C")).alias("_confirmed"))
+    headers = counted_adjustments(adjustments).groupBy(*APPLICATION).agg(
+        F.sum("adj_amt").alias("adj_amt"), F.min("crtd_datetime").alias("crtd_datetime"), F.max("adjg_doc_date").alias("paid_on"))
+    return (headers.join(lines, APPLICATION, "left").filter("_counted is null or _counted > 0")
+                   .select(*APPLICATION, F.coalesce("_amt", "adj_amt").alias("applied"),
+                           F.to_date(F.coalesce("_listed", "crtd_datetime")).alias("listed_on"), "paid_on",
+                           F.coalesce("_confirmed", F.lit(True)).alias("is_confirmed")))
+
+
+def payments_per_document(docs: DataFrame, adjustments: DataFrame, details: DataFrame) -> DataFrame:
+    """Payments applied to each document: amount, days of listing, payment and receipt, and whether confirmed.
 
     The receipt day is the creation day of the settling payment document.
-    One short list per document.
+    Applied credits are no payments. One short list per document.
+    """
+    settling = docs.select("branch_id", F.col("bat_nbr").alias("adjg_bat_nbr"), F.col("ref_nbr").alias("adjg_ref_nbr"), "doc_type",
+                           F.to_date("crtd_datetime").alias("reported_on"))
+    return (applications(adjustments, details).join(settling, ["branch_id", "adjg_bat_nbr", "adjg_ref_nbr"], "left")
+            .filter(F.coalesce(F.col("doc_type"), F.lit("PP")) != "CM")
+            .groupBy("branch_id", F.col("adjd_bat_nbr").alias("bat_nbr"), F.col("adjd_ref_nbr").alias("ref_nbr"))
+            .agg(F.collect_list(F.struct("applied", "listed_on", "paid_on", "reported_on", "is_confirmed")).alias("apps")))
+
+
+def sales_with_events(invoices: DataFrame, docs: DataFrame, adjustments: DataFrame, details: DataFrame, books: DataFrame,
+                      deliveries: DataFrame, start, end) -> DataFrame:
+    """Keys of the sales that may have an event from ``start`` to ``end``, found from keys and dates alone.
+
+    Every date that can date an event is tested where it is stored, so the
+    filters reach the scans. Columns: branch_id, invoice_nbr, request_nbr,
+    bat_nbr, ref_nbr, invc_nbr, invc_note.
     """
-    adj = counted_adjustments(adjustments).select(
-        "branch_id", F.col("adjd_bat_nbr").alias("bat_nbr"), F.col("adjd_ref_nbr").alias("ref_nbr"),
-        "adjg_bat_nbr", "adjg_ref_nbr", F.col("adj_amt").alias("applied"),
-        F.to_date("crtd_datetime").alias("listed_on"), F.col("adjg_doc_date").alias("paid_on"))
-    payers = docs.filter(F.col("doc_type") == "PP").select(
-        "branch_id", F.col("bat_nbr").alias("adjg_bat_nbr"), F.col("ref_nbr").alias("adjg_ref_nbr"),
-        F.to_date("crtd_datetime").alias("reported_on"))
-    return (adj.join(payers, ["branch_id", "adjg_bat_nbr", "adjg_ref_nbr"], "left")
-               .groupBy("branch_id", "bat_nbr", "ref_nbr")
-               .agg(F.collect_list(F.struct("applied", "listed_on", "paid_on", "reported_on")).alias("apps")))
+    def within(column: str):
+        return in_days(column, start, end)
+
+    issued = invoices.filter(F.col("status") == ISSUED)
+    sales = issued.filter(F.col("order_type").isin(*SALE_TYPES)).select(
+        "branch_id", F.col("order_nbr").alias("invoice_nbr"), F.col("orig_order_nbr").alias("request_nbr"),
+        F.col("ar_bat_nbr").alias("bat_nbr"), F.col("ar_ref_nbr").alias("ref_nbr"), "invc_nbr", "invc_note", "order_date")
+    others = issued.filter(~F.col("order_type").isin(*SALE_TYPES) & within("order_date"))
+    booked = deliveries.join(books.filter(within("issue_date")), ["branch_id", "bat_nbr"], "left_semi")
+    requests = deliveries.filter(within("lupd_datetime")).select("branch_id", "order_nbr").union(booked.select("branch_id", "order_nbr"))
+    settled = [F.col("adjd_bat_nbr").alias("bat_nbr"), F.col("adjd_ref_nbr").alias("ref_nbr")]
+    received = docs.filter(within("crtd_datetime")).select(
+        "branch_id", F.col("bat_nbr").alias("adjg_bat_nbr"), F.col("ref_nbr").alias("adjg_ref_nbr"))
+    documents = (docs.filter(within("doc_date")).select("branch_id", "bat_nbr", "ref_nbr")
+                 .union(details.filter(within("crtd_datetime")).select("branch_id", *settled))
+                 .union(adjustments.filter(within("crtd_datetime") | within("adjg_doc_date")).select("branch_id", *settled))
+                 .union(adjustments.join(received, received.columns, "left_semi").select("branch_id", *settled)))
+    return (sales.filter(within("order_date"))
+            .union(sales.join(requests.withColumnRenamed("order_nbr", "request_nbr"), ["branch_id", "request_nbr"], "left_semi").select(*sales.columns))
+            .union(sales.join(documents, ["branch_id", "bat_nbr", "ref_nbr"], "left_semi").select(*sales.columns))
+            .union(sales.join(others, ["branch_id", "invc_nbr", "invc_note"], "left_semi").select(*sales.columns))
+            .union(sales.join(others.select("branch_id", F.col("orig_order_nbr").alias("invoice_nbr")),
+                              ["branch_id", "invoice_nbr"], "left_semi").select(*sales.columns))
+            .drop("order_date").distinct())
 
 
 def _ev(name, date, amount, collector, unit=None):
@@ -117,7 +175,7 @@ def _ev(name, date, amount, collector, unit=None):
                     (unit if unit is not None else F.lit(None).cast("string")).alias("delivery_unit"))
 
 
-def debt_events(invoices: DataFrame, docs: DataFrame, adjustments: DataFrame, books: DataFrame,
+def debt_events(invoices: DataFrame, docs: DataFrame, adjustments: DataFrame, details: DataFrame, books: DataFrame,
                 deliveries: DataFrame, cutover) -> DataFrame:
     """All dated debt events of every issued sale invoice (see the module table).
 
@@ -129,14 +187,15 @@ def debt_events(invoices: DataFrame, docs: DataFrame, adjustments: DataFrame, bo
              .join(cancelled_sales(invoices), ["branch_id", "invoice_nbr"], "left")
              .join(credits_per_sale(invoices, docs), ["branch_id", "invoice_nbr"], "left")
              .join(books_per_request(books, deliveries), ["branch_id", "request_nbr"], "left")
-             .join(applications_per_document(docs, adjustments), ["branch_id", "bat_nbr", "ref_nbr"], "left"))
+             .join(payments_per_document(docs, adjustments, details), ["branch_id", "bat_nbr", "ref_nbr"], "left"))
     amt, rep = F.col("amount"), F.col("rep")
-    kept = F.col("return_date").isNull()
     empty = F.array().cast("array<struct<event:string,event_date:date,amount:decimal(18,2),"
                            "collector:string,delivery_unit:string>>")
     bks = F.coalesce(F.col("books"), F.array())
     apps = F.coalesce(F.col("apps"), F.array())
     before = F.col("sale_date") < F.lit(cutover).cast("date")
+    owed = before | (F.size(bks) > 0)
+    kept = owed & F.col("return_date").isNull()
     first_book = F.array_min(F.transform(bks, lambda b: F.struct(b["issued"], b["driver"], b["delivery_unit"])))
 
     def when(cond, arr):
@@ -151,11 +210,12 @@ def debt_events(invoices: DataFrame, docs: DataFrame, adjustments: DataFrame, bo
                                              b["delivery_unit"]))),
         when(kept, F.transform(F.filter(apps, lambda a: a["reported_on"].isNotNull()),
                                lambda a: _ev("collected", a["reported_on"], a["applied"], rep))),
-        when(~kept, F.array(_ev("returned", F.col("return_date"), amt, rep))),
+        when(owed & F.col("return_date").isNotNull(), F.array(_ev("returned", F.col("return_date"), amt, rep))),
         when(kept & F.col("credits").isNotNull(),
              F.transform("credits", lambda c: _ev("returned", c["credited_on"], c["credit"], rep))),
         when(kept, F.transform(apps, lambda a: _ev("listed", a["listed_on"], a["applied"], rep))),
-        when(kept, F.transform(apps, lambda a: _ev("confirmed", a["paid_on"], a["applied"], rep))))
+        when(kept, F.transform(F.filter(apps, lambda a: a["is_confirmed"]),
+                               lambda a: _ev("confirmed", a["paid_on"], a["applied"], rep))))
     out = spine.select("*", F.explode(events).alias("_e"))
     return out.select("branch_id", "request_nbr", "invoice_nbr", "bat_nbr", "ref_nbr", "cust_id", "rep",
                       "_e.collector", "_e.delivery_unit", "_e.event", "_e.event_date", "_e.amount", "due_date",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ordercash.functions.codes import DELIVERED, DELIVERY_TEAM_TERMS
+from ordercash.functions.codes import CANCEL_TYPES, DELIVERED, DELIVERY_TEAM_TERMS, SALE_TYPES
 from ordercash.functions.dates import check_window
 from ordercash.functions.text import norm_key
 from ordercash.operators import debt as ops
@@ -16,6 +16,7 @@ from ordercash.operators.relational import top_row_agg
 from ordercash.operators.sales import customer_as_of
 from ordercash.plans import job
 from ordercash.plans.sales import sales_hierarchy
+from ordercash.session import staged
 
 
 def default_cutover(t):
@@ -34,9 +35,24 @@ def _window(events: DataFrame, start, end) -> DataFrame:
 
 
 def _events(t, start, end, cutover):
+    """Events in the window; only sales that have one in it are put together."""
     cutover = cutover if cutover is not None else default_cutover(t)
-    ev = ops.debt_events(t.invoices, t.ar_documents, t.adjustments, t.books, t.deliveries, cutover)
-    return _window(ev, start, end)
+    invoices, adjustments, details, deliveries = t.invoices, t.adjustments, t.payment_details, t.deliveries
+    if start is not None or end is not None:
+        check_window(start, end)
+        keys = staged(ops.sales_with_events(invoices, t.ar_documents, adjustments, details, t.books, deliveries, start, end), "sales")
+        settled = keys.select("branch_id", F.col("bat_nbr").alias("adjd_bat_nbr"), F.col("ref_nbr").alias("adjd_ref_nbr"))
+        is_sale = F.col("order_type").isin(*SALE_TYPES)
+        returned = keys.select("branch_id", F.col("invoice_nbr").alias("orig_order_nbr"))
+        invoices = (invoices.filter(is_sale | F.col("order_type").isin(*CANCEL_TYPES))
+                    .join(keys, ["branch_id", "invc_nbr", "invc_note"], "left_semi").select(*invoices.columns)
+                    .unionByName(invoices.filter(~is_sale & ~F.col("order_type").isin(*CANCEL_TYPES))
+                                 .join(returned, returned.columns, "left_semi").select(*invoices.columns)))
+        adjustments = adjustments.join(settled, settled.columns, "left_semi").select(*adjustments.columns)
+        details = details.join(settled, settled.columns, "left_semi").select(*details.columns)
+        deliveries = deliveries.join(keys.select("branch_id", F.col("request_nbr").alias("order_nbr")), ["branch_id", "order_nbr"],
+                                     "left_semi").select(*deliveries.columns)
+    return _window(ops.debt_events(invoices, t.ar_documents, adjustments, details, t.books, deliveries, cutover), start, end)
 
 
 @job
@@ -137,29 +153,16 @@ def debt_aging(t, as_of=None) -> DataFrame:
 
 @job
 def payment_application(t) -> DataFrame:
-    """Applied amount per payment, with its listed and confirmed dates.
-
-    The amount comes from the account lines of each application, without
-    other income (account 711) and void batches, or from its header when it
-    has none. Reversed and repeated applications are ignored, and so are
-    those that went to other income alone. Listed is the day the first
-    application was recorded; confirmed is the last payment date of a
-    confirmed batch.
+    """Applied amount per payment, with its listed and confirmed dates (see ``operators.debt.applications``).
+
+    Listed is the day the first application was recorded; confirmed is the
+    last payment date of a confirmed batch.
     """
-    key = ["branch_id", "bat_nbr", "adjd_bat_nbr", "adjd_ref_nbr", "adjg_bat_nbr", "adjg_ref_nbr"]
-    counts = (F.col("batch_status") != "V") & ~F.col("account_id").eqNullSafe("711")
-    lines = t.payment_details.groupBy(*key).agg(
-        F.count_if(counts).alias("_counted"), F.sum(F.when(counts, F.col("amt"))).alias("_amt"),
-        F.min(F.when(counts, F.col("crtd_datetime"))).alias("_listed"),
-        F.max(counts & (F.col("batch_status") == "C")).alias("_confirmed"))
-    headers = ar.counted_adjustments(t.adjustments).groupBy(*key).agg(
-        F.sum("adj_amt").alias("adj_amt"), F.min("crtd_datetime").alias("crtd_datetime"), F.max("adjg_doc_date").alias("paid_on"))
-    applied = headers.join(lines, key, "left").filter("_counted is null or _counted > 0")
-    return (applied.groupBy("branch_id", F.col("adjg_bat_nbr").alias("bat_nbr"), F.col("adjg_ref_nbr").alias("ref_nbr"))
-                   .agg(F.sum(F.coalesce("_amt", "adj_amt")).cast("decimal(18,2)").alias("applied"),
-                        F.count(F.lit(1)).alias("documents"),
-                        F.min(F.to_date(F.coalesce("_listed", "crtd_datetime"))).alias("listed_date"),
-                        F.max(F.when(F.coalesce("_confirmed", F.lit(True)), F.col("paid_on"))).alias("confirmed_date")))
+    return (ops.applications(t.adjustments, t.payment_details)
+            .groupBy("branch_id", F.col("adjg_bat_nbr").alias("bat_nbr"), F.col("adjg_ref_nbr").alias("ref_nbr"))
+            .agg(F.sum("applied").cast("decimal(18,2)").alias("applied"), F.count(F.lit(1)).alias("documents"),
+                 F.min("listed_on").alias("listed_date"),
+                 F.max(F.when(F.col("is_confirmed"), F.col("paid_on"))).alias("confirmed_date")))
 
 
 def _last_two_notes(checkins: DataFrame) -> DataFrame:
