@@ -255,6 +255,28 @@ def _edge_state(edges: DataFrame) -> tuple:
                            F.sum(F.hash("a", "b").cast("long"))).first())
 
 
+def all_above(members: DataFrame, superiors: DataFrame, member: str = "member", superior: str = "superior") -> DataFrame:
+    """Everyone above each member, at any depth: (member, above, levels).
+
+    ``superiors`` names at most one superior per person. ``levels`` is the
+    number of steps up, and 0 for the member itself. People in a circle are
+    above each other. Each round doubles the steps looked up, so the rounds
+    grow with the logarithm of the deepest chain; the result of each is
+    written to the shared folder.
+    """
+    step = staged(superiors.select(F.col(member).alias("p"), F.col(superior).alias("q")), "superiors")
+    found = staged(members.select(F.col(member).alias("m")).distinct().select("m", F.col("m").alias("a"), F.lit(0).alias("levels")), "above")
+    count, length = found.count(), 1
+    while True:
+        higher = found.join(step, F.col("a") == F.col("p")).select("m", F.col("q").alias("a"), (F.col("levels") + length).alias("levels"))
+        found = staged(found.unionAll(higher).groupBy("m", "a").agg(F.min("levels").alias("levels")), "above")
+        before, count = count, found.count()
+        if count == before:
+            return found.select(F.col("m").alias(member), F.col("a").alias("above"), "levels")
+        far = step.select(F.col("p").alias("_p"), F.col("q").alias("_q"))
+        step, length = staged(step.join(far, F.col("q") == F.col("_p")).select("p", F.col("_q").alias("q")), "superiors"), 2 * length
+
+
 # ------------------------------------------------------------------ ranges
 
 

@@ -8,7 +8,7 @@ from ordercash.functions.codes import CANCEL_TYPES, ISSUED, REVERSING_TYPES, SAL
 from ordercash.functions.dates import check_window, in_days, month_start, sunday_week
 from ordercash.functions.text import norm_key
 from ordercash.operators import sales as ops
-from ordercash.operators.relational import dense_rank_global, not_in, top_row_agg
+from ordercash.operators.relational import all_above, dense_rank_global, not_in, top_row_agg
 from ordercash.plans import job
 
 
@@ -331,6 +331,28 @@ def sales_hierarchy(t) -> DataFrame:
                  .select("slsper_id", "_last.sup_id", "_last.asm", "_last.rsm", "lines", "supervisors"))
 
 
+@job
+def visible_reps(t, user_id: str | None = None) -> DataFrame:
+    """The sales reps whose data each user may see: themselves and everyone below them, at any depth.
+
+    Invoice lines say who reports to whom: rep to supervisor, supervisor to
+    area manager, area manager to region manager. The line of the latest
+    invoice that names a person's superior decides. ``levels`` counts the
+    steps from the rep up to the user. ``user_id`` limits the result to one user.
+    """
+    lines = t.invoice_lines.select("branch_id", "order_nbr", "line_ref", "slsper_id", "sup_id", "asm", "rsm").join(
+        t.invoices.select("branch_id", "order_nbr", "crtd_datetime"), ["branch_id", "order_nbr"])
+    chain = ["slsper_id", "sup_id", "asm", "rsm"]
+    pairs = F.array(*[F.struct(F.col(a).alias("member"), F.col(b).alias("superior")) for a, b in zip(chain, chain[1:], strict=False)])
+    named = (lines.select("crtd_datetime", "order_nbr", "branch_id", "line_ref", F.explode(pairs).alias("p"))
+             .select("*", "p.*").filter("trim(member) != '' and trim(superior) != '' and member != superior"))
+    order = [F.col(c) for c in ("crtd_datetime", "order_nbr", "branch_id", "line_ref")]
+    superiors = named.groupBy("member").agg(top_row_agg(order, ["superior"]).alias("_t")).select("member", "_t.superior")
+    reps = lines.select(F.col("slsper_id").alias("member")).filter("trim(member) != ''")
+    seen = all_above(reps, superiors).select(F.col("above").alias("user_id"), F.col("member").alias("slsper_id"), "levels")
+    return seen if user_id is None else seen.filter(F.col("user_id") == user_id)
+
+
 def sell_out_as_booked(t, start, end, branches=None) -> DataFrame:
     """Sell-out of a report run's scope as it stood when each invoice was created.
 

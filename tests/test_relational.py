@@ -1,6 +1,7 @@
 """Generic relational operators on small hand-built frames, including NULLs, ties and boundaries."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -71,3 +72,19 @@ def test_dense_rank_shares_numbers_for_equal_pairs(spark):
                                "b string, d date, n string")
     got = {(r.b, r.n): r.seq for r in rel.dense_rank_global(df, "d", "n", partitions=3).collect()}
     assert got == {("B1", "N9"): 1, ("B1", "N0"): 2, ("B1", "N1"): 3, ("B2", "N1"): 3}
+
+
+def test_all_above_at_any_depth_and_in_circles(spark):
+    rng = random.Random(3)
+    up = {i: rng.randrange(60) for i in range(60)} | {i: i + 1 for i in range(100, 140)} | {200: 201, 201: 202, 202: 200}
+    up = {a: b for a, b in up.items() if a != b}
+    members = [*range(0, 60, 2), 100, 110, 200, 999]
+    want = set()
+    for m in members:
+        at, levels = m, 0
+        while at is not None and (m, at) not in {(a, b) for a, b, _ in want}:
+            want.add((m, at, levels))
+            at, levels = up.get(at), levels + 1
+    got = rel.all_above(spark.createDataFrame([(m,) for m in members + members], "member int"),
+                               spark.createDataFrame(list(up.items()), "member int, superior int"))
+    assert {tuple(r) for r in got.collect()} == want and got.count() == len(want)
