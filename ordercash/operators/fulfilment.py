@@ -44,7 +44,7 @@ def with_books(deliveries: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def delivery_summary(deliveries: DataFrame, books: DataFrame) -> DataFrame:
-    """Everything per request that status, completion, milestones and problems need, in one pass.
+    """Everything per request that status, completion and milestones need, in one pass.
 
     One aggregation over the attempts joined to their books, by request:
 
@@ -53,8 +53,7 @@ def delivery_summary(deliveries: DataFrame, books: DataFrame) -> DataFrame:
     * ``delivered_at``: the first completed attempt's last update;
     * ``handed_at``: the earliest closing of a closed outside-carrier book;
     * ``finished``: the attempt a finished order ends with (a completed one,
-      else one in a closed outside-carrier book);
-    * ``problem``: the latest refused, declined or abandoned attempt.
+      else one in a closed outside-carrier book).
     """
     rows = with_books(deliveries, books)
     done = F.col("status") == DELIVERED
@@ -67,9 +66,7 @@ def delivery_summary(deliveries: DataFrame, books: DataFrame) -> DataFrame:
         F.max(F.when(done | carrier, F.struct(done.alias("done"), carrier.alias("carrier"), F.col("book_created"),
                                              F.col("sequence"), F.col("bat_nbr"), F.col("lupd_datetime"),
                                              F.col("book_issued"), F.col("book_closed_at"),
-                                             F.col("book_unit")))).alias("finished"),
-        F.max(F.when(F.col("status").isin("D", "R", "E"),
-                     F.struct(F.col("lupd_datetime"), F.col("sequence"), F.col("status")))).alias("problem"))
+                                             F.col("book_unit")))).alias("finished"))
 
 
 def last_delivery_per_request(deliveries: DataFrame, books: DataFrame, summary: DataFrame | None = None) -> DataFrame:

@@ -6,19 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ordercash.functions.codes import CANCEL_TYPES, DELIVERED, DELIVERY_TEAM_TERMS, SALE_TYPES
+from ordercash.functions.codes import CANCEL_TYPES, DELIVERED, SALE_TYPES
 from ordercash.functions.dates import check_window
 from ordercash.functions.text import norm_key
 from ordercash.operators import debt as ops
 from ordercash.operators import receivables as ar
 from ordercash.operators.customers import credit_days, payment_class
-from ordercash.operators.relational import top_row_agg
+from ordercash.operators.relational import last_two, top_row_agg
 from ordercash.operators.sales import customer_as_of
 from ordercash.plans import job
 from ordercash.plans.sales import sales_hierarchy
 from ordercash.session import staged
 
 
+DOCUMENT = ["branch_id", "bat_nbr", "ref_nbr"]
+
+
 def default_cutover(t):
     """First day of the second month of sales: earlier sales count as opening debt."""
     row = t.invoices.agg(F.add_months(F.trunc(F.min("order_date"), "month"), 1).alias("c")).first()
@@ -165,35 +168,23 @@ def payment_application(t) -> DataFrame:
                  F.max(F.when(F.col("is_confirmed"), F.col("paid_on"))).alias("confirmed_date")))
 
 
-def _last_two_notes(checkins: DataFrame) -> DataFrame:
-    """Latest and previous non-blank check-in note per branch and customer.
-
-    Two aggregations (latest, then latest before it) instead of a window,
-    so a customer with a huge share of check-ins is combined map-side.
-    """
-    notes = (checkins.filter(F.trim("note") != "")
-             .select("branch_id", norm_key("cust_id").alias("cust_id"), "update_time", "note"))
-    first = (notes.groupBy("branch_id", "cust_id")
-                  .agg(F.max(F.struct("update_time", "note")).alias("_l")))
-    second = (notes.join(first, ["branch_id", "cust_id"])
-                   .filter(F.struct("update_time", "note") < F.col("_l"))
-                   .groupBy("branch_id", "cust_id").agg(F.max(F.struct("update_time", "note")).alias("_p")))
-    return (first.join(second, ["branch_id", "cust_id"], "left")
-                 .select("branch_id", "cust_id", F.col("_l.note").alias("last_note"),
-                         F.col("_p.note").alias("previous_note")))
-
-
 @job
 def collection_worklist(t, as_of=None, min_balance: int = 1000) -> DataFrame:
-    """Delivery-team debts above ``min_balance`` due by the business date, with visit, notes and contacts.
+    """Delivery-team debts above ``min_balance`` due by the business date, with visit, explanations and contacts.
+
+    A debt belongs to the delivery team by its latest invoice's payment form
+    and terms (``debt_ownership``). The deadline is the day after the
+    request's last completed delivery, or two days after the document when
+    undelivered. ``as_of`` defaults to the latest document date.
 
-    The deadline is the day after the request's last completed delivery, or
-    two days after the document when undelivered. ``as_of`` defaults to the
-    latest document date. The collector's supervisor, area and region
-    manager are the contacts to escalate to.
+    Explanations are the reasons that collectors reported for money they did
+    not get, the last two per document. The visit is the driver's last one for
+    the request. The collector's supervisor, area and region manager are the
+    contacts to escalate to.
     """
-    docs = t.ar_documents.filter((F.col("doc_type") == "IN") & (F.col("doc_bal") > min_balance)
-                                 & norm_key("terms").isin(*DELIVERY_TEAM_TERMS))
+    docs = (ar.latest_invoice_per_document(t.ar_documents, t.invoices)
+            .filter((F.col("doc_type") == "IN") & (F.col("doc_bal") > min_balance)
+                    & (ar.debt_owner(F.col("payments_form"), F.col("inv_terms")) == "MDS")))
     done = (t.deliveries.groupBy("branch_id", F.col("order_nbr").alias("ord_nbr"))
                         .agg(F.max(F.when(F.col("status") == DELIVERED, F.col("lupd_datetime"))).alias("_done"),
                              top_row_agg([F.col("sequence"), F.col("crtd_datetime")], ["slsper_id"]).alias("_drv")))
@@ -202,15 +193,17 @@ def collection_worklist(t, as_of=None, min_balance: int = 1000) -> DataFrame:
     deadline = F.when(F.col("_done").isNotNull(), F.date_add(F.to_date("_done"), 1)).otherwise(F.date_add("doc_date", 2))
     due = rows.withColumn("deadline", deadline).filter(F.col("deadline") <= clock)
     managers = sales_hierarchy.build(t).select(F.col("slsper_id").alias("_rep"), "sup_id", "asm", "rsm")
-    visits = (t.checkins.filter(F.col("check_type").isin("IO", "OO"))
-              .groupBy("branch_id", norm_key("cust_id").alias("cust_id"))
-              .agg(top_row_agg([F.col("update_time")], ["visit_id", "slsper_id"]).alias("_v")))
-    out = (due.withColumn("cust_id", norm_key("cust_id"))
-              .join(visits, ["branch_id", "cust_id"], "left")
-              .join(_last_two_notes(t.checkins), ["branch_id", "cust_id"], "left")
+    reports = t.order_log.filter((F.col("log_type") == "CR") & (F.trim("reason_code") != "")).select(
+        "branch_id", F.col("ar_bat_nbr").alias("bat_nbr"), F.col("ar_ref_nbr").alias("ref_nbr"),
+        F.col("reason_code").alias("explanation"), F.col("crtd_datetime").alias("explained_at"))
+    explained = last_two(reports, DOCUMENT, [F.desc("explained_at"), F.desc("explanation")], ["explanation", "explained_at"])
+    visits = t.order_log.filter(F.col("log_type") == "DV").groupBy("branch_id", F.col("order_nbr").alias("ord_nbr")).agg(
+        top_row_agg([F.col("crtd_datetime")], ["slsper_id", "note", "distance_m"]).alias("_v"))
+    out = (due.join(visits, ["branch_id", "ord_nbr"], "left").join(explained, DOCUMENT, "left")
               .join(managers, F.col("slsper_id") == F.col("_rep"), "left"))
-    return out.select("branch_id", "bat_nbr", "ref_nbr", "ord_nbr", "cust_id", "doc_date",
-                      F.col("doc_bal").alias("balance"), "deadline", F.col("slsper_id").alias("collector"),
-                      F.col("_drv.slsper_id").alias("driver"), F.col("_v.visit_id").alias("last_visit_id"),
-                      F.col("_v._o0").alias("last_visit_time"), F.col("_v.slsper_id").alias("last_visit_rep"),
-                      "last_note", "previous_note", "sup_id", "asm", "rsm")
+    return out.select(*DOCUMENT, "ord_nbr", norm_key("cust_id").alias("cust_id"), "doc_date", F.col("doc_bal").alias("balance"),
+                      "deadline", F.col("slsper_id").alias("collector"), F.col("_drv.slsper_id").alias("driver"),
+                      F.col("_v._o0").alias("last_visit_time"), F.col("_v.slsper_id").alias("last_visit_driver"),
+                      F.col("_v.note").alias("visit_note"), F.col("_v.distance_m").alias("visit_distance_m"),
+                      "latest_explanation", "latest_explained_at", "previous_explanation", "previous_explained_at",
+                      "sup_id", "asm", "rsm")

@@ -1,6 +1,6 @@
 -- Request x line x lot mart: status, milestones as far as reached with stage hours, SLA deadline and result
--- (clock: latest delivery update), last refused/declined/abandoned attempt, the visit the request was taken in
--- with its first note, and the promotion levels of the invoice line.
+-- (clock: latest delivery update), last error, the visit the request was taken in
+-- with its first note, and the programmes that list the invoice line.
 WITH st AS (
 WITH inv AS (
   SELECT branch_id, orig_order_nbr AS order_nbr, status, invc_nbr, invc_note
@@ -75,9 +75,14 @@ agg AS (
   SELECT branch_id, order_nbr, min(lupd_datetime) FILTER (WHERE status = 'C') AS delivered_at,
          min(book_closed_at) FILTER (WHERE book_status = 'C' AND book_unit = 'TP') AS handed_at
   FROM db GROUP BY 1, 2),
-prob AS (
-  SELECT branch_id, order_nbr, status FROM deliveries WHERE status IN ('D', 'R', 'E')
-  QUALIFY row_number() OVER (PARTITION BY branch_id, order_nbr ORDER BY lupd_datetime DESC, sequence DESC) = 1),
+err AS (
+  SELECT branch_id, order_nbr, max(crtd_datetime) AS last_error_at, arg_max(note, (crtd_datetime, note)) AS last_error
+  FROM order_log WHERE log_type = 'ER' AND trim(note) <> '' GROUP BY 1, 2),
+pr AS (
+  SELECT branch_id, order_nbr AS invoice_nbr, line_ref AS invoice_line_ref,
+         array_to_string(list_sort(list_distinct(list(family))), '+') AS promotions,
+         array_to_string(list_sort(list_distinct(list(programme_id))), ',') AS programmes
+  FROM (SELECT branch_id, order_nbr, family, programme_id, unnest(line_refs) AS line_ref FROM invoice_discounts) GROUP BY 1, 2, 3),
 inv AS (
   SELECT r.branch_id, r.order_nbr, min(i.crtd_datetime) AS invoiced
   FROM requests r JOIN invoices i ON i.branch_id = r.branch_id AND i.orig_order_nbr = r.order_nbr
@@ -98,13 +103,12 @@ f AS (
          CASE WHEN last.book_status = 'C' THEN last.book_closed_at END AS closed,
          agg.delivered_at AS delivered, last.book_unit AS delivery_unit,
          coalesce(agg.delivered_at, agg.handed_at) AS done,
-         CASE prob.status WHEN 'D' THEN 'refused_by_customer' WHEN 'R' THEN 'declined_by_driver'
-              WHEN 'E' THEN 'abandoned' END AS last_problem,
+         err.last_error, err.last_error_at,
          vis.visit_id, vis.note AS visit_note
   FROM requests r
   LEFT JOIN sla USING (branch_id, order_nbr) LEFT JOIN st USING (branch_id, order_nbr)
   LEFT JOIN inv USING (branch_id, order_nbr) LEFT JOIN last USING (branch_id, order_nbr)
-  LEFT JOIN agg USING (branch_id, order_nbr) LEFT JOIN prob USING (branch_id, order_nbr)
+  LEFT JOIN agg USING (branch_id, order_nbr) LEFT JOIN err USING (branch_id, order_nbr)
   LEFT JOIN vis USING (branch_id, order_nbr)),
 facts AS (
   SELECT f.*,
@@ -120,19 +124,18 @@ facts AS (
   FROM f),
 il AS (
   SELECT l.branch_id, l.orig_order_nbr AS request_nbr, l.invt_id, l.original_line_ref AS line_ref,
-         l.order_nbr AS invoice_nbr, l.line_ref AS invoice_line_ref, l.line_qty AS invoiced_qty,
-         l.disc_amt, l.group_disc_amt1, l.doc_disc_amt
+         l.order_nbr AS invoice_nbr, l.line_ref AS invoice_line_ref, l.line_qty AS invoiced_qty
   FROM invoice_lines l JOIN invoices h ON h.branch_id = l.branch_id AND h.order_nbr = l.order_nbr
   WHERE h.status = 'C' AND h.order_type IN ('IN', 'IO', 'EP', 'NP')),
 lines AS (
   SELECT rl.branch_id, rl.order_nbr, rl.line_ref, rl.invt_id, rl.free_item, rl.line_qty AS requested_qty,
          il.invoice_nbr, il.invoice_line_ref, t.lot_ser_nbr, t.exp_date,
          CAST(coalesce(t.qty, il.invoiced_qty, rl.line_qty) AS DECIMAL(18, 4)) AS qty,
-         nullif(concat_ws('+', CASE WHEN il.disc_amt > 0 THEN 'L' END, CASE WHEN il.group_disc_amt1 > 0 THEN 'G' END,
-                          CASE WHEN il.doc_disc_amt > 0 THEN 'D' END), '') AS promotions
+         pr.promotions, pr.programmes
   FROM request_lines rl
   LEFT JOIN il ON il.branch_id = rl.branch_id AND il.request_nbr = rl.order_nbr AND il.invt_id = rl.invt_id
               AND il.line_ref = rl.line_ref
+  LEFT JOIN pr ON pr.branch_id = rl.branch_id AND pr.invoice_nbr = il.invoice_nbr AND pr.invoice_line_ref = il.invoice_line_ref
   LEFT JOIN lots t ON t.branch_id = rl.branch_id AND t.order_nbr = il.invoice_nbr AND t.om_line_ref = il.invoice_line_ref
   WHERE EXISTS (SELECT 1 FROM requests r WHERE r.branch_id = rl.branch_id AND r.order_nbr = rl.order_nbr))
 SELECT lines.*, facts.* EXCLUDE (branch_id, order_nbr)

@@ -48,9 +48,9 @@ def _overwrite(df: DataFrame, touched: DataFrame | None, target: str, part: str,
         nothing.write.mode("overwrite").parquet(f"{target}/{part}={quote(name, safe=' ')}")
 
 
-def replace_days(df: DataFrame, target: str, day_col: str, start=None, end=None,
+def replace_days(df: DataFrame, target: str, day_col: str, start=None, end=None, days: Sequence | None = None,
                  records_per_file: int = 5_000_000) -> None:
-    """Replace the days from ``start`` to ``end`` (both included; open if None) of ``target`` by ``df``.
+    """Replace the days from ``start`` to ``end`` (both included; open if None), or just ``days``, of ``target`` by ``df``.
 
     Days of the window that ``df`` has no rows for become empty; other days
     stay untouched.
@@ -61,6 +61,7 @@ def replace_days(df: DataFrame, target: str, day_col: str, start=None, end=None,
         stored = stored.select(day_col).distinct()
         stored = stored if start is None else stored.filter(day >= F.lit(start).cast("date"))
         stored = stored if end is None else stored.filter(day <= F.lit(end).cast("date"))
+        stored = stored if days is None else stored.filter(day.isin(list(days)))
     _overwrite(df, stored, target, day_col, records_per_file)
 
 

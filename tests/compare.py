@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["products", "customers", "requests", "request_lines", "invoices", "invoice_lines",
           "lots", "ar_documents", "adjustments", "books", "deliveries", "checkins",
-          "invoice_discounts", "payment_details"]
+          "invoice_discounts", "payment_details", "order_log", "loyalty_ledger"]
 
 
 def data_dir(scale: str) -> str:

@@ -1,10 +1,12 @@
 """Lead-time mart invariants on sf0.01: grain, completeness, lot sums and agreement with order status."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ordercash.plans import fulfilment, lead_time
+from ordercash.sources.tables import FrameTables, Tables
 
 
 def test_mart_invariants(spark, sf001, duck001):
@@ -37,3 +39,25 @@ def test_mart_write_is_partitioned_and_rerunnable(spark, sf001):
     back = spark.read.parquet(target)
     assert back.count() == n
     assert back.filter(F.col("order_day") < F.lit("2022-03-01").cast("date")).count() == 0
+
+
+def test_one_changed_delivery_rewrites_one_day(spark, sf001):
+    target = tempfile.mkdtemp(prefix="ltm-test-") + "/mart"
+    t = Tables(spark, sf001)
+    names = ("requests", "request_lines", "invoices", "invoice_lines", "lots", "books", "checkins", "order_log", "invoice_discounts")
+    clock = max(t[n].agg(F.max(c)).first()[0] for n, c in [
+        ("requests", "lupd_datetime"), ("requests", "crtd_datetime"), ("invoices", "crtd_datetime"), ("deliveries", "lupd_datetime"),
+        ("books", "lupd_datetime"), ("order_log", "crtd_datetime"), ("checkins", "sync_time")])
+    clock = max(clock, t.requests.agg(F.max(F.col("crtd_datetime") + F.expr("interval 7 days"))).first()[0])
+    lead_time.write_lead_time_mart(spark, sf001, target, as_of=clock)
+    one = t.deliveries.filter("status = 'H'").orderBy("branch_id", "order_nbr").first()
+    later = clock + dt.timedelta(seconds=1)
+    this = (F.col("branch_id") == one.branch_id) & (F.col("order_nbr") == one.order_nbr) & (F.col("bat_nbr") == one.bat_nbr)
+    changed = (t.deliveries.withColumn("status", F.when(this, "C").otherwise(F.col("status")))
+               .withColumn("lupd_datetime", F.when(this, F.lit(later).cast("timestamp_ntz")).otherwise(F.col("lupd_datetime"))))
+    now = FrameTables(spark, {n: t[n] for n in names} | {"deliveries": changed})
+    day = t.requests.filter((F.col("branch_id") == one.branch_id) & (F.col("order_nbr") == one.order_nbr)).first().order_date.date()
+    assert lead_time.refresh_lead_time_mart(now, target, clock, later) == [day]
+    whole = lead_time.lead_time_mart.build(now, as_of=later)
+    stored = spark.read.parquet(target).select(*whole.columns)
+    assert stored.exceptAll(whole).count() == 0 and whole.count() == stored.count()
