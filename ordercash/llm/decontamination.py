@@ -82,8 +82,13 @@ class Walks:
         return key
 
 
-def repeats_for(recall: float, samples: int, agreement: float = 0.5) -> int:
-    """Repeats that reach the recall when walks agree at this share of steps, as at the largest distance allowed."""
+def repeats_for(recall: float, samples: int, agreement: float = 0.36) -> int:
+    """Repeats that reach the recall when walks agree at this share of steps.
+
+    At the largest distance allowed walks agree at about half their steps
+    after changed words, but at fewer after missing ones, which shift all that
+    follows; the default leaves room for those.
+    """
     return math.ceil(math.log(1 - recall) / math.log(1 - agreement**samples))
 
 

@@ -220,3 +220,25 @@ def test_texts_without_telling_pairs_cannot_be_similar():
     for pairs in given:
         left = [p for p in pairs if p not in telling]
         assert 2 * len(left) / (len(left) + len(pairs)) < 0.8
+
+
+@pytest.mark.parametrize("kind", ["changed", "extra", "missing"])
+def test_passages_at_the_largest_distance_are_caught(kind):
+    """Made-up items hidden in made-up texts with a fifth of their words changed, added or left out."""
+    rng = np.random.default_rng(8)
+    items = [(i, rng.integers(1, 1 << 32, rng.integers(10, 60), dtype=np.uint32)) for i in range(600)]
+    texts = []
+    for _, item in items:
+        edits = int(0.2 * len(item))
+        at = np.sort(rng.choice(len(item), edits, replace=False))
+        new = rng.integers(1, 1 << 32, edits, dtype=np.uint32)
+        if kind == "changed":
+            passage = item.copy()
+            passage[at] = new
+        else:
+            passage = np.delete(item, at) if kind == "missing" else np.insert(item, at, new)
+        texts.append(np.concatenate([rng.integers(1, 1 << 32, 30, dtype=np.uint32), passage, rng.integers(1, 1 << 32, 30, dtype=np.uint32)]))
+    samples = 3
+    index = decontamination.ItemIndex(items, 0.2, decontamination.Walks(decontamination.repeats_for(0.95, samples), samples))
+    found = {(text, item) for text, item, _, _ in index.leaks(texts)}
+    assert all(text == item for text, item in found) and len(found) >= 0.95 * len(items)
