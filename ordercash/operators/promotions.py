@@ -71,6 +71,13 @@ def promotion_mix(attributed: DataFrame) -> DataFrame:
     return mix
 
 
+def programmes_per_line(invoice_discounts: DataFrame) -> DataFrame:
+    """The programmes that list each invoice line: their families ('AC+PR') and ids, each in ascending order."""
+    listed = invoice_discounts.select("branch_id", "order_nbr", "family", "programme_id", F.explode("line_refs").alias("line_ref"))
+    return listed.groupBy(*LINE_KEY).agg(F.array_join(F.array_sort(F.collect_set("family")), "+").alias("promotions"),
+                                         F.array_join(F.array_sort(F.collect_set("programme_id")), ",").alias("programmes"))
+
+
 def free_item_attribution(gift_lines: DataFrame, invoice_discounts: DataFrame,
                           request_discounts: DataFrame) -> DataFrame:
     """The programme behind each gift line.

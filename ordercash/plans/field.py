@@ -119,6 +119,10 @@ def visit_performance(t, plans: DataFrame, start, end) -> DataFrame:
     orders = (orders.join(routes.groupBy("branch_id", "slsper_id", "cust_id").agg(F.min("_route").alias("_route")),
                           ["branch_id", "slsper_id", "cust_id"], "left")
                     .withColumn("route_id", F.coalesce("route_id", "_route")).drop("_route"))
+    # A visit outside every plan has no route; it goes with the order taken on it, if any.
+    taken = ["branch_id", "slsper_id", "cust_id", "day"]
+    visits = (visits.join(orders.groupBy(*taken).agg(F.min("route_id").alias("_route")), taken, "left")
+                    .withColumn("route_id", F.coalesce("route_id", "_route")).drop("_route"))
     stacked = plan_rows.unionByName(visits).unionByName(orders)
     return (stacked.groupBy(*key)
                    .agg(F.max("planned").alias("planned"), F.max("off_route").alias("off_route"),

@@ -19,6 +19,7 @@ from ordercash.functions.codes import BOOK_CLOSED, ISSUED, OUTSIDE_CARRIER, SALE
 from ordercash.functions.dates import in_days, minute_boundaries, sla_deadline
 from ordercash.operators import field as field_ops
 from ordercash.operators import fulfilment as ops
+from ordercash.operators.promotions import programmes_per_line
 from ordercash.plans import job
 from ordercash.session import stage_path
 from ordercash.sources import sinks
@@ -97,13 +98,7 @@ def line_lots(t, reqs: DataFrame) -> DataFrame:
     lots = t.lots.select("branch_id", F.col("order_nbr").alias("invoice_nbr"),
                          F.col("om_line_ref").alias("invoice_line_ref"), "lot_ser_nbr", "exp_date",
                          F.col("qty").alias("lot_qty"))
-    def together(column: str):
-        return F.array_join(F.array_sort(F.collect_set(column)), "+" if column == "family" else ",")
-
-    listed = (t.invoice_discounts.select("branch_id", F.col("order_nbr").alias("invoice_nbr"), "programme_id", "family",
-                                         F.explode("line_refs").alias("invoice_line_ref"))
-              .groupBy("branch_id", "invoice_nbr", "invoice_line_ref")
-              .agg(together("family").alias("promotions"), together("programme_id").alias("programmes")))
+    listed = programmes_per_line(t.invoice_discounts).withColumnsRenamed({"order_nbr": "invoice_nbr", "line_ref": "invoice_line_ref"})
     invoice_line = ["branch_id", "invoice_nbr", "invoice_line_ref"]
     rows = matched.join(listed, invoice_line, "left").join(lots, invoice_line, "left")
     qty = F.coalesce("lot_qty", "invoiced_qty", "requested_qty").cast("decimal(18,4)")

@@ -8,6 +8,7 @@ from ordercash.functions.codes import CANCEL_TYPES, ISSUED, REVERSING_TYPES, SAL
 from ordercash.functions.dates import check_window, in_days, month_start, sunday_week
 from ordercash.functions.text import norm_key
 from ordercash.operators import sales as ops
+from ordercash.operators.promotions import programmes_per_line
 from ordercash.operators.relational import all_above, dense_rank_global, not_in, top_row_agg
 from ordercash.plans import job
 
@@ -353,14 +354,15 @@ def visible_reps(t, user_id: str | None = None) -> DataFrame:
     return seen if user_id is None else seen.filter(F.col("user_id") == user_id)
 
 
-def sell_out_as_booked(t, start, end, branches=None) -> DataFrame:
+def sell_out_as_booked(t, start, end, branches=None, order_types=None, reps=None) -> DataFrame:
     """Sell-out of a report run's scope as it stood when each invoice was created.
 
     Rows are the sell-out lines of the window (IO documents excluded) in the
-    run's branches (all when None). Added: the customer's name and channel
+    run's branches, of its order types and sold by its reps; None admits all.
+    Added: the customer's name and channel
     as at invoice creation, the billed customer and its tax code as at that
-    time, the line's promotion families (L line, G group, D document), the
-    planned courier (driver of the request's latest book) and the actual one
+    time, the programmes that list the line and their families, the planned
+    courier (driver of the request's latest book) and the actual one
     (who completed the delivery).
     """
     check_window(start, end)
@@ -368,6 +370,10 @@ def sell_out_as_booked(t, start, end, branches=None) -> DataFrame:
         F.col("order_type") != "IO")
     if branches:
         rows = rows.filter(F.col("branch_id").isin(*branches))
+    if order_types:
+        rows = rows.filter(F.col("order_type").isin(*order_types))
+    if reps:
+        rows = rows.join(t.invoice_lines.filter(F.col("slsper_id").isin(*reps)).select(*ops.LINE_KEY), ops.LINE_KEY, "left_semi")
     heads = t.invoices.select(*ops.INVOICE_KEY, F.col("orig_order_nbr").alias("request_nbr"), "crtd_datetime",
                               F.coalesce("invoice_cust_id", "cust_id").alias("billed_cust_id"))
     keys = rows.select(*ops.INVOICE_KEY).distinct().join(heads, ops.INVOICE_KEY)
@@ -387,15 +393,11 @@ def sell_out_as_booked(t, start, end, branches=None) -> DataFrame:
                      top_row_agg([F.col("status") == "C", F.col("lupd_datetime")], ["slsper_id", "status"]).alias("_act"))
                 .select("branch_id", "request_nbr", F.col("_plan._driver").alias("planned_courier"),
                         F.when(F.col("_act.status") == "C", F.col("_act.slsper_id")).alias("actual_courier")))
-    lines = t.invoice_lines.select(*ops.LINE_KEY, "disc_amt", "group_disc_amt1", "doc_disc_amt")
-    fams = F.array_compact(F.array(F.when(F.col("disc_amt") > 0, F.lit("L")),
-                                   F.when(F.col("group_disc_amt1") > 0, F.lit("G")),
-                                   F.when(F.col("doc_disc_amt") > 0, F.lit("D"))))
-    return (rows.join(lines, ops.LINE_KEY, "left")
+    return (rows.join(programmes_per_line(t.invoice_discounts), ops.LINE_KEY, "left")
                 .join(cust.select(*ops.INVOICE_KEY, "cust_name", "channel"), ops.INVOICE_KEY, "left")
                 .join(billed, ops.INVOICE_KEY, "left")
                 .join(couriers, ["branch_id", "request_nbr"], "left")
                 .select("branch_id", "order_nbr", "line_ref", "lot_ser_nbr", "doc_date", "order_type", "invt_id",
                         "class_id", "cust_id", "cust_name", "channel", "billed_cust_id", "billed_name", "tax_code",
-                        "qty", "gross_value", "net_value", F.nullif(F.array_join(fams, "+"), F.lit("")).alias("promotions"),
+                        "qty", "gross_value", "net_value", "promotions", "programmes",
                         "request_nbr", "planned_courier", "actual_courier"))

@@ -108,3 +108,23 @@ def test_order_book_falls_back_to_request_lines(spark):
         ("B1", "R1", "I1", "L2", "invoice", "C", 52.5, 50.0),
         ("B1", "R2", None, None, "request", "H", 315.0, 315.0),
         ("B2", "R1", None, None, "request", "C", 0.0, 0.0)]
+
+
+def test_visits_and_their_orders_share_a_row(spark):
+    d = dt.datetime
+    plans = spark.createDataFrame(
+        [("B1", "REP", "K1", "R1", 4, dt.date(2021, 9, 1), None)],   # Wednesdays
+        "branch_id string, slsper_id string, cust_id string, route_id string, weekday int, valid_from date, valid_to date")
+    checkins = frame(spark, "checkins", [
+        dict(branch_id="B1", slsper_id="REP", cust_id=c, visit_id=v, check_type=k, update_time=d(2021, 9, day, hour))
+        for c, v, day in [("K1", "V1", 1), ("K2", "V2", 2), ("K3", "V3", 2)] for k, hour in [("IO", 9), ("OO", 10)]])
+    requests = frame(spark, "requests", [
+        dict(branch_id="B1", order_nbr=n, slsper_id="REP", cust_id=c, status=s, sales_route_id=r, insert_from=f, line_amt=Decimal(a),
+             order_date=d(2021, 9, day))
+        for n, c, s, r, f, a, day in [("1", "K1", "C", None, "PDA", 5, 1), ("2", "k2 ", "E", "R9", "WEB", 7, 2), ("3", "K3", "H", "R9", "PDA", 9, 2)]])
+    t = FrameTables(spark, {"checkins": checkins, "requests": requests})
+    got = {(r.cust_id, r.day.day): (r.route_id, r.planned, r.off_route, r.visited, r.ordered, int(r.pda_value), int(r.other_value))
+           for r in field.visit_performance(t, plans, "2021-09-01", "2021-09-08").collect()}
+    assert got == {("K1", 1): ("R1", 1, 0, 1, 1, 5, 0), ("K1", 8): ("R1", 1, 0, 0, 0, 0, 0),
+                   ("K2", 2): ("R9", 0, 1, 1, 1, 0, 7),     # unplanned: the order names the route
+                   ("K3", 2): (None, 0, 1, 1, 0, 0, 0)}     # not approved, so no order

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercash.plans import expected_sql, sales
-from ordercash.sources.tables import FrameTables
+from ordercash.sources.tables import FrameTables, Tables
 from tests.compare import assert_same, frame
 
 QUERIES = ["sell_out_report", "signed_revenue", "lot_expansion", "cancellation_matching",
@@ -131,7 +131,7 @@ def test_windowed_sell_out_equals_whole_history_filtered(spark, sf001, window):
 def test_window_keeps_replacements_redated_into_it(spark):
     import datetime as dt
     from decimal import Decimal
-    from ordercash.sources.tables import FrameTables
+    from ordercash.sources.tables import FrameTables, Tables
     from tests.compare import frame
     d = dt.datetime
     inv = frame(spark, "invoices", [
@@ -157,3 +157,15 @@ def test_window_keeps_replacements_redated_into_it(spark):
     assert got == {("P1", dt.date(2021, 8, 5)), ("P2", dt.date(2021, 8, 20))}
     sept = {r.order_nbr for r in sales.sell_out_report.build(t, start="2021-09-01", end="2021-09-30").collect()}
     assert sept == set()
+
+
+def test_filters_of_a_report_run(spark, sf001):
+    t = Tables(spark, sf001)
+    whole = sales.sell_out_as_booked(t, "2021-08-01", "2021-08-31").join(
+        t.invoice_lines.select("branch_id", "order_nbr", "line_ref", "slsper_id"), ["branch_id", "order_nbr", "line_ref"]).toPandas()
+    branch, kind, rep = whole.groupby(["branch_id", "order_type", "slsper_id"]).size().idxmax()
+    for filters, want in [(dict(branches=[branch]), whole["branch_id"] == branch), (dict(order_types=[kind]), whole["order_type"] == kind),
+                          (dict(reps=[rep]), whole["slsper_id"] == rep),
+                          (dict(branches=[branch], order_types=[kind], reps=[rep]),
+                           (whole["branch_id"] == branch) & (whole["order_type"] == kind) & (whole["slsper_id"] == rep))]:
+        assert sales.sell_out_as_booked(t, "2021-08-01", "2021-08-31", **filters).count() == want.sum() > 0
