@@ -98,6 +98,29 @@ def last_two(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                       *[F.col(f"previous_{f}") for f in fields])
 
 
+# ------------------------------------------------------- alternative keys
+
+
+def join_any(left: DataFrame, right: DataFrame, by: Sequence[str], alternatives: Sequence[tuple[Column | str, str]],
+             left_key: Sequence[str], payload: Sequence[str], prefix: str = "") -> DataFrame:
+    """Left join on the ``by`` columns and any one of several keys, with at most one match per left row.
+
+    ``alternatives`` pairs a left expression with a right column, in order of
+    preference; NULL never matches. Among matches on the same key the least
+    ``payload`` wins, so a row that matches twice appears once. ``left_key``
+    names a left row. A condition with OR would compare every row of a ``by``
+    group with every other; here each key becomes a row of an equi-join.
+    """
+    def slots(keys: list[Column]) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(i).alias("slot"), k.cast("string").alias("key")) for i, k in enumerate(keys)]))
+
+    wanted = left.select(*dict.fromkeys([*left_key, *by]), slots([F.col(e) if isinstance(e, str) else e for e, _ in alternatives]).alias("_s")) \
+        .filter("_s.key is not null")
+    offered = right.select(*by, F.struct(*payload).alias("_r"), slots([F.col(c) for _, c in alternatives]).alias("_s"))
+    found = wanted.join(offered, [*by, "_s"]).groupBy(*left_key).agg(F.min(F.struct("_s.slot", "_r")).alias("_m"))
+    return left.join(found, list(left_key), "left").select(left["*"], *[F.col(f"_m._r.{c}").alias(prefix + c) for c in payload])
+
+
 # ----------------------------------------------------------- set membership
 
 

@@ -8,6 +8,7 @@ from ordercash.functions.codes import ISSUED, SALE_TYPES
 from ordercash.functions.dates import in_days
 from ordercash.functions.text import norm_key
 from ordercash.operators import sales as sales_ops
+from ordercash.operators.relational import join_any
 from ordercash.operators.customers import current_versions
 from ordercash.plans import job
 
@@ -58,6 +59,9 @@ def accounting_feed(t, day=None, rounding: str = "", start=None, end=None) -> Da
     Same-day cancellations drop out with their sale. ``rounding`` 'TT'
     values lines at the gross price, otherwise at the net price. Flags mark
     non-sale issues (EP, NP) and customers homed in another branch.
+
+    An issue that replaces an invoice, or whose request was copied from an
+    earlier one, names that earlier invoice as its source.
     """
     if day is not None:
         start = end = day
@@ -65,7 +69,14 @@ def accounting_feed(t, day=None, rounding: str = "", start=None, end=None) -> Da
                                & in_days("order_date", start, end))
              .join(sales_ops.same_day_cancelled(t.invoices), sales_ops.INVOICE_KEY, "left_anti")
              .select(*sales_ops.INVOICE_KEY, "order_type", norm_key("cust_id").alias("cust_id"), "invc_nbr", "invc_note",
-                     F.to_date("order_date").alias("doc_date")))
+                     F.to_date("order_date").alias("doc_date"), F.col("orig_order_nbr").alias("_request"),
+                     F.when(F.col("sales_order_type") == "RP", F.col("orig_order_nbr")).alias("_replaced")))
+    copied = (t.requests.filter("orig_order_nbr is not null").groupBy("branch_id", F.col("order_nbr").alias("_request"))
+              .agg(F.min("orig_order_nbr").alias("_copied")))
+    sold = t.invoices.filter((F.col("status") == ISSUED) & F.col("order_type").isin(*SALE_TYPES)).select(
+        *sales_ops.INVOICE_KEY, "orig_order_nbr", "invc_nbr")
+    heads = join_any(heads.join(copied, ["branch_id", "_request"], "left"), sold, ["branch_id"],
+                     [("_replaced", "order_nbr"), ("_copied", "orig_order_nbr")], sales_ops.INVOICE_KEY, ["order_nbr", "invc_nbr"], "source_")
     home = current_versions(t.customers).select("cust_id", F.col("branch_id").alias("home_branch"))
     heads = (heads.join(home, "cust_id", "left")
                   .withColumn("non_sale", F.col("order_type").isin("EP", "NP"))
@@ -85,4 +96,4 @@ def accounting_feed(t, day=None, rounding: str = "", start=None, end=None) -> Da
     return (goods.unionByName(rewards).join(heads, sales_ops.INVOICE_KEY)
                  .select("branch_id", "order_nbr", "doc_date", "order_type", "invc_nbr", "invc_note", "cust_id",
                          "row_kind", "line_ref", "invt_id", "site_id", "qty", "tax_rate", "amount", "non_sale",
-                         "inter_branch"))
+                         "inter_branch", "source_order_nbr", "source_invc_nbr"))

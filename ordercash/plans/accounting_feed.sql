@@ -36,7 +36,17 @@ rewards AS (
   SELECT branch_id, order_nbr, 'reward' AS row_kind, NULL AS line_ref, NULL AS invt_id, NULL AS site_id,
          CAST(NULL AS DECIMAL(18, 4)) AS qty, CAST(tax_rate AS DECIMAL(9, 4)) AS tax_rate,
          CAST(-(CASE WHEN rn = 1 THEN part + rest ELSE part END) AS DECIMAL(18, 2)) AS amount
-  FROM u WHERE reward <> 0)
+  FROM u WHERE reward <> 0),
+src AS (
+  SELECT i.branch_id, i.order_nbr, s.order_nbr AS source_order_nbr, s.invc_nbr AS source_invc_nbr
+  FROM inv i LEFT JOIN requests r ON r.branch_id = i.branch_id AND r.order_nbr = i.orig_order_nbr
+  JOIN inv s ON s.branch_id = i.branch_id AND s.order_type IN ('IN', 'IO', 'EP', 'NP')
+    AND ((i.sales_order_type = 'RP' AND s.order_nbr = i.orig_order_nbr) OR s.orig_order_nbr = r.orig_order_nbr)
+  QUALIFY row_number() OVER (
+    PARTITION BY i.branch_id, i.order_nbr
+    ORDER BY i.sales_order_type = 'RP' AND s.order_nbr = i.orig_order_nbr DESC, s.order_nbr, s.invc_nbr NULLS FIRST) = 1)
 SELECT h.branch_id, h.order_nbr, h.doc_date, h.order_type, h.invc_nbr, h.invc_note, h.cust_id, x.row_kind,
-       x.line_ref, x.invt_id, x.site_id, x.qty, x.tax_rate, x.amount, h.non_sale, h.inter_branch
+       x.line_ref, x.invt_id, x.site_id, x.qty, x.tax_rate, x.amount, h.non_sale, h.inter_branch,
+       src.source_order_nbr, src.source_invc_nbr
 FROM (SELECT * FROM goods UNION ALL SELECT * FROM rewards) x JOIN h USING (branch_id, order_nbr)
+LEFT JOIN src USING (branch_id, order_nbr)

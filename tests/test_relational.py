@@ -88,3 +88,12 @@ def test_all_above_at_any_depth_and_in_circles(spark):
     got = rel.all_above(spark.createDataFrame([(m,) for m in members + members], "member int"),
                                spark.createDataFrame(list(up.items()), "member int, superior int"))
     assert {tuple(r) for r in got.collect()} == want and got.count() == len(want)
+
+
+def test_join_on_either_key_gives_one_match(spark):
+    left = spark.createDataFrame([("B1", 1, "a", "x"), ("B1", 2, None, "y"), ("B1", 3, "q", "x"), ("B2", 4, "a", None), ("B1", 5, None, None)],
+                                 "b string, id int, k string, l string")
+    right = spark.createDataFrame([("B1", "a", "x", 10), ("B1", "a", "z", 9), ("B1", "c", "x", 11), ("B1", None, "y", 12), ("B1", None, None, 13)],
+                                  "b string, m string, n string, v int")
+    got = {r.id: r.got_v for r in rel.join_any(left, right, ["b"], [("k", "m"), ("l", "n")], ["id"], ["v"], "got_").collect()}
+    assert got == {1: 9, 2: 12, 3: 10, 4: None, 5: None}
