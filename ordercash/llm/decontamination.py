@@ -82,7 +82,7 @@ class Walks:
         return key
 
 
-def repeats_for(recall: float, samples: int, agreement: float = 0.36) -> int:
+def repeats_for(recall: float, samples: int, agreement: float = 0.41) -> int:
     """Repeats that reach the recall when walks agree at this share of steps.
 
     At the largest distance allowed walks agree at about half their steps
