@@ -45,6 +45,39 @@ def test_names_made_from_headings_hide_nothing():
     assert main_text(page).split("\n\n") == ["Title", "Related work", "One.", "Social history", "Two.", "Three."]
 
 
+LINKS = "<ul>" + "".join(f"<li><a href=/{i}>Go {i}</a></li>" for i in range(9)) + "</ul>"
+
+
+def test_dense_text_chooses_among_articles():
+    teasers = "".join(f"<article><h2><a href=/{i}>Other story {i}</a></h2><p>Short.</p></article>" for i in range(5))
+    assert main_text(f"{teasers}<article><h1>Title</h1>{BODY}</article>{teasers}").split("\n\n")[::8] == [
+        "Title", "Sentence number 7 of the long story goes on and on here."]
+
+
+def test_density_decides_where_names_only_hint_at_surroundings():
+    page = f"<article>{BODY}<p class='ad-free'>This telephone is free of adverts.</p>{BODY}{LINKS}<div class='acme-share'>Mail it</div>{LINKS}</article>"
+    got = main_text(page).split("\n\n")
+    assert "This telephone is free of adverts." in got and "Mail it" not in got and "Go 8" in got
+    assert main_text("<div class='acme-share'>Mail it</div>") == "Mail it"
+
+
+def test_lines_far_from_dense_text_are_left_out_without_an_article():
+    page = f"<h1>Title</h1>{LINKS}<div class=text>{BODY}</div>{LINKS}<div>Imprint</div>"
+    got = main_text(page).split("\n\n")
+    assert (got[0], got[-1][:17], len(got)) == ("Title", "Sentence number 7", 9)
+
+
+def test_an_article_shorter_than_the_notice_beside_it():
+    assert main_text(f"<article><h1>A</h1><p>Short.</p></article><div>{BODY}</div>") == "A\n\nShort."
+    assert main_text("<article><math><mi>x</mi><mo>=</mo><mn>2</mn></math></article>") == "x=2"
+
+
+def test_large_pages_without_end_tags():
+    cells = "<table>" + "<tr><td>cell<td>x" * 20000
+    assert main_text(cells).count("cell") == 20000
+    assert main_text("<div>text" * 20000 + "</b>" * 20000).count("text") == 20000
+
+
 def test_main_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a", "old"), (1, "u", None, None)], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, "u", ""), (1, "u", "a")]
