@@ -98,6 +98,38 @@ def last_two(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                       *[F.col(f"previous_{f}") for f in fields])
 
 
+# ------------------------------------------------------------ large groups
+
+PARTS = 64
+
+
+def _part(spread: str) -> Column:
+    return F.pmod(F.xxhash64(spread), F.lit(PARTS)).cast("int")
+
+
+def parts_held(spread: str) -> Column:
+    """Aggregate for ``join_spread``: in which of 64 parts a group has rows, as the bits of a number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _part(spread)))
+
+
+def join_spread(rows: DataFrame, groups: DataFrame, key: str, spread: str, parts: str = "parts") -> DataFrame:
+    """``rows`` joined with their one row in ``groups``, without bringing a large group together in one task.
+
+    The column ``parts`` of ``groups`` comes from ``parts_held(spread)`` over
+    the same rows. Each group is repeated once per part that has rows of it,
+    so a small group costs one or a few rows and a large one is shared by up
+    to 64 tasks. Rows with a null key are dropped.
+    """
+    repeated = groups.withColumn("_part", F.explode(F.filter(
+        F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit(F.col(parts), i) == 1))).drop(parts)
+    return rows.withColumn("_part", _part(spread)).join(repeated, [key, "_part"]).drop("_part")
+
+
+def with_group_values(rows: DataFrame, key: str, spread: str, *values: Column) -> DataFrame:
+    """``rows`` with aggregates of their group, like a window but with large groups split by ``spread``."""
+    return join_spread(rows, rows.groupBy(key).agg(parts_held(spread).alias("parts"), *values), key, spread)
+
+
 # ------------------------------------------------------- alternative keys
 
 
@@ -239,8 +271,7 @@ def connected_components(links: DataFrame, node: str = "node", value: str = "val
     nodes adds one edge per node instead of all pairs.
     """
     pairs = links.select(F.col(node).alias("n"), F.col(value).alias("v")).filter(F.col("n").isNotNull())
-    least = pairs.filter(F.col("v").isNotNull()).groupBy("v").agg(F.min("n").alias("m"))
-    edges = pairs.join(least, "v").filter(F.col("n") != F.col("m")).select("n", "m")
+    edges = with_group_values(pairs, "v", "n", F.min("n").alias("m")).filter(F.col("n") != F.col("m")).select("n", "m")
     nodes = pairs.select(F.col("n").alias(node)).distinct()
     roots = component_roots(edges, "n", "m").withColumnRenamed("n", node)
     return nodes.join(roots, node, "left").select(node, F.coalesce("root", node).alias("component"))
@@ -253,17 +284,17 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     larger neighbours to its least neighbour, then its smaller ones. Each
     pair of steps shortens paths by a constant factor, so the number of
     rounds grows with the logarithm of the longest chain. The edges are
-    written to the shared folder once a round. Returns (``left``, root).
+    written to the shared folder once a round. A node with many neighbours is
+    shared by several tasks. Returns (``left``, root).
     """
     now = staged(edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
                       .filter(F.col("a") != F.col("b")).distinct(), "edges")
     state = _edge_state(now)
     while True:
         both = now.unionAll(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.filter(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(
+        large = with_group_values(both, "a", "b", F.min("b").alias("m")).filter(F.col("b") > F.col("a")).select(
+            F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        small = with_group_values(large, "a", "b", F.min("b").alias("m")).select(
             F.explode(F.array(F.struct(F.col("a"), F.col("m").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*")
         now = staged(small.filter(F.col("a") != F.col("b")).distinct(), "edges")

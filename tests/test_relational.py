@@ -97,3 +97,32 @@ def test_join_on_either_key_gives_one_match(spark):
                                   "b string, m string, n string, v int")
     got = {r.id: r.got_v for r in rel.join_any(left, right, ["b"], [("k", "m"), ("l", "n")], ["id"], ["v"], "got_").collect()}
     assert got == {1: 9, 2: 12, 3: 10, 4: None, 5: None}
+
+
+def test_group_values_split_a_large_group(spark):
+    rows = spark.range(4000).select(F.when(F.col("id") < 3000, 0).when(F.col("id") < 3990, F.col("id")).alias("k"), "id")
+    got = rel.with_group_values(rows, "k", "id", F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
+    assert got.count() == 3990
+    assert {tuple(r) for r in got.select("k", "n", "least").distinct().collect()} == {(0, 3000, 0), *((i, 1, i) for i in range(3000, 3990))}
+    held = rows.groupBy("k").agg(rel.parts_held("id").alias("parts")).filter("k = 0").first().parts
+    assert bin(held & (1 << 64) - 1).count("1") == rel.PARTS
+
+
+def test_components_equal_brute_force(spark):
+    rng = random.Random(4)
+    links = [(rng.randrange(300), rng.choice([None, *range(200)])) for _ in range(330)] + [(i, 900) for i in range(1000, 1500)]
+    links += [(i, 2000 + i + d) for i in range(2000, 2100) for d in (0, 1)]  # a long chain
+    root = {n: n for n, _ in links}
+    changed = True
+    while changed:
+        least = {}
+        for n, v in links:
+            if v is not None:
+                least[v] = min(least.get(v, root[n]), root[n])
+        new = dict(root)
+        for n, v in links:
+            if v is not None:
+                new[n] = min(new[n], least[v])
+        changed, root = new != root, new
+    got = rel.connected_components(spark.createDataFrame(links, "node long, value long"))
+    assert {r.node: r.component for r in got.collect()} == root
