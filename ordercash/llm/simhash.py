@@ -10,13 +10,15 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from ordercash.operators.relational import component_roots
+from ordercash.operators.relational import component_roots, join_spread, parts_held, with_group_values
 from ordercash.session import staged
 
 GOLAY = 0b110001110101  # generator polynomial of the perfect binary Golay code of length 23
 CODE_BITS, CHECK_BITS = 23, 11
 SEGMENTS = ((0, 21), (21, 21), (42, 22))  # first bit and length; together the 64 bits
 MAX_BITS = 2
+KEY_SEGMENT_BIT = 34  # a key holds the number of its intact segment from this bit on
+SMALL_KEY = 40  # up to as many members, comparing all is less work than naming the values around each
 
 
 def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
@@ -80,7 +82,7 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         index = np.sort(near_codewords(parts[(i + 1) % len(parts)]), axis=1)
         new = np.ones(index.shape, dtype=bool)
         new[:, 1:] = index[:, 1:] != index[:, :-1]
-        key = (np.int64(i) << 34) | (part[:, None] << 12) | index
+        key = (np.int64(i) << KEY_SEGMENT_BIT) | (part[:, None] << 12) | index
         at.append(np.nonzero(new)[0])
         keys.append(key[new])
     return np.concatenate(at), np.concatenate(keys)
@@ -96,20 +98,32 @@ def _keyed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fingerprint_links(prints: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all different fingerprints within two bits of each other.
 
-    Fingerprints that share a fuzzy key with another are candidates. They are
-    verified without listing pairs: each candidate names itself and the 64
-    values one bit away, and two fingerprints name a common value exactly
-    when they differ in at most two bits. Each value links those that name it
-    to the least of them, so a large group costs one edge per member.
+    Only fingerprints that share a fuzzy key are compared. The few members of
+    a small key are compared with each other in one expression. Members of a
+    large key are verified without listing pairs: each names itself and the
+    values one bit away outside the segment that the key holds intact, and two
+    of them name a common value exactly when they differ in at most two bits.
+    Each value links those that name it to the least of them, so a large key
+    costs a fixed number of rows per member.
     """
     keyed = prints.mapInPandas(_keyed, "fingerprint long, key long")
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    candidates = staged(keyed.join(shared, "key", "left_semi").select("fingerprint").distinct(), "candidates")
-    middle = F.expr("concat(array(fingerprint), transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i)))")
-    named = candidates.select("fingerprint", F.explode(middle).alias("middle"))
-    least = named.groupBy("middle").agg(F.min("fingerprint").alias("least"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return (named.join(least, "middle").filter("fingerprint != least")
-                 .select(F.col("fingerprint").alias("a"), F.col("least").alias("b")).distinct())
+    held = staged(with_group_values(keyed, "key", "fingerprint", F.count(F.lit(1)).alias("n")).filter("n > 1"), "candidates")
+
+    small = held.filter(F.col("n") <= SMALL_KEY).groupBy("key").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
+    near = F.expr(f"""flatten(transform(members, (x, i) -> transform(
+        filter(slice(members, i + 2, {SMALL_KEY}), y -> bit_count(x ^ y) <= {MAX_BITS}), y -> struct(y as a, x as b))))""")
+    links = small.select(F.explode(near).alias("link")).select("link.*")
+
+    segments = F.array(*[F.struct(F.lit(start).alias("first"), F.lit(start + size - 1).alias("last")) for start, size in SEGMENTS])
+    middle = F.expr("""concat(array(fingerprint), transform(
+        filter(sequence(0, 63), i -> i not between intact.first and intact.last), i -> fingerprint ^ shiftleft(1L, i)))""")
+    named = (held.filter(F.col("n") > SMALL_KEY)
+                 .withColumn("intact", F.get(segments, F.shiftright("key", KEY_SEGMENT_BIT).cast("int")))
+                 .select("fingerprint", "key", F.explode(middle).alias("middle")))
+    least = named.groupBy("key", "middle").agg(F.min("fingerprint").alias("least"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    through = named.join(least, ["key", "middle"]).filter("fingerprint != least").select(
+        F.col("fingerprint").alias("a"), F.col("least").alias("b"))
+    return links.unionAll(through).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -128,11 +142,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         [fingerprint(t, shingle_words) for t in texts], dtype="uint64").astype("int64"), "long")
     marked = staged(docs.select(F.col("doc_id").cast("long"), as_long(F.col("text").cast("string")).alias("fingerprint")),
                     "fingerprints")
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), parts_held("doc_id").alias("parts"))
     roots = component_roots(fingerprint_links(prints.select("fingerprint")), "a", "b").withColumnRenamed("a", "fingerprint")
     rooted = prints.join(roots, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    component = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = staged(rooted.join(component, "root").select("fingerprint", "component_id"), "components")
-    return marked.join(named, "fingerprint").select(
+        "fingerprint", "first_id", F.col("parts").alias("held"), F.coalesce("root", "fingerprint").alias("root"))
+    named = staged(with_group_values(rooted, "root", "fingerprint", F.min("first_id").alias("component_id"))
+                   .select("fingerprint", F.col("held").alias("parts"), "component_id"), "components")
+    return join_spread(marked, named, "fingerprint", "doc_id").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

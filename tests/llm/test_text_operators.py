@@ -10,7 +10,7 @@ import corpus_pipeline
 from ordercash.llm import decontamination, quality, toxicity
 from ordercash.llm.licenses import LICENSE_TEXTS, find_licenses, telling_pairs
 from ordercash.llm.main_text import extract_main_text, main_text
-from ordercash.llm.simhash import fingerprint, fuzzy_keys, near_duplicates
+from ordercash.llm.simhash import fingerprint, fingerprint_links, fuzzy_keys, near_duplicates
 
 DOCS = "doc_id long, text string, component_id string, item_id string"
 BODY = "".join(f"<p>Sentence number {i} of the long story goes on and on here.</p>" for i in range(8))
@@ -116,6 +116,26 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("around", [6, 300])
+def test_links_join_what_differs_in_two_bits_and_nothing_else(spark, around):
+    rng = random.Random(around)
+    base = rng.getrandbits(64)  # one set of near values, small or large, and others by themselves
+    prints = sorted({base ^ sum(1 << b for b in rng.sample(range(20, 64), rng.randrange(5))) for _ in range(around)}
+                    | {rng.getrandbits(64) for _ in range(40)})
+    signed = [p - (p >> 63 << 64) for p in prints]
+    links = {(r.a, r.b) for r in fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fingerprint long")).collect()}
+    assert all(0 < ((a ^ b) & (1 << 64) - 1).bit_count() <= 2 for a, b in links)
+    def groups(pairs):
+        root = {p: p for p in signed}
+        for _ in signed:
+            before = dict(root)
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+            if root == before:
+                return root
+    assert groups(links) == groups([(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 2])
+
+
 def test_fingerprints_within_two_bits_share_a_key():
     rng = random.Random(2)
     for _ in range(500):
