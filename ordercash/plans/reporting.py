@@ -14,7 +14,7 @@ User table:     user_id, user_types, position
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ordercash.operators.fulfilment import order_status
 from ordercash.operators.relational import parse_packed_ranges as parse_ranges
@@ -35,32 +35,39 @@ def run_parameters(runs: DataFrame, values: DataFrame) -> DataFrame:
                       F.col("slsper_id").alias("reps"))
 
 
-def facts_in_run_scope(facts: DataFrame, params: DataFrame, date_col: str) -> DataFrame:
-    """Facts falling in each run's window and filters; an empty filter admits all.
+FILTERED = {"branch_id": "branches", "order_type": "order_types", "slsper_id": "reps"}  # column of facts -> filter of runs
 
-    Runs are expanded to the months of their window (and their branches);
-    facts join them on month, and on branch for runs with a branch filter:
-    equi-joins only, never a run-by-fact product. The exact window and the
-    other filters are residual conditions.
+
+def run_totals(facts: DataFrame, params: DataFrame, date_col: str, amount_col: str) -> DataFrame:
+    """Per run the number of facts in its window and filters and their amount: run_id, facts, amount.
+
+    An empty filter admits all. Facts are first added up by day for every
+    branch or all, order type or all, and rep or all, then summed over time.
+    A run subtracts the total before its window from that at its end, once
+    per combination of its filter values, so the work grows with the facts
+    plus the runs, however long the windows are. Runs without facts have no
+    row; missing amounts count as zero.
     """
-    month = F.trunc(F.to_date(facts[date_col]), "month")
-    f = facts.withColumn("_fm", month)
-    months = F.sequence(F.trunc("from_date", "month"), F.trunc("to_date", "month"), F.expr("INTERVAL 1 MONTH"))
-    p = params.select("run_id", "from_date", "to_date", "order_types", "reps", "branches",
-                      F.explode(months).alias("_pm"))
-
-    def residual(df):
-        d = F.to_date(F.col(date_col))
-        return df.filter((d >= F.col("from_date")) & (d <= F.col("to_date"))
-                         & (F.col("order_types").isNull() | F.array_contains("order_types", F.col("order_type")))
-                         & (F.col("reps").isNull() | F.array_contains("reps", F.col("slsper_id"))))
-
-    by_branch = p.filter(F.col("branches").isNotNull()).select("*", F.explode("branches").alias("_pb"))
-    some = residual(f.join(by_branch, (f["_fm"] == by_branch["_pm"]) & (f["branch_id"] == by_branch["_pb"])))
-    every = p.filter(F.col("branches").isNull())
-    rest = residual(f.join(every, f["_fm"] == every["_pm"]))
-    drop = ["_fm", "_pm", "_pb", "from_date", "to_date", "order_types", "reps", "branches"]
-    return some.drop(*drop).unionByName(rest.drop(*[c for c in drop if c != "_pb"]))
+    cell = list(FILTERED)
+    days = facts.groupBy(*cell, F.to_date(date_col).alias("day")).agg(
+        F.count(F.lit(1)).alias("facts"), F.sum(F.coalesce(F.col(amount_col), F.lit(0))).alias("amount")).filter("day is not null")
+    asked = params.filter("from_date <= to_date")
+    for column, values in FILTERED.items():  # "=x" stands for the value x, "all" for any
+        days = days.withColumn(column, F.explode(F.array(F.concat(F.lit("="), column), F.lit("all")))).filter(F.col(column).isNotNull())
+        asked = asked.withColumn(column, F.explode(F.coalesce(
+            F.transform(F.array_distinct(values), lambda v: F.concat(F.lit("="), v)), F.array(F.lit("all")))))
+    asked = asked.select("run_id", *cell, F.explode(F.array(
+        F.struct(F.to_date("to_date").alias("day"), F.lit(1).alias("sign")),
+        F.struct(F.date_sub("from_date", 1).alias("day"), F.lit(-1).alias("sign")))).alias("end")).select("run_id", *cell, "end.*")
+
+    # At most one row a day in each cell, so no window holds more rows than the history has days.
+    marks = asked.select(*cell, "day", F.lit(0).cast("long").alias("facts"), F.lit(0).alias("amount")).distinct()
+    so_far = Window.partitionBy(*cell).orderBy("day")
+    running = days.unionByName(marks).groupBy(*cell, "day").agg(F.sum("facts").alias("facts"), F.sum("amount").alias("amount")).select(
+        *cell, "day", F.sum("facts").over(so_far).alias("facts"), F.sum("amount").over(so_far).alias("amount"))
+    return (asked.join(running, [*cell, "day"]).groupBy("run_id")
+                 .agg(F.sum(F.col("sign") * F.col("facts")).alias("facts"), F.sum(F.col("sign") * F.col("amount")).alias("amount"))
+                 .filter("facts > 0"))
 
 
 def access_scope(facts: DataFrame, scope: DataFrame, user_id: str) -> DataFrame:
