@@ -4,6 +4,10 @@ Each stage takes (spark, docs, sf_dir) and returns a DataFrame that is
 written as Parquet and read again as the next stage's ``docs``. All but the
 last return the columns of ``docs``; the first adds ``row_key``, a number of
 its own for each row, since a doc_id can be missing or repeated.
+
+A null text counts as an empty one in every stage. The classifiers judge each
+row by its text alone, so repeated rows share their fate until one of them is
+chosen among near duplicates. Without documents every stage returns no rows.
 """
 
 from __future__ import annotations
