@@ -76,10 +76,15 @@ def closings(ledger: DataFrame) -> DataFrame:
 
 
 def qualifying_lines(invoices: DataFrame, lines: DataFrame, requests: DataFrame, request_lines: DataFrame,
-                     programmes: DataFrame, items: DataFrame, statuses=(ISSUED,)) -> DataFrame:
+                     programmes: DataFrame, items: DataFrame, enrolled: DataFrame, statuses=(ISSUED,)) -> DataFrame:
     """Non-free lines of programme items on IN orders whose request has an approval record.
 
-    Sales that were cancelled the same day never counted and are left out.
+    Only orders of customers who take part count, from the day they enrolled
+    on. Sales that were cancelled the same day never counted and are left out.
+
+    Orders meet the few programmes of their customer first and items after
+    that: most items are in most programmes, so by item alone each line would
+    be repeated for nearly every programme.
 
     ``value`` follows the programme's apply type: quantity x price for 'A',
     otherwise base units, the quantity times the request line's unit rate
@@ -89,7 +94,9 @@ def qualifying_lines(invoices: DataFrame, lines: DataFrame, requests: DataFrame,
              .join(same_day_cancelled(invoices), INVOICE_KEY, "left_anti")
              .select("branch_id", "order_nbr", F.col("orig_order_nbr").alias("request_nbr"),
                      norm_key("cust_id").alias("cust_id"), "order_type", "status",
-                     F.to_date("order_date").alias("order_date")))
+                     F.to_date("order_date").alias("order_date"))
+             .join(enrolled.select(*KEY, "enrolled_on"), ["branch_id", "cust_id"])
+             .filter(F.col("order_date") >= F.col("enrolled_on")))
     approved = (requests.filter(F.col("approve_datetime").isNotNull())
                 .select("branch_id", F.col("order_nbr").alias("request_nbr"), F.col("sales_route_id").alias("route_id")))
     units = request_lines.select("branch_id", F.col("order_nbr").alias("request_nbr"),
@@ -99,8 +106,8 @@ def qualifying_lines(invoices: DataFrame, lines: DataFrame, requests: DataFrame,
                  F.coalesce("disc_amt", F.lit(0)).alias("disc_amt")))
     progs = F.broadcast(programmes.select("prog_id", "apply_type", "from_date", "to_date")
                         .join(items, "prog_id"))
-    rows = (l.join(heads, ["branch_id", "order_nbr"]).join(approved, ["branch_id", "request_nbr"])
-             .join(progs, "invt_id")
+    rows = (heads.join(approved, ["branch_id", "request_nbr"]).join(l, ["branch_id", "order_nbr"])
+             .join(progs, ["prog_id", "invt_id"])
              .filter((F.col("order_date") >= F.col("from_date")) & (F.col("order_date") <= F.col("to_date")))
              .join(units, ["branch_id", "request_nbr", "original_line_ref"], "left"))
     rate = F.coalesce(F.nullif(F.col("unit_rate"), F.lit(0)), F.lit(1))
@@ -227,10 +234,12 @@ def returns_of(invoices: DataFrame, lines: DataFrame, orders: DataFrame) -> Data
               .join(sales, ["branch_id", "invc_nbr", "invc_note"])
               .select("branch_id", "return_nbr", "return_type", "return_date", "sale_nbr")
               .join(o, ["branch_id", "sale_nbr"]))
-    ir_qty = (lines.filter(~F.col("free_item"))
-                   .groupBy("branch_id", F.col("order_nbr").alias("return_nbr"), "invt_id")
+    returned = rets.filter(F.col("return_type").isin(*RETURN_TYPES))
+    ir_qty = (lines.filter(~F.col("free_item")).withColumnRenamed("order_nbr", "return_nbr")
+                   .join(returned, ["branch_id", "return_nbr"], "left_semi")
+                   .groupBy("branch_id", "return_nbr", "invt_id")
                    .agg(F.sum("line_qty").alias("_rq")))
-    ir = (rets.filter(F.col("return_type").isin(*RETURN_TYPES))
+    ir = (returned
               .select("branch_id", "return_nbr", "return_type", "return_date", F.col("orig_order_nbr").alias("sale_nbr"))
               .join(ir_qty, ["branch_id", "return_nbr"])
               .join(o, ["branch_id", "sale_nbr", "invt_id"]))

@@ -16,6 +16,7 @@ from ordercash.functions.text import contains_folded
 from ordercash.operators import loyalty as ops
 from ordercash.operators.customers import current_versions
 from ordercash.plans import job
+from ordercash.session import staged
 
 
 @dataclass
@@ -25,15 +26,10 @@ class Programmes:
     overrides: DataFrame | None = None
 
 
-def orders(t, p: Programmes, statuses=(ISSUED,)) -> DataFrame:
+def enrolled_orders(t, p: Programmes, statuses=(ISSUED,)) -> DataFrame:
+    """Qualifying lines of customers who take part, from the day they enrolled on."""
     return ops.qualifying_lines(t.invoices, t.invoice_lines, t.requests, t.request_lines, p.programmes, p.items,
-                                statuses)
-
-
-def enrolled_orders(t, p: Programmes) -> DataFrame:
-    """Issued qualifying lines of customers who take part, from the day they enrolled on."""
-    enrolled = ops.enrolments(t.loyalty_ledger).select(*ops.KEY, "enrolled_on")
-    return orders(t, p).join(enrolled, ops.KEY).filter(F.col("order_date") >= F.col("enrolled_on")).drop("enrolled_on")
+                                ops.enrolments(t.loyalty_ledger), statuses)
 
 
 def accumulation_value(t, p: Programmes) -> DataFrame:
@@ -44,20 +40,21 @@ def accumulation_value(t, p: Programmes) -> DataFrame:
 def first_qualifying_order(t, p: Programmes) -> DataFrame:
     """Earliest qualifying order per enrolment."""
     enrolled = ops.enrolments(t.loyalty_ledger)
-    firsts = ops.first_orders(orders(t, p, (ISSUED, VOID)), enrolled, p.programmes, ops.closings(t.loyalty_ledger))
+    firsts = ops.first_orders(enrolled_orders(t, p, (ISSUED, VOID)), enrolled, p.programmes, ops.closings(t.loyalty_ledger))
     return enrolled.join(firsts, ops.KEY)
 
 
-def loyalty_period_start(t, p: Programmes, as_of) -> DataFrame:
-    """Start of the next period per enrolment."""
+def loyalty_period_start(t, p: Programmes, as_of, lines: DataFrame | None = None) -> DataFrame:
+    """Start of the next period per enrolment; ``lines`` are its issued and void orders, if at hand."""
     enrolled, closed = ops.enrolments(t.loyalty_ledger), ops.closings(t.loyalty_ledger)
-    firsts = ops.first_orders(orders(t, p, (ISSUED, VOID)), enrolled, p.programmes, closed)
+    lines = enrolled_orders(t, p, (ISSUED, VOID)) if lines is None else lines
+    firsts = ops.first_orders(lines, enrolled, p.programmes, closed)
     return ops.period_start(enrolled, closed, p.programmes, firsts, as_of)
 
 
-def loyalty_period_end(t, p: Programmes, as_of) -> DataFrame:
-    """Start and end of the next period per enrolment."""
-    return ops.period_end(loyalty_period_start(t, p, as_of), p.overrides, as_of)
+def loyalty_period_end(t, p: Programmes, as_of, lines: DataFrame | None = None) -> DataFrame:
+    """Start and end of the next period per enrolment; ``lines`` as for ``loyalty_period_start``."""
+    return ops.period_end(loyalty_period_start(t, p, as_of, lines), p.overrides, as_of)
 
 
 @job
@@ -102,14 +99,15 @@ def loyalty_order_detail(t, p: Programmes, as_of) -> DataFrame:
     """Orders behind closed results, and open sales and returns within each enrolment's open period.
 
     Amounts are unsigned; ``mode`` is 'closed' or 'open' and ``kind`` 'sale'
-    or 'return'.
+    or 'return'. The qualifying lines are written once for all their uses.
     """
-    o = enrolled_orders(t, p)
+    lines = staged(enrolled_orders(t, p, (ISSUED, VOID)), "loyalty-orders")
+    o = lines.filter(F.col("status") == ISSUED)
     rets = ops.returns_of(t.invoices, t.invoice_lines, o).drop("order_date").withColumnRenamed("return_date", "order_date")
     rows = o.withColumn("kind", F.lit("sale")).unionByName(
         rets.withColumn("order_nbr", F.col("return_nbr")).withColumn("kind", F.lit("return")), allowMissingColumns=True)
     periods = ops.closings(t.loyalty_ledger).select(*ops.KEY, "period_from", "period_to", F.lit("closed").alias("mode")).unionByName(
-        loyalty_period_end(t, p, as_of).select(*ops.KEY, "period_from", "period_to", F.lit("open").alias("mode")))
+        loyalty_period_end(t, p, as_of, lines).select(*ops.KEY, "period_from", "period_to", F.lit("open").alias("mode")))
     return (ops.within_periods(rows, periods, "order_date")
                .filter((F.col("mode") == "open") | (F.col("kind") == "sale"))
                .select(*ops.KEY, "order_nbr", "order_date", "invt_id", "line_ref", "value", "disc_amt", "mode", "kind"))

@@ -113,6 +113,16 @@ def test_progress_and_order_detail(spark):
                    ("T2", "open", "return", 4), ("T6", "open", "return", 32)}
 
 
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_items_join_only_programmes_of_the_customer(spark):
+    t, p = shop(spark)
+    by_item = [line for line in optimized(loyalty.enrolled_orders(t, p)).splitlines() if "Join" in line and "(invt_id#" in line]
+    assert by_item and all("(prog_id#" in line for line in by_item)
+
+
 def test_closed_results_under_filters(spark):
     t, _ = shop(spark)
     closed = loyalty.loyalty_closed_results.build
