@@ -117,9 +117,9 @@ def loyalty_progress(t, p: Programmes) -> DataFrame:
     """Open contributions per order: sales positive, returns with quantity, value and discount negated.
 
     A return counts when it came after the last closing, also if its sale was
-    settled before.
+    settled before. The qualifying lines are written once for all their uses.
     """
-    o, closed = enrolled_orders(t, p), ops.closings(t.loyalty_ledger)
+    o, closed = staged(enrolled_orders(t, p), "loyalty-orders"), ops.closings(t.loyalty_ledger)
     sales = ops.unsettled(o, closed).select(*ops.KEY, "order_nbr", "order_date", F.lit("sale").alias("kind"), "line_qty", "value",
                                             "disc_amt")
     rets = ops.unsettled(ops.returns_of(t.invoices, t.invoice_lines, o), closed, "return_date").select(

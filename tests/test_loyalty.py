@@ -123,6 +123,12 @@ def test_items_join_only_programmes_of_the_customer(spark):
     assert by_item and all("(prog_id#" in line for line in by_item)
 
 
+def test_progress_works_out_qualifying_lines_once(spark):
+    t, p = shop(spark)
+    assert "approve_datetime" in optimized(loyalty.enrolled_orders(t, p))
+    assert "approve_datetime" not in optimized(loyalty.loyalty_progress(t, p))
+
+
 def test_closed_results_under_filters(spark):
     t, _ = shop(spark)
     closed = loyalty.loyalty_closed_results.build
