@@ -113,7 +113,10 @@ def classify_routes(checkins: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def planned_days(plans: DataFrame, start, end) -> DataFrame:
-    """Each non-Sunday plan row expanded to the dates of its weekday within [start, end] and its validity."""
+    """Each non-Sunday plan row with the list of dates of its weekday within [start, end] and its validity.
+
+    The dates stay a list in ``days``: a plan for a year stands for 52 of them. Rows without dates are left out.
+    """
     lo = F.greatest(F.lit(start).cast("date"), F.col("valid_from").cast("date"))
     hi = F.least(F.lit(end).cast("date"), F.coalesce(F.col("valid_to").cast("date"), F.lit(end).cast("date")))
     # First date on or after lo with the plan's weekday, then every 7 days up to hi.
@@ -121,5 +124,5 @@ def planned_days(plans: DataFrame, start, end) -> DataFrame:
     days = F.when(first <= hi, F.sequence(first, hi, F.expr("INTERVAL 7 DAYS")))
     return (plans.filter(F.col("weekday") != SUNDAY)
                  .select("branch_id", "slsper_id", norm_key("cust_id").alias("cust_id"), "route_id",
-                         F.explode_outer(days).alias("day"))
-                 .filter(F.col("day").isNotNull()))
+                         days.alias("days"))
+                 .filter(F.col("days").isNotNull()))

@@ -89,19 +89,19 @@ def route_classification(checkins: DataFrame, plans: DataFrame) -> DataFrame:
 def visit_performance(t, plans: DataFrame, start, end) -> DataFrame:
     """Per branch, rep, route, customer and day: planned, off-route and visited flags, approved orders.
 
-    Plans are expanded to their dates in [start, end]; visits and approved
-    requests of the window are stacked with them and reduced with max and
-    sum per key, so no outer join chain is needed. Order value is split by
-    origin: taken on the handheld (PDA) or entered elsewhere.
+    Visits and approved requests of the window are reduced to days, then
+    meet the plans of the same rep, route and customer. Plans are expanded to
+    their dates in [start, end] only after that: no step shuffles or holds
+    more than plans and what was done, and a group has at most one entry per
+    day of the window. Order value is split by origin: taken on the handheld
+    (PDA) or entered elsewhere.
     """
-    key = ["branch_id", "slsper_id", "route_id", "cust_id", "day"]
+    who = ["branch_id", "slsper_id", "route_id", "cust_id"]
+    facts = ["off_route", "visited", "ordered", "pda_value", "other_value"]
     zero = F.lit(0).cast("decimal(18,2)")
-    plan_rows = ops.planned_days(plans, start, end).select(
-        *key, F.lit(1).alias("planned"), F.lit(0).alias("off_route"), F.lit(0).alias("visited"),
-        F.lit(0).alias("ordered"), zero.alias("pda_value"), zero.alias("other_value"))
     visits = (ops.classify_routes(t.checkins.filter(in_days("update_time", start, end)), plans)
               .select("branch_id", "slsper_id", "route_id", "cust_id", F.col("visit_date").alias("day"),
-                      F.lit(0).alias("planned"), (F.col("route_class") != "in_route").cast("int").alias("off_route"),
+                      (F.col("route_class") != "in_route").cast("int").alias("off_route"),
                       F.lit(1).alias("visited"), F.lit(0).alias("ordered"), zero.alias("pda_value"),
                       zero.alias("other_value")))
     routes = plans.select("branch_id", "slsper_id", norm_key("cust_id").alias("cust_id"),
@@ -110,8 +110,7 @@ def visit_performance(t, plans: DataFrame, start, end) -> DataFrame:
     orders = (t.requests.filter(in_days("order_date", start, end) & F.col("status").isin("C", "E"))
               .select("branch_id", "slsper_id", norm_key("cust_id").alias("cust_id"),
                       F.col("sales_route_id").alias("route_id"), F.to_date("order_date").alias("day"),
-                      F.lit(0).alias("planned"), F.lit(0).alias("off_route"), F.lit(0).alias("visited"),
-                      F.lit(1).alias("ordered"),
+                      F.lit(0).alias("off_route"), F.lit(0).alias("visited"), F.lit(1).alias("ordered"),
                       F.when(pda, F.col("line_amt")).otherwise(zero).cast("decimal(18,2)").alias("pda_value"),
                       F.when(~pda, F.col("line_amt")).otherwise(zero).cast("decimal(18,2)").alias("other_value")))
     # An order counts on its own route when given; otherwise on a route of the rep's plan for the
@@ -123,9 +122,17 @@ def visit_performance(t, plans: DataFrame, start, end) -> DataFrame:
     taken = ["branch_id", "slsper_id", "cust_id", "day"]
     visits = (visits.join(orders.groupBy(*taken).agg(F.min("route_id").alias("_route")), taken, "left")
                     .withColumn("route_id", F.coalesce("route_id", "_route")).drop("_route"))
-    stacked = plan_rows.unionByName(visits).unionByName(orders)
-    return (stacked.groupBy(*key)
-                   .agg(F.max("planned").alias("planned"), F.max("off_route").alias("off_route"),
-                        F.max("visited").alias("visited"), F.max("ordered").alias("ordered"),
-                        F.sum("pda_value").cast("decimal(18,2)").alias("pda_value"),
-                        F.sum("other_value").cast("decimal(18,2)").alias("other_value")))
+    done = (visits.unionByName(orders).groupBy(*who, "day")
+            .agg(F.max("off_route").alias("off_route"), F.max("visited").alias("visited"), F.max("ordered").alias("ordered"),
+                 F.sum("pda_value").cast("decimal(18,2)").alias("pda_value"),
+                 F.sum("other_value").cast("decimal(18,2)").alias("other_value"))
+            .select(*who, F.struct("day", *facts).alias("done")))
+    groups = (ops.planned_days(plans, start, end).unionByName(done, allowMissingColumns=True).groupBy(*who)
+              .agg(F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"), F.collect_list("done").alias("done")))
+    only_planned = F.transform(F.array_except("days", F.col("done.day")), lambda day: F.struct(
+        day.alias("day"), F.lit(0).alias("off_route"), F.lit(0).alias("visited"), F.lit(0).alias("ordered"),
+        zero.alias("pda_value"), zero.alias("other_value")))
+    planned = F.array_contains("days", F.col("row.day"))
+    return (groups.select(*who, "days", F.explode(F.concat("done", only_planned)).alias("row"))
+                  .select(*who, "row.day", planned.cast("int").alias("planned"), "row.off_route", "row.visited", "row.ordered",
+                          *[F.coalesce(f"row.{v}", F.when(planned, zero)).alias(v) for v in ("pda_value", "other_value")]))

@@ -128,3 +128,6 @@ def test_visits_and_their_orders_share_a_row(spark):
     assert got == {("K1", 1): ("R1", 1, 0, 1, 1, 5, 0), ("K1", 8): ("R1", 1, 0, 0, 0, 0, 0),
                    ("K2", 2): ("R9", 0, 1, 1, 1, 0, 7),     # unplanned: the order names the route
                    ("K3", 2): (None, 0, 1, 1, 0, 0, 0)}     # not approved, so no order
+    # Plans become days only after everything is grouped, so no group is built from repeated rows.
+    plan = field.visit_performance(t, plans, "2021-09-01", "2021-09-08")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Aggregate")
