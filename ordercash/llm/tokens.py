@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, compress, islice
 
 import numpy as np
 
@@ -36,9 +36,10 @@ class Numbers(dict):
 
 
 class Runs:
-    """Numbered runs of values, kept one after the other."""
+    """Numbered runs of values, kept one after the other. ``again`` marks those that later calls asked for as well."""
 
     def __init__(self) -> None:
+        self.again = np.empty(0, dtype=bool)
         self.values, self.counts, self.starts = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def __len__(self) -> int:
@@ -47,6 +48,17 @@ class Runs:
     def add(self, values: np.ndarray, counts: np.ndarray) -> None:
         self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(counts) - counts])
         self.values, self.counts = np.concatenate([self.values, values]), np.concatenate([self.counts, counts])
+        self.again = np.concatenate([self.again, np.zeros(len(counts), dtype=bool)])
+
+    def asked(self, numbers: np.ndarray) -> None:
+        """Marks the runs among ``numbers`` that are here already."""
+        self.again[numbers[numbers < len(self)]] = True
+
+    def kept(self, numbers: np.ndarray) -> Runs:
+        """Only these runs, numbered anew."""
+        out = Runs()
+        out.add(self.joined(numbers), self.counts[numbers])
+        return out
 
     def joined(self, numbers: np.ndarray) -> np.ndarray:
         """The values of these runs, one run after the other."""
@@ -62,10 +74,11 @@ class TextEncoder:
     the next text that has it. A chunk next to a run of white space is the
     exception; such texts are encoded whole. The strings of special tokens
     are ordinary text. ``limit`` bounds how many chunks and pieces are kept
-    from one call to the next.
+    from one call to the next; beyond it, those that came up only once are
+    forgotten. Most are of that kind, so this saves memory at little cost.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -78,20 +91,26 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.is_last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.chunk, self.piece = Numbers(), Numbers()
         self.chunks, self.pieces = Runs(), Runs()
         self.alone = np.empty(0, dtype=bool)
 
+    def _forget(self) -> None:
+        """Keeps what came up again since the last time, or nothing if that is more than half of ``limit``."""
+        chunks, pieces = [r.again if r.again.sum() <= self.limit // 2 else np.zeros_like(r.again) for r in (self.chunks, self.pieces)]
+        self.chunk, self.piece = [Numbers(zip(compress(names, again.tolist()), range(len(again))))
+                                  for names, again in ((self.chunk, chunks), (self.piece, pieces))]
+        self.chunks, self.pieces = self.chunks.kept(np.flatnonzero(chunks)), self.pieces.kept(np.flatnonzero(pieces))
+        self.alone = self.alone[chunks]
+
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """One uint32 array of ids per text; a null text counts as empty."""
         if len(self.chunk) > self.limit or len(self.piece) > self.limit:
             self._forget()
         split = [self.chunk.of(self._cut(text or "")) for text in texts]
-        self._learn()
         every = np.concatenate([*split, np.empty(0, np.int32)])
+        self.chunks.asked(every)
+        self._learn()
         n_chunks = np.array([len(s) for s in split], dtype=np.int64)
         out = np.split(self.chunks.joined(every), np.cumsum(sums(self.chunks.counts[every], n_chunks)))[:-1]
         for i in np.flatnonzero(sums(~self.alone[every], n_chunks)):
@@ -112,6 +131,7 @@ class TextEncoder:
         cut = [([c] if c[1:].isalpha() and c[0] == " " else PIECES.findall(c) if c.isascii() or max(c) < "\u0300" else [c]) if ok else []
                for c, ok in zip(new, alone, strict=True)]
         pieces = self.piece.of(list(chain.from_iterable(cut)))
+        self.pieces.asked(pieces)
         unknown = list(islice(self.piece, len(self.pieces), None))
         for start in range(0, len(unknown), 20_000):
             self.pieces.add(*self._pieces(unknown[start:start + 20_000]))

@@ -80,3 +80,14 @@ def test_token_files_round_trip_and_single_documents(spark, docs, tmp_path):
     open(name, "wb").write(data)
     with pytest.raises(Exception, match="damaged|zstd|decompress|Decompress"):
         read_token_files(spark, files).collect()
+
+
+def test_encoder_forgets_only_what_came_up_once():
+    small, large = TextEncoder(WORD, limit=60), TextEncoder(WORD)
+    for i in range(30):
+        texts = ["the cat's paw, again", f"only{i} here{i} " + " ".join(f"w{i}x{k}" for k in range(20)), None, "two  spaces"]
+        for a, b in zip(small.encode(texts), large.encode(texts), strict=True):
+            assert a.tolist() == b.tolist()
+        assert len(small.chunk) == len(small.chunks) == len(small.alone) <= 60 + 40
+    small._forget()
+    assert " paw," in small.chunk and "only29" not in small.chunk
