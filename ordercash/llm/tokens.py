@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, compress, islice
+from itertools import chain, compress, islice, repeat
 
 import numpy as np
-
-# Runs that no tokenizer splitting on words joins with their neighbours: letters and digits with
-# the space before them, other signs (an apostrophe keeps the letters after it: 's, 'll), white space.
-# Used for Latin text, where no sign merges with the letter before it; other chunks are encoded whole.
-PIECES = re.compile(r" ?[^\W_]+| ?(?:[^\w\s]|_)+(?:(?<=')[^\W_]+)?|\s+(?!\S)|\s+")
-SPLIT = "\x00"
-LATIN = "\u0130"  # letters below this stay one letter in lower case
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Kinds of characters, by which chunks are cut where no tokenizer splitting on words joins both sides. Letters and signs are
+# told apart only in Latin text, where no sign merges with the letter before it; \u0130 becomes two characters in lower case.
+OTHER, LETTER, SIGN, APOSTROPHE, SPACE, BREAK = range(6)
+KINDS = np.full(0x110000, OTHER, dtype=np.uint8)
+KINDS[:0x300] = [LETTER if chr(c).isalnum() else SIGN for c in range(0x300)]
+KINDS[0x130], KINDS[ord("'")] = OTHER, APOSTROPHE
+KINDS[[c for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]] = BREAK
+KINDS[ord(" ")] = SPACE
+# Whether there is a cut between two kinds. An apostrophe keeps the letters after it ('s, 'll), a space what follows it.
+CUTS = np.zeros((6, 6), dtype=bool)
+CUTS[LETTER, [SIGN, APOSTROPHE]] = CUTS[SIGN, LETTER] = CUTS[:SPACE, SPACE:] = CUTS[BREAK, :SPACE] = True
+PLAIN_WORD = "^ ?[A-Za-zªµºÀ-ÖØ-öø-\u012f]+$"  # letters that stay one letter in lower case
 
 
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -24,6 +31,13 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - counts]
 
 
+def distinct(data: bytes, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The different strings among those that begin at ``starts`` in UTF-8 ``data``, and the number of each string."""
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    found = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+    return found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+
+
 class Numbers(dict):
     """Numbers keys in the order in which they are first looked up."""
 
@@ -34,6 +48,15 @@ class Numbers(dict):
     def of(self, keys: list[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, keys), dtype=np.int32, count=len(keys))
 
+    def of_different(self, keys: list[str]) -> np.ndarray:
+        """The same for keys that are all different, which is faster if many are new."""
+        numbers = np.fromiter(map(self.get, keys, repeat(-1)), dtype=np.int32, count=len(keys))
+        is_new = numbers < 0
+        new = range(len(self), len(self) + int(is_new.sum()))
+        numbers[is_new] = new
+        self.update(zip(compress(keys, is_new.tolist()), new))
+        return numbers
+
 
 class Runs:
     """Numbered runs of values, kept one after the other. ``again`` marks those that later calls asked for as well."""
@@ -73,12 +96,17 @@ class TextEncoder:
     text is cut before each space and the ids of every chunk are kept for
     the next text that has it. A chunk next to a run of white space is the
     exception; such texts are encoded whole. The strings of special tokens
-    are ordinary text. ``limit`` bounds how many chunks and pieces are kept
-    from one call to the next; beyond it, those that came up only once are
+    are ordinary text. Chunks not seen before are put together from pieces
+    (words, runs of signs), so that only new pieces are left to encode.
+
+    ``limit`` bounds how many pieces are kept from one call to the next, and
+    half of it how many chunks; beyond that, those that came up only once are
     forgotten. Most are of that kind, so this saves memory at little cost.
+    A call looks up each different chunk once, so long lists of texts are
+    encoded faster than short ones.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -95,52 +123,75 @@ class TextEncoder:
         self.chunks, self.pieces = Runs(), Runs()
         self.alone = np.empty(0, dtype=bool)
 
-    def _forget(self) -> None:
+    def _forget(self, chunks: bool = True, pieces: bool = True) -> None:
         """Keeps what came up again since the last time, or nothing if that is more than half of ``limit``."""
-        chunks, pieces = [r.again if r.again.sum() <= self.limit // 2 else np.zeros_like(r.again) for r in (self.chunks, self.pieces)]
-        self.chunk, self.piece = [Numbers(zip(compress(names, again.tolist()), range(len(again))))
-                                  for names, again in ((self.chunk, chunks), (self.piece, pieces))]
-        self.chunks, self.pieces = self.chunks.kept(np.flatnonzero(chunks)), self.pieces.kept(np.flatnonzero(pieces))
-        self.alone = self.alone[chunks]
+        if chunks:
+            self.chunk, self.chunks, kept = self._again(self.chunk, self.chunks)
+            self.alone = self.alone[kept]
+        if pieces:
+            self.piece, self.pieces, _ = self._again(self.piece, self.pieces)
+
+    def _again(self, names: Numbers, runs: Runs) -> tuple[Numbers, Runs, np.ndarray]:
+        kept = np.flatnonzero(runs.again)
+        if len(kept) > self.limit // 2:
+            kept = kept[:0]
+        chosen = np.zeros(len(runs), dtype=bool)
+        chosen[kept] = True
+        return Numbers(zip(compress(names, chosen.tolist()), range(len(kept)))), runs.kept(kept), kept
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """One uint32 array of ids per text; a null text counts as empty."""
-        if len(self.chunk) > self.limit or len(self.piece) > self.limit:
-            self._forget()
-        split = [self.chunk.of(self._cut(text or "")) for text in texts]
-        every = np.concatenate([*split, np.empty(0, np.int32)])
-        self.chunks.asked(every)
+        # Chunks are quickly put together again from their pieces, so fewer of them are kept.
+        self._forget(len(self.chunk) > self.limit // 2, len(self.piece) > self.limit)
+        encoded = [(text or "").encode() for text in texts]
+        data, ends = b"".join(encoded), np.cumsum([len(t) for t in encoded], dtype=np.int64)
+        is_start = np.frombuffer(data + b" ", dtype=np.uint8) == ord(" ")
+        is_start[np.append(0, ends)] = True
+        starts = np.flatnonzero(is_start[:-1])
+        chunks, every = distinct(data, starts)
+        numbers = self.chunk.of_different(chunks)
+        self.chunks.asked(numbers)
         self._learn()
-        n_chunks = np.array([len(s) for s in split], dtype=np.int64)
+        every = numbers[every]
+        n_chunks = np.diff(np.searchsorted(starts, ends), prepend=0)
         out = np.split(self.chunks.joined(every), np.cumsum(sums(self.chunks.counts[every], n_chunks)))[:-1]
         for i in np.flatnonzero(sums(~self.alone[every], n_chunks)):
             out[i] = np.array(self._encode([texts[i]])[0], dtype=np.uint32)
         return out
 
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        return [text] if SPLIT in text else text.replace(" ", SPLIT + " ").split(SPLIT)
-
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self) -> None:
         """Ids of the chunks numbered since the last call, put together from those of their pieces."""
         new = list(islice(self.chunk, len(self.chunks), None))
-        alone = [not (c[:1] == " " and (c == " " or c[1].isspace())) for c in new]
-        cut = [([c] if c[1:].isalpha() and c[0] == " " else PIECES.findall(c) if c.isascii() or max(c) < "\u0300" else [c]) if ok else []
-               for c, ok in zip(new, alone, strict=True)]
-        pieces = self.piece.of(list(chain.from_iterable(cut)))
-        self.pieces.asked(pieces)
+        if not new:
+            return
+        text, ends = "".join(new), np.cumsum([len(c) for c in new])
+        starts = np.append(0, ends[:-1])
+        kinds = KINDS[np.frombuffer(text.encode("utf-32-le"), dtype="<u4")]
+        after = np.append(kinds[1:], SPACE)
+        after[ends - 1] = SPACE
+        alone = (kinds[starts] != SPACE) | (after[starts] < SPACE)
+        # Of several white space characters, the last one stands apart if something follows.
+        is_start = np.append(True, CUTS[kinds[:-1], kinds[1:]] | ((kinds[:-1] >= SPACE) & (kinds[1:] >= SPACE) & (after[1:] < SPACE)))
+        is_start[starts] = True
+        data, cuts = text.encode(), np.flatnonzero(is_start)
+        n_pieces = np.diff(np.searchsorted(cuts, ends), prepend=0)
+        if len(data) > len(text):
+            cuts = np.flatnonzero(np.frombuffer(data, dtype=np.int8) >= -64)[cuts]  # where these characters are in UTF-8
+        names, every = distinct(data, cuts)
+        numbers = self.piece.of_different(names)
+        self.pieces.asked(numbers)
         unknown = list(islice(self.piece, len(self.pieces), None))
-        for start in range(0, len(unknown), 20_000):
-            self.pieces.add(*self._pieces(unknown[start:start + 20_000]))
-        self.chunks.add(self.pieces.joined(pieces), sums(self.pieces.counts[pieces], np.array([len(c) for c in cut], dtype=np.int64)))
-        self.alone = np.concatenate([self.alone, np.array(alone, dtype=bool)])
+        self.pieces.add(*self._pieces(unknown))
+        every = numbers[every]
+        self.chunks.add(self.pieces.joined(every), sums(self.pieces.counts[every], n_pieces))
+        self.alone = np.concatenate([self.alone, alone])
 
     def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces with the count of each. Plain words are encoded as lines of one text, which is faster than each alone."""
-        is_word = np.array([p.lstrip(" ").isalpha() and (p.isascii() or max(p) < LATIN) for p in pieces], dtype=bool)
+        is_word = pc.match_substring_regex(pa.array(pieces, pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
         words = [p for p, word in zip(pieces, is_word.tolist(), strict=True) if word]
         texts = ["\n".join(words[i:i + 500]) + "\n" for i in range(0, len(words), 500)]
         ids = np.fromiter(chain.from_iterable(self._encode(texts)), dtype=np.uint32)
@@ -167,7 +218,7 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def batches(texts: list, size: int = 1 << 20) -> Iterable[slice]:
+def batches(texts: list, size: int = 1 << 22) -> Iterable[slice]:
     """Consecutive slices of about ``size`` characters, so that long texts do not pile up."""
     start = held = 0
     for i, text in enumerate(texts):

@@ -1,6 +1,7 @@
 """Token ids, packed sequences and token files against the tokenizers library."""
 
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -91,3 +92,29 @@ def test_encoder_forgets_only_what_came_up_once():
         assert len(small.chunk) == len(small.chunks) == len(small.alone) <= 60 + 40
     small._forget()
     assert " paw," in small.chunk and "only29" not in small.chunk
+
+
+@pytest.mark.parametrize("path", [WORD, BYTE])
+def test_cuts_next_to_unusual_letters_and_white_space(path):
+    # Made-up texts: a letter that lower case makes two characters, combining marks, and runs of white space.
+    texts = ["x İ. y", "a.b\u0308!c", "=\u0338a", "one.\nTwo\n\nThree\t\tx\n", "a\n\n", "b\u00a0c\u3000d \u3000e", "x\x1fy\x85z", "..'s,'t a''ll"]
+    encoder = TextEncoder(path)
+    assert [x.tolist() for x in encoder.encode(texts)] == [plain(encoder, t) for t in texts]
+
+
+def test_new_words_take_few_python_calls():
+    encoder = TextEncoder(WORD)
+    text = " ".join(f"{a}{b}{c}ing," for a in "bcdfghklmn" for b in "aeiou" for c in "bcdfghklmn" * 2) + " again" * 5000
+    calls = 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        ids = encoder.encode([text])[0]
+    finally:
+        sys.setprofile(None)
+    assert ids.tolist() == plain(encoder, text)
+    assert calls < 2000  # 500 different words
