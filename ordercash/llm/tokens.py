@@ -112,12 +112,15 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
-        # What follows each word of a list of words: a line break's id or, where white space is dropped, a word's last token.
-        line = self._encode(["\n"])[0]
-        self.line = line[0] if len(line) == 1 else None
+        # How the words of a text are told apart by their tokens: one starts with the space before it or follows a line break's
+        # id or, where white space is dropped, ends with a word's last token.
+        line, space = self._encode(["\n", " "])
+        self.line = line[0] if len(line) == len(space) == 1 else None
+        mark = self.tokenizer.id_to_token(space[0]) if self.line is not None else None
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
-        self.is_last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.is_first, self.is_last = np.zeros((2, max(vocabulary.values()) + 1), dtype=bool)
+        self.is_first[[i for token, i in vocabulary.items() if mark and token.startswith(mark)]] = True
         self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.chunk, self.piece = Numbers(), Numbers()
         self.chunks, self.pieces = Runs(), Runs()
@@ -190,20 +193,22 @@ class TextEncoder:
         self.alone = np.concatenate([self.alone, alone])
 
     def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of pieces with the count of each. Plain words are encoded as lines of one text, which is faster than each alone."""
+        """Ids of pieces with the count of each. Plain words are encoded as one text, which is faster than each alone."""
         is_word = pc.match_substring_regex(pa.array(pieces, pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
         words = [p for p, word in zip(pieces, is_word.tolist(), strict=True) if word]
-        texts = ["\n".join(words[i:i + 500]) + "\n" for i in range(0, len(words), 500)]
+        texts = ["\n".join(["", *words[i:i + 500]]).replace("\n ", " ") for i in range(0, len(words), 500)]
         ids = np.fromiter(chain.from_iterable(self._encode(texts)), dtype=np.uint32)
-        last = self.is_last[ids] if self.line is None else ids == self.line
-        if last.sum() != len(words):  # a tokenizer that cuts words otherwise
+        if self.line is None:
+            first = np.append(True, self.is_last[ids])[:-1]
+        else:
+            is_line = ids == self.line
+            first = (self.is_first[ids] | np.append(False, is_line)[:-1])[~is_line]
+            ids = ids[~is_line]
+        if first.sum() != len(words):  # a tokenizer that cuts words otherwise
             is_word[:] = False
-            ids, last = ids[:0], last[:0]
-        ends = np.flatnonzero(last) + 1
+            ids, first = ids[:0], first[:0]
         counts = np.zeros(len(pieces), dtype=np.int64)
-        counts[is_word] = np.diff(ends, prepend=0) - (self.line is not None)
-        if self.line is not None:
-            ids = ids[~last]
+        counts[is_word] = np.diff(np.flatnonzero(first), append=len(ids))
         others = self._encode([p for p, word in zip(pieces, is_word.tolist(), strict=True) if not word])
         counts[~is_word] = [len(x) for x in others]
         out = np.empty(counts.sum(), dtype=np.uint32)
